@@ -9,7 +9,7 @@ VARIANT type, so validation stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters Python's str.strip() removes: Unicode white space plus the ASCII
@@ -20,8 +20,6 @@ STRIP_CHARS = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_STRIP_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in STRIP_CHARS) + "]"
-_TRIM_PATTERN = f"^{_STRIP_CLASS}+|{_STRIP_CLASS}+$"
 
 # In JSON text, an escaped backslash (kept) or an escaped U+0000 (removed).  The
 # first branch consumes backslash pairs so that a written backslash followed by
@@ -50,7 +48,7 @@ REASON_NUL_KEY = "nul_in_payload_key"
 
 def strip_text(text: Column) -> Column:
     """Remove leading and trailing white space (Python ``str.strip`` semantics)."""
-    return F.regexp_replace(text, _TRIM_PATTERN, "")
+    return F.btrim(text, F.lit(STRIP_CHARS))
 
 
 def _vget(v: Column, path: str) -> Column:
@@ -75,71 +73,92 @@ def parse_line(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
 
 
-def envelope_columns(text: Column) -> dict[str, Column]:
-    """Expressions for the parsed envelope of a trimmed line.
+def classify(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add the parsed envelope and ``reject_reason`` (null for an accepted line).
 
-    Returns ``reject_reason`` (null when the line is accepted) and the raw-event
-    columns ``id``, ``event_type``, ``actor_login``, ``repo_name``, ``created_at``,
-    ``payload`` (JSON text, scrubbed).  The caller evaluates them on one projection.
+    Adds ``id``, ``event_type``, ``actor_login``, ``repo_name``, ``created_at`` and
+    ``payload`` (JSON text, scrubbed).  The line is parsed once; the later
+    projections read the parsed value (Spark does not inline a parse that several
+    expressions reference).
     """
-    wrapped = parse_line(text)
-    values = F.size(F.try_variant_get(wrapped, "$", "array<variant>"))
-    top = _vget(wrapped, "$[0]")
-
-    id_v, type_v = _vget(top, "$.id"), _vget(top, "$.type")
-    actor_v, repo_v = _vget(top, "$.actor"), _vget(top, "$.repo")
-    login_v, name_v = _vget(top, "$.actor.login"), _vget(top, "$.repo.name")
-    time_v, payload_v = _vget(top, "$.created_at"), _vget(top, "$.payload")
-
-    id_s = F.try_variant_get(top, "$.id", "string")
-    type_s = F.try_variant_get(top, "$.type", "string")
-    login_s = F.try_variant_get(top, "$.actor.login", "string")
-    name_s = F.try_variant_get(top, "$.repo.name", "string")
-    time_s = F.try_variant_get(top, "$.created_at", "string")
-    created = time_s.try_cast("timestamp_ntz")
-
-    def present(v: Column) -> Column:
-        return v.isNotNull() & (_kind(v) != "VOID")
-
-    payload_json = F.to_json(payload_v)
-    payload_kind = _kind(payload_v)
+    keep = df.columns
+    p = df.select(*keep, parse_line(F.col(text_col)).alias("_wrapped"))
+    p = p.select(
+        *keep,
+        F.col("_wrapped").isNull().alias("_malformed"),
+        F.size(F.try_variant_get(F.col("_wrapped"), "$", "array<variant>")).alias("_values"),
+        _vget(F.col("_wrapped"), "$[0]").alias("_top"),
+    )
+    top = F.col("_top")
+    p = p.select(
+        *keep, "_malformed", "_values",
+        _kind(top).alias("_top_kind"),
+        *[_vget(top, path).alias(name) for name, path in _ENVELOPE_PATHS.items()],
+    )
+    p = p.select(
+        *keep, "_malformed", "_values", "_top_kind", *_ENVELOPE_PATHS.keys(),
+        *[_kind(F.col(name)).alias(f"{name}_kind") for name in _ENVELOPE_PATHS],
+        *[F.try_variant_get(F.col(name), "$", "string").alias(f"{name}_s") for name in _STRING_FIELDS],
+        F.to_json(F.col("_payload_v")).alias("_payload_json"),
+    )
+    created = F.col("_time_v_s").try_cast("timestamp_ntz")
+    p = p.withColumn("_created", created)
+
+    def present(name: str) -> Column:
+        return F.col(name).isNotNull() & (F.col(f"{name}_kind") != "VOID")
+
+    def scalar(name: str) -> Column:
+        return F.coalesce(_is_scalar(F.col(f"{name}_kind")), F.lit(True))
+
+    payload_json, payload_kind = F.col("_payload_json"), F.col("_payload_v_kind")
     falsy = (
-        payload_v.isNull()
+        F.col("_payload_v").isNull()
         | (payload_kind == "VOID")
         | payload_json.isin("false", '""', "[]", "{}")
-        | (payload_kind.rlike(_NUMERIC_TYPE) & (F.try_variant_get(payload_v, "$", "double") == 0))
+        | (payload_kind.rlike(_NUMERIC_TYPE) & (F.try_variant_get(F.col("_payload_v"), "$", "double") == 0))
     )
     payload = F.when(falsy, F.lit("{}")).otherwise(F.regexp_replace(payload_json, _NUL_ESCAPE, "$1"))
     nul_key = F.regexp_replace(payload_json, _ESCAPE_PAIRS, "").rlike(_NUL_IN_KEY)
-
-    envelope_scalar = (
-        F.coalesce(_is_scalar(_kind(id_v)), F.lit(True))
-        & F.coalesce(_is_scalar(_kind(type_v)), F.lit(True))
-        & F.coalesce(_is_scalar(_kind(login_v)), F.lit(True))
-        & F.coalesce(_is_scalar(_kind(name_v)), F.lit(True))
-    )
-    time_ok = ~present(time_v) | ((_kind(time_v) == "STRING") & created.isNotNull())
-    nul_envelope = _has_nul(id_s) | _has_nul(type_s) | _has_nul(login_s) | _has_nul(name_s) | _has_nul(time_s)
+    time_ok = ~present("_time_v") | ((F.col("_time_v_kind") == "STRING") & F.col("_created").isNotNull())
+    nul_envelope = F.lit(False)
+    for name in _STRING_FIELDS:
+        nul_envelope = nul_envelope | _has_nul(F.col(f"{name}_s"))
+    envelope_scalar = scalar("_id_v") & scalar("_type_v") & scalar("_login_v") & scalar("_name_v")
 
     reason = (
-        F.when(wrapped.isNull(), F.lit(REASON_MALFORMED))
-        .when(values != 1, F.lit(REASON_SEVERAL_VALUES))
-        .when(~_kind(top).startswith("OBJECT"), F.lit(REASON_NOT_OBJECT))
-        .when(~present(id_v), F.lit(REASON_NO_ID))
-        .when(~present(type_v), F.lit(REASON_NO_TYPE))
-        .when(actor_v.isNotNull() & ~_kind(actor_v).startswith("OBJECT"), F.lit(REASON_ACTOR))
-        .when(repo_v.isNotNull() & ~_kind(repo_v).startswith("OBJECT"), F.lit(REASON_REPO))
+        F.when(F.col("_malformed"), F.lit(REASON_MALFORMED))
+        .when(F.col("_values") != 1, F.lit(REASON_SEVERAL_VALUES))
+        .when(~F.col("_top_kind").startswith("OBJECT"), F.lit(REASON_NOT_OBJECT))
+        .when(~present("_id_v"), F.lit(REASON_NO_ID))
+        .when(~present("_type_v"), F.lit(REASON_NO_TYPE))
+        .when(F.col("_actor_v").isNotNull() & ~F.col("_actor_v_kind").startswith("OBJECT"), F.lit(REASON_ACTOR))
+        .when(F.col("_repo_v").isNotNull() & ~F.col("_repo_v_kind").startswith("OBJECT"), F.lit(REASON_REPO))
         .when(~envelope_scalar, F.lit(REASON_BAD_ENVELOPE))
         .when(~time_ok, F.lit(REASON_TIME))
         .when(nul_envelope, F.lit(REASON_NUL_ENVELOPE))
         .when(nul_key, F.lit(REASON_NUL_KEY))
     )
-    return {
-        "reject_reason": reason,
-        "id": id_s,
-        "event_type": type_s,
-        "actor_login": login_s,
-        "repo_name": name_s,
-        "created_at": created,
-        "payload": payload,
-    }
+    return p.select(
+        *keep,
+        reason.alias("reject_reason"),
+        F.col("_id_v_s").alias("id"),
+        F.col("_type_v_s").alias("event_type"),
+        F.col("_login_v_s").alias("actor_login"),
+        F.col("_name_v_s").alias("repo_name"),
+        F.col("_created").alias("created_at"),
+        payload.alias("payload"),
+    )
+
+
+# Envelope values read from the line's top-level object.
+_ENVELOPE_PATHS = {
+    "_id_v": "$.id",
+    "_type_v": "$.type",
+    "_actor_v": "$.actor",
+    "_repo_v": "$.repo",
+    "_login_v": "$.actor.login",
+    "_name_v": "$.repo.name",
+    "_time_v": "$.created_at",
+    "_payload_v": "$.payload",
+}
+_STRING_FIELDS = ["_id_v", "_type_v", "_login_v", "_name_v", "_time_v"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.envelope import envelope_columns, strip_text
+from tidemark.functions.envelope import classify, strip_text
 from tidemark.functions.filenames import file_hour
 
 EVENT_COLUMNS = ["id", "event_type", "actor_login", "repo_name", "created_at", "payload"]
@@ -61,10 +61,7 @@ def scan_archive(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
 
 def classify_lines(scanned: DataFrame) -> DataFrame:
     """Add the parsed envelope and ``reject_reason`` (null for an accepted line)."""
-    cols = envelope_columns(F.col("text"))
-    return scanned.select(
-        "*", *[expr.alias(name) for name, expr in cols.items()]
-    )
+    return classify(scanned, "text")
 
 
 def accepted_events(classified: DataFrame) -> DataFrame:
