@@ -30,7 +30,8 @@ _NUL_ESCAPE = r"(\\\\)|\\u0000"
 _ESCAPE_PAIRS = r'\\\\|\\"'
 _NUL_IN_KEY = r'\\u0000[^"]*":'
 
-_NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+# A JSON number equal to zero (a falsy payload), as serialised text.
+_ZERO_NUMBER = r"^-?0+(\.0*)?([eE][-+]?[0-9]+)?$"
 
 # Reasons a non-blank line is not loaded.
 REASON_MALFORMED = "malformed_json"
@@ -79,30 +80,29 @@ def classify(df: DataFrame, text_col: str = "text") -> DataFrame:
     Adds ``id``, ``event_type``, ``actor_login``, ``repo_name``, ``created_at`` and
     ``payload`` (JSON text, scrubbed).  The line is parsed once; the later
     projections read the parsed value (Spark does not inline a parse that several
-    expressions reference).
+    expressions reference).  Whole-document work is kept to the one parse and the
+    payload's serialisation: whether the line is an object is read from its first
+    character, the payload's kind from its JSON text, and the U+0000 rules only
+    run on payloads that contain the escape at all.
     """
     keep = df.columns
-    p = df.select(*keep, parse_line(F.col(text_col)).alias("_wrapped"))
+    text = F.col(text_col)
+    p = df.select(*keep, parse_line(text).alias("_wrapped"), text.startswith("{").alias("_brace"))
+    w = F.col("_wrapped")
     p = p.select(
         *keep,
-        F.col("_wrapped").isNull().alias("_malformed"),
-        F.size(F.try_variant_get(F.col("_wrapped"), "$", "array<variant>")).alias("_values"),
-        _vget(F.col("_wrapped"), "$[0]").alias("_top"),
+        "_brace",
+        w.isNull().alias("_malformed"),
+        F.size(F.try_variant_get(w, "$", "array<variant>")).alias("_values"),
+        *[_vget(w, "$[0]" + path[1:]).alias(name) for name, path in _ENVELOPE_PATHS.items()],
     )
-    top = F.col("_top")
     p = p.select(
-        *keep, "_malformed", "_values",
-        _kind(top).alias("_top_kind"),
-        *[_vget(top, path).alias(name) for name, path in _ENVELOPE_PATHS.items()],
-    )
-    p = p.select(
-        *keep, "_malformed", "_values", "_top_kind", *_ENVELOPE_PATHS.keys(),
-        *[_kind(F.col(name)).alias(f"{name}_kind") for name in _ENVELOPE_PATHS],
+        *keep, "_brace", "_malformed", "_values", *_ENVELOPE_PATHS.keys(),
+        *[_kind(F.col(name)).alias(f"{name}_kind") for name in _SMALL_FIELDS],
         *[F.try_variant_get(F.col(name), "$", "string").alias(f"{name}_s") for name in _STRING_FIELDS],
         F.to_json(F.col("_payload_v")).alias("_payload_json"),
     )
-    created = F.col("_time_v_s").try_cast("timestamp_ntz")
-    p = p.withColumn("_created", created)
+    p = p.withColumn("_created", F.col("_time_v_s").try_cast("timestamp_ntz"))
 
     def present(name: str) -> Column:
         return F.col(name).isNotNull() & (F.col(f"{name}_kind") != "VOID")
@@ -110,15 +110,16 @@ def classify(df: DataFrame, text_col: str = "text") -> DataFrame:
     def scalar(name: str) -> Column:
         return F.coalesce(_is_scalar(F.col(f"{name}_kind")), F.lit(True))
 
-    payload_json, payload_kind = F.col("_payload_json"), F.col("_payload_v_kind")
+    payload_json = F.col("_payload_json")
     falsy = (
-        F.col("_payload_v").isNull()
-        | (payload_kind == "VOID")
-        | payload_json.isin("false", '""', "[]", "{}")
-        | (payload_kind.rlike(_NUMERIC_TYPE) & (F.try_variant_get(F.col("_payload_v"), "$", "double") == 0))
+        payload_json.isNull()
+        | payload_json.isin("null", "false", '""', "[]", "{}")
+        | payload_json.rlike(_ZERO_NUMBER)
     )
-    payload = F.when(falsy, F.lit("{}")).otherwise(F.regexp_replace(payload_json, _NUL_ESCAPE, "$1"))
-    nul_key = F.regexp_replace(payload_json, _ESCAPE_PAIRS, "").rlike(_NUL_IN_KEY)
+    has_nul = payload_json.contains("\\u0000")
+    scrubbed = F.when(has_nul, F.regexp_replace(payload_json, _NUL_ESCAPE, "$1")).otherwise(payload_json)
+    payload = F.when(falsy, F.lit("{}")).otherwise(scrubbed)
+    nul_key = has_nul & F.regexp_replace(payload_json, _ESCAPE_PAIRS, "").rlike(_NUL_IN_KEY)
     time_ok = ~present("_time_v") | ((F.col("_time_v_kind") == "STRING") & F.col("_created").isNotNull())
     nul_envelope = F.lit(False)
     for name in _STRING_FIELDS:
@@ -128,7 +129,7 @@ def classify(df: DataFrame, text_col: str = "text") -> DataFrame:
     reason = (
         F.when(F.col("_malformed"), F.lit(REASON_MALFORMED))
         .when(F.col("_values") != 1, F.lit(REASON_SEVERAL_VALUES))
-        .when(~F.col("_top_kind").startswith("OBJECT"), F.lit(REASON_NOT_OBJECT))
+        .when(~F.col("_brace"), F.lit(REASON_NOT_OBJECT))
         .when(~present("_id_v"), F.lit(REASON_NO_ID))
         .when(~present("_type_v"), F.lit(REASON_NO_TYPE))
         .when(F.col("_actor_v").isNotNull() & ~F.col("_actor_v_kind").startswith("OBJECT"), F.lit(REASON_ACTOR))
@@ -138,8 +139,7 @@ def classify(df: DataFrame, text_col: str = "text") -> DataFrame:
         .when(nul_envelope, F.lit(REASON_NUL_ENVELOPE))
         .when(nul_key, F.lit(REASON_NUL_KEY))
     )
-    return p.select(
-        *keep,
+    parsed = F.struct(
         reason.alias("reject_reason"),
         F.col("_id_v_s").alias("id"),
         F.col("_type_v_s").alias("event_type"),
@@ -148,6 +148,10 @@ def classify(df: DataFrame, text_col: str = "text") -> DataFrame:
         F.col("_created").alias("created_at"),
         payload.alias("payload"),
     )
+    # Emitted through a generator: a later filter on these columns (accepted or
+    # rejected lines) then stays above the parse instead of being pushed below it
+    # with the whole parse inlined into the filter condition.
+    return p.select(*keep, F.inline(F.array(parsed)))
 
 
 # Envelope values read from the line's top-level object.
@@ -162,3 +166,4 @@ _ENVELOPE_PATHS = {
     "_payload_v": "$.payload",
 }
 _STRING_FIELDS = ["_id_v", "_type_v", "_login_v", "_name_v", "_time_v"]
+_SMALL_FIELDS = ["_id_v", "_type_v", "_actor_v", "_repo_v", "_login_v", "_name_v", "_time_v"]
