@@ -15,6 +15,7 @@ from tidemark.operators import checks as C
 from tidemark.operators import dedup
 from tidemark.operators import manifest as M
 from tidemark.operators.archive import accepted_events, classify_lines, file_line_stats, scan_archive
+from tidemark.sources.landing import lines_table
 from tidemark.sources.tables import read_table
 
 WINDOW_START, WINDOW_END = "2024-01-08", "2024-01-10"
@@ -172,7 +173,7 @@ FROM raw_events GROUP BY source_file
 
 
 def _accepted_marked(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    lines = read_table(spark, folder, "archive_lines")
+    lines = lines_table(spark, folder)
     stats = file_line_stats(lines)
     accepted = accepted_events(classify_lines(scan_archive(lines, stats)))
     return stats, dedup.mark_new(accepted, read_table(spark, folder, "raw_events"), ["file_hour", "line_no"])

@@ -21,7 +21,7 @@ from tidemark.operators.archive import (
 )
 from tidemark.operators.loader import load_files
 from tidemark.session import new_run_dir
-from tidemark.sources.landing import Landing, landing_from_tables
+from tidemark.sources.landing import Landing, landing_from_tables, lines_table
 from tidemark.sources.store import EventStore, store_over_folder
 from tidemark.sources.tables import read_table
 
@@ -34,7 +34,7 @@ RAW_COLUMNS = EVENT_COLUMNS + ["source_file"]
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "archive_lines")
+    return lines_table(spark, folder)
 
 
 def archive_scan(spark: SparkSession, folder: str) -> DataFrame:

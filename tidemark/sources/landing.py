@@ -26,9 +26,27 @@ class Landing:
     lines: DataFrame
 
 
+def spread(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Spread a lines table over all cores when its scan yields fewer splits than cores.
+
+    Line validation is CPU-bound; a small table stored as a few row groups would
+    otherwise be parsed by a few tasks.  A large archive scans into many splits
+    and is left as it is, with no shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
+def lines_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``archive_lines`` table of a folder, ready for validation."""
+    return spread(spark, read_table(spark, folder, "archive_lines"))
+
+
 def landing_from_tables(spark: SparkSession, folder: str) -> Landing:
     """Landing area held as the ``landed_files`` and ``archive_lines`` tables of a folder."""
-    return Landing(read_table(spark, folder, "landed_files"), read_table(spark, folder, "archive_lines"))
+    return Landing(read_table(spark, folder, "landed_files"), lines_table(spark, folder))
 
 
 def landing_from_files(spark: SparkSession, folder: str) -> Landing:
