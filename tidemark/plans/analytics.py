@@ -31,6 +31,15 @@ def top_repos(fact: DataFrame, n: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("events"), F.asc("repo_name")).limit(n)
 
 
+def _hourly_counts(fact: DataFrame) -> DataFrame:
+    return fact.groupBy("repo_name", "hour_bucket").agg(F.count(F.lit(1)).alias("events_this_hour"))
+
+
+def _running(hourly: DataFrame) -> DataFrame:
+    w = Window.partitionBy("repo_name").orderBy("hour_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return hourly.withColumn("running_total", F.sum("events_this_hour").over(w).cast("long"))
+
+
 def hourly_running_totals(fact: DataFrame) -> DataFrame:
     """Per repository and hour with events: the hour's count and the running total.
 
@@ -38,21 +47,24 @@ def hourly_running_totals(fact: DataFrame) -> DataFrame:
     repository after the hourly aggregation, so each partition holds one row per
     active hour, not one per event.
     """
-    hourly = fact.groupBy("repo_name", "hour_bucket").agg(F.count(F.lit(1)).alias("events_this_hour"))
-    w = Window.partitionBy("repo_name").orderBy("hour_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return hourly.withColumn("running_total", F.sum("events_this_hour").over(w).cast("long"))
+    return _running(_hourly_counts(fact))
 
 
 def top_repos_running_total(fact: DataFrame, n: int = 20) -> DataFrame:
     """Hourly and cumulative counts for the ``n`` busiest repositories overall.
 
-    The top-k is found first (a partial/final aggregate and a bounded top-n), then
-    broadcast as a semi-join filter — it has exactly ``n`` rows — so the window
-    only ever sees the events of ``n`` repositories.
+    The fact is aggregated once to (repository, hour) counts.  The top ``n`` come
+    from summing that aggregate, and are broadcast (exactly ``n`` rows) as a
+    semi-join filter back onto it: the fact is scanned once (the aggregate's
+    exchange is reused) and the window only sees ``n`` repositories' hours.
     """
-    top = top_repos(fact, n).select("repo_name")
-    kept = fact.join(F.broadcast(top), "repo_name", "left_semi")
-    return hourly_running_totals(kept).orderBy("repo_name", "hour_bucket")
+    hourly = _hourly_counts(fact)
+    totals = hourly.groupBy("repo_name").agg(F.sum("events_this_hour").alias("events"))
+    top = totals.orderBy(F.desc("events"), F.asc("repo_name")).limit(n).select("repo_name")
+    # An inner join on the n unique names keeps exactly the semi-join's rows; unlike a
+    # semi-join it is not pushed below the aggregate, so the aggregate is reused.
+    kept = hourly.join(F.broadcast(top), "repo_name", "inner")
+    return _running(kept).orderBy("repo_name", "hour_bucket")
 
 
 def user_tier_assignments(fact: DataFrame) -> DataFrame:
