@@ -160,7 +160,7 @@ def post_transform_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Quality metrics after a rebuild: fact against raw, null shares, dangling keys."""
     raw = _raw(spark, folder)
     marts = _marts(spark, "post-checks")
-    MO.rebuild(marts, raw)
+    MO.rebuild(marts, raw, strict=False)
     built = marts.read_all()
     fact = built["fact_events"]
     events = distinct_events(raw)
@@ -191,7 +191,7 @@ def check_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Per dimension after a rebuild: members, distinct keys, fact rows without a member."""
     raw = _raw(spark, folder)
     marts = _marts(spark, "key-checks")
-    MO.rebuild(marts, raw)
+    MO.rebuild(marts, raw, strict=False)
     built = marts.read_all()
     fact = built["fact_events"]
     parts = []

@@ -16,14 +16,18 @@ KEYS = {
 }
 
 
-def build(raw: DataFrame) -> dict[str, DataFrame]:
-    """The five marts from the raw store."""
+def build(raw: DataFrame, strict: bool = True) -> dict[str, DataFrame]:
+    """The five marts from the raw store.
+
+    With ``strict`` an event id stored with differing rows fails the build rather
+    than one version being chosen; checks build with ``strict=False`` and count.
+    """
     return {
         "dim_time": star.dim_time(raw),
         "dim_users": star.dim_users(raw),
         "dim_repos": star.dim_repos(raw),
         "dim_event_types": star.dim_event_types(raw),
-        "fact_events": star.fact_events(raw, strict=True),
+        "fact_events": star.fact_events(raw, strict=strict),
     }
 
 
@@ -43,16 +47,13 @@ def key_collisions(dims: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def rebuild(marts: Marts, raw: DataFrame) -> int:
+def rebuild(marts: Marts, raw: DataFrame, strict: bool = True) -> int:
     """Full refresh: build all five marts, check keys are unique, publish together."""
-    built = build(raw)
-    staged = {}
-    for name, df in built.items():
-        staged[name] = df
-    collisions = key_collisions({k: v for k, v in staged.items() if k in KEYS}).limit(5).collect()
+    built = build(raw, strict)
+    collisions = key_collisions({k: v for k, v in built.items() if k in KEYS}).limit(5).collect()
     if collisions:
         raise ValueError(f"surrogate key collision, marts not published: {collisions}")
-    return marts.publish(staged, mode="replace")
+    return marts.publish(built, mode="replace")
 
 
 def extend(marts: Marts, new_raw: DataFrame) -> int:
