@@ -49,25 +49,87 @@ def landing_from_tables(spark: SparkSession, folder: str) -> Landing:
     return Landing(read_table(spark, folder, "landed_files"), lines_table(spark, folder))
 
 
+GZIP_CHECK_SCHEMA = "file_name string, size long, gzip_ok boolean, error string"
+
+
+def _check_gzip(batches):
+    """Decompress each file to its end in bounded chunks; report whether it is whole."""
+    import zlib
+
+    import pandas as pd
+
+    for pdf in batches:
+        names, sizes, oks, errors = [], [], [], []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            data = bytes(content) if content is not None else b""
+            ok, error = True, None
+            try:
+                while data:
+                    d = zlib.decompressobj(16 + zlib.MAX_WBITS)
+                    chunk = d.decompress(data, 1 << 24)
+                    while d.unconsumed_tail or chunk:
+                        chunk = d.decompress(d.unconsumed_tail, 1 << 24) if d.unconsumed_tail else b""
+                    if not d.eof:
+                        raise EOFError("compressed file ended before the end-of-stream marker was reached")
+                    data = d.unused_data
+            except (zlib.error, EOFError) as exc:
+                ok, error = False, str(exc)
+            names.append(path.rsplit("/", 1)[-1])
+            sizes.append(len(bytes(content)) if content is not None else 0)
+            oks.append(ok)
+            errors.append(error)
+        yield pd.DataFrame({"file_name": names, "size": sizes, "gzip_ok": oks, "error": errors})
+
+
+def gzip_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per ``*.json.gz`` file of ``folder``: whether it decompresses to its end.
+
+    Each file is checked by one task (one file per Arrow batch, so memory holds one
+    compressed file and a bounded chunk of its output).  A truncated or corrupt
+    gzip would otherwise fail the whole text scan of a load.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json.gz").load(folder)
+    return files.select("path", "content").mapInPandas(_check_gzip, GZIP_CHECK_SCHEMA)
+
+
 def landing_from_files(spark: SparkSession, folder: str) -> Landing:
-    """Landing area of gzip NDJSON files in ``folder`` (any path Spark can list)."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.json.gz")
-        .load(folder)
-        .select(
-            F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        )
+    """Landing area of gzip NDJSON files in ``folder`` (any path Spark can list).
+
+    Files that fail the gzip check are listed as landed but contribute one line of
+    invalid bytes, so the loader fails them whole like a file with invalid UTF-8;
+    empty files are landed with no lines.  Only file names reach the driver.
+    """
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        checks = gzip_integrity(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    base = folder.rstrip("/")
+    good = [f"{base}/{r.file_name}" for r in checks if r.gzip_ok and r.size > 0]
+    bad = [r.file_name for r in checks if not r.gzip_ok]
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json.gz").load(folder)
+    # The file index lists every file, empty ones included (a scan gives them no split).
+    names = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in files.inputFiles()], "file_name string")
+    times = files.select(
+        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
     )
-    lines = (
-        spark.read.format("text")
-        .option("lineSep", "\n")
-        .load(f"{folder.rstrip('/')}/*.json.gz")
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").cast("binary").alias("line"),
+    listing = names.join(times, "file_name", "left")
+    schema = "file_name string, line_no long, line binary"
+    lines = spark.createDataFrame([], schema)
+    if good:
+        lines = (
+            spark.read.format("text")
+            .load(good)
+            .select(
+                F.col("_metadata.file_name").alias("file_name"),
+                F.monotonically_increasing_id().alias("line_no"),
+                F.col("value").cast("binary").alias("line"),
+            )
         )
-    )
+    if bad:
+        # A byte that is never valid UTF-8 marks the file as failed for the loader.
+        marker = spark.createDataFrame([(name, 0, b"\xff") for name in bad], schema)
+        lines = lines.unionByName(marker)
     return Landing(listing, lines)
