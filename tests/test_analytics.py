@@ -1,3 +1,6 @@
+import contextlib
+import io
+
 import pytest
 
 from tidemark.jobs import analytics as J
@@ -31,3 +34,17 @@ def test_analysis_matches_sql(spark, sf_dir, job, sql, ordered):
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_analysis_matches_sql_on_odd_rows(spark, odd_dir, job, sql, ordered):
     assert_same_rows(job(spark, odd_dir), duck(odd_dir, sql), ordered=ordered)
+
+
+def test_bucket_range_times_match_bucket_semantics():
+    assert J.bucket_range_times("2024-01-02 06:00", "2024-01-04 18:00") == ("2024-01-02 06:00:00", "2024-01-04 19:00:00")
+    assert J.bucket_range_times("2024-01-02 06:30", "2024-01-04 18:00") == ("2024-01-02 07:00:00", "2024-01-04 19:00:00")
+    assert J.bucket_range_times("2024-01-02 00:00", "2024-01-10") == ("2024-01-02 00:00:00", "2024-01-10 01:00:00")
+
+
+def test_range_filter_reaches_the_scan(spark, sf_dir):
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        J.top_repos_in_range(spark, sf_dir).explain()
+    plan = buf.getvalue()
+    assert "GreaterThanOrEqual(created_at" in plan and "LessThan(created_at" in plan

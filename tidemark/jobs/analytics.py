@@ -8,7 +8,10 @@ tables (DuckDB dialect); the test suite compares the jobs with them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators.star import wide_fact
 from tidemark.plans import analytics as A
@@ -34,8 +37,28 @@ fact AS (
 _RATE_SQL = "CAST(CAST((merged * 20000 + closed) // (2 * closed) AS DECIMAL(18,0)) / 100 AS DECIMAL(5,2))"
 
 
-def _fact(spark: SparkSession, folder: str, with_payload: bool = False) -> DataFrame:
-    return wide_fact(read_table(spark, folder, "raw_events"), with_payload=with_payload)
+def _fact(spark: SparkSession, folder: str, with_payload: bool = False, times=None) -> DataFrame:
+    raw = read_table(spark, folder, "raw_events")
+    if times is not None:
+        # Event-time bounds equivalent to the bucket range: they reach the Parquet scan.
+        lo, hi = times
+        raw = raw.where((F.col("created_at") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("created_at") < F.lit(hi).cast("timestamp_ntz")))
+    return wide_fact(raw, with_payload=with_payload)
+
+
+def bucket_range_times(start: str, end: str) -> tuple[str, str]:
+    """Event-time half-open range ``[lo, hi)`` whose events have hour buckets in ``[start, end]``.
+
+    A bucket is at or after ``start`` exactly when the event is at or after ``start``
+    rounded up to a whole hour, and at or before ``end`` exactly when the event is
+    before ``end`` rounded down to a whole hour plus one hour.
+    """
+    s, e = dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end)
+    lo = s.replace(minute=0, second=0, microsecond=0)
+    if lo < s:
+        lo += dt.timedelta(hours=1)
+    hi = e.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
+    return lo.isoformat(sep=" "), hi.isoformat(sep=" ")
 
 
 def top_repos_running_total(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
@@ -98,7 +121,9 @@ SELECT login, distinct_types, {_TIER_SQL} AS tier FROM per_user
 
 def user_tiers_on_day(spark: SparkSession, folder: str, day: str = "2024-01-04") -> DataFrame:
     """User tiers from one calendar day's events."""
-    return A.user_tiers_on_day(_fact(spark, folder), day)
+    start = dt.date.fromisoformat(str(day))
+    times = (f"{start} 00:00:00", f"{start + dt.timedelta(days=1)} 00:00:00")
+    return A.user_tiers_on_day(_fact(spark, folder, times=times), day)
 
 
 USER_TIERS_ON_DAY_SQL = f"""
@@ -174,7 +199,7 @@ def top_repos_in_range(
     spark: SparkSession, folder: str, start: str = RANGE_START, end: str = RANGE_END, n: int = 10
 ) -> DataFrame:
     """The ``n`` busiest repositories within an inclusive range of hour buckets."""
-    return A.top_repos_in_range(_fact(spark, folder), start, end, n)
+    return A.top_repos_in_range(_fact(spark, folder, times=bucket_range_times(start, end)), start, end, n)
 
 
 TOP_REPOS_IN_RANGE_SQL = f"""
@@ -189,7 +214,7 @@ def approx_top_repos_in_range(
     spark: SparkSession, folder: str, start: str = RANGE_START, end: str = RANGE_END
 ) -> DataFrame:
     """Heavy-hitter repositories (at least 1% of events) within an hour range."""
-    return A.approx_top_repos_in_range(_fact(spark, folder), start, end)
+    return A.approx_top_repos_in_range(_fact(spark, folder, times=bucket_range_times(start, end)), start, end)
 
 
 def hourly_event_counts_by_type(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,11 +49,12 @@ def key_collisions(dims: dict[str, DataFrame]) -> DataFrame:
 
 def rebuild(marts: Marts, raw: DataFrame, strict: bool = True) -> int:
     """Full refresh: build all five marts, check keys are unique, publish together."""
-    built = build(raw, strict)
-    collisions = key_collisions({k: v for k, v in built.items() if k in KEYS}).limit(5).collect()
+    version, written = marts.write(build(raw, strict))
+    collisions = key_collisions({k: v for k, v in written.items() if k in KEYS}).limit(5).collect()
     if collisions:
-        raise ValueError(f"surrogate key collision, marts not published: {collisions}")
-    return marts.publish(built, mode="replace")
+        raise ValueError(f"surrogate key collision, marts version {version} not published: {collisions}")
+    marts.commit(version, list(written), mode="replace")
+    return version
 
 
 def extend(marts: Marts, new_raw: DataFrame) -> int:

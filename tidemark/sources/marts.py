@@ -52,25 +52,56 @@ class Marts:
             paths = [path] if mode == "replace" else paths + [path]
         return paths
 
-    def read(self, name: str) -> DataFrame:
+    def _read_paths(self, name: str, paths: list[str], with_day: bool = False) -> DataFrame:
+        """Union of the folders making up a table (each read with its own partitioning)."""
+        cols = MART_SCHEMAS[name].fieldNames() + (["day"] if with_day else [])
+        parts = [self.spark.read.parquet(p).select(*cols) for p in paths]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def read(self, name: str, with_day: bool = False) -> DataFrame:
+        """A published table; ``with_day`` keeps the fact's partition column for pruning."""
         paths = self.paths(name)
         if not paths:
             return self.spark.createDataFrame([], MART_SCHEMAS[name])
-        return self.spark.read.schema(MART_SCHEMAS[name]).parquet(*paths)
+        return self._read_paths(name, paths, with_day and name == "fact_events")
 
     def read_all(self) -> dict[str, DataFrame]:
         return {n: self.read(n) for n in MART_NAMES}
 
-    def publish(self, tables: dict[str, DataFrame], mode: str = "replace") -> int:
-        """Write every table, then commit them together; returns the version."""
+    def write(self, tables: dict[str, DataFrame]) -> tuple[int, dict[str, DataFrame]]:
+        """Write every table into a new, not yet visible version; returns it read back.
+
+        The fact is partitioned by the day of its hour key and sorted within files
+        by event type and repository, so day filters prune folders and the common
+        filters skip row groups.
+        """
         version = next_seq()
-        records = []
+        written = {}
         for name, df in tables.items():
             path = f"{self.root}/v{version}/{name}"
-            writer = df.select(*MART_SCHEMAS[name].fieldNames()).write.mode("overwrite")
-            writer.parquet(path)
-            records.append((version, name, path, mode))
+            out = df.select(*MART_SCHEMAS[name].fieldNames())
+            if name == "fact_events":
+                day = F.to_date(F.timestamp_seconds(F.col("time_id") * F.lit(3600)))
+                out.withColumn("day", day).sortWithinPartitions("day", "event_type_id", "repo_id").write.mode(
+                    "overwrite"
+                ).partitionBy("day").parquet(path)
+            else:
+                out.write.mode("overwrite").parquet(path)
+            written[name] = self._read_paths(name, [path])
+        return version, written
+
+    def commit(self, version: int, names, mode: str = "replace") -> None:
+        """Make a written version visible: one small append to the commit log."""
+        records = [(version, name, f"{self.root}/v{version}/{name}", mode) for name in names]
         self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_dir)
+
+    def publish(self, tables: dict[str, DataFrame], mode: str = "replace") -> int:
+        """Write every table, then commit them together; returns the version."""
+        version, _ = self.write(tables)
+        self.commit(version, list(tables), mode)
         return version
 
     def counts(self) -> DataFrame:
