@@ -172,45 +172,38 @@ FROM raw_events GROUP BY source_file
 """
 
 
-def _accepted_marked(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _accepted_resolved(spark: SparkSession, folder: str):
     lines = lines_table(spark, folder)
     stats = file_line_stats(lines)
     accepted = accepted_events(classify_lines(scan_archive(lines, stats)))
-    return stats, dedup.mark_new(accepted, read_table(spark, folder, "raw_events"), ["file_hour", "line_no"])
+    resolved = dedup.resolve(accepted, read_table(spark, folder, "raw_events"), ["file_hour", "line_no"])
+    return stats, accepted, resolved
 
 
 def file_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per hourly file of the archive that does not fail: how its lines split into
     blank, accepted and rejected, and how many accepted ids repeat or are stored."""
-    stats, marked = _accepted_marked(spark, folder)
-    per_file = marked.groupBy(F.col("source_file").alias("file_name")).agg(
-        F.count(F.lit(1)).alias("accepted"),
-        F.count_if(F.col("id_rank") > 1).alias("repeated_in_load"),
-        F.count_if("already_stored").alias("already_stored"),
-    )
-    good = stats.where("valid")
-    out = good.join(per_file, "file_name", "left").select(
-        "file_name",
+    stats, accepted, resolved = _accepted_resolved(spark, folder)
+    per_file = accepted.groupBy(F.col("source_file")).agg(F.count(F.lit(1)).alias("accepted"))
+    winners = resolved.groupBy(F.col("winner_file").alias("source_file")).agg(F.count(F.lit(1)).alias("winners"))
+    stored = dedup.stored_lines_per_file(accepted, resolved)
+    counts = per_file.join(winners, "source_file", "left").join(stored, "source_file", "left")
+    good = stats.where("valid").withColumnRenamed("file_name", "source_file")
+    accepted_n = F.coalesce("accepted", F.lit(0))
+    return good.join(counts, "source_file", "left").select(
+        F.col("source_file").alias("file_name"),
         F.col("blank").cast("long").alias("blank"),
-        F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
-        (F.col("lines") - F.col("blank") - F.coalesce("accepted", F.lit(0))).cast("long").alias("rejected"),
-        F.coalesce("repeated_in_load", F.lit(0)).cast("long").alias("repeated_in_load"),
+        accepted_n.cast("long").alias("accepted"),
+        (F.col("lines") - F.col("blank") - accepted_n).cast("long").alias("rejected"),
+        (accepted_n - F.coalesce("winners", F.lit(0))).cast("long").alias("repeated_in_load"),
         F.coalesce("already_stored", F.lit(0)).cast("long").alias("already_stored"),
     )
-    return out
 
 
 def duplicate_id_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """For each id accepted on several lines or already stored: which line wins."""
-    _, marked = _accepted_marked(spark, folder)
-    first = F.col("id_rank") == 1
-    per_id = marked.groupBy("id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.bool_or("already_stored").alias("already_stored"),
-        F.max(F.when(first, F.col("source_file"))).alias("winner_file"),
-        F.max(F.when(first, F.col("line_no"))).alias("winner_line_no"),
-    )
-    return per_id.where((F.col("lines") > 1) | F.col("already_stored")).select(
+    _, _, resolved = _accepted_resolved(spark, folder)
+    return resolved.where((F.col("lines") > 1) | F.col("already_stored")).select(
         "id",
         "lines",
         "already_stored",

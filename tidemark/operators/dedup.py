@@ -2,26 +2,22 @@
 
 An accepted line is new when no stored event has its id and no earlier accepted
 line has it.  "Earlier" is an explicit order (arrival, file hour, line number),
-never the arbitrary row ``dropDuplicates`` keeps.  Both steps partition by ``id``:
-the window's partial group limit runs before the shuffle, so many copies of one
-id are cut to one per task before they move, and the anti-join reuses the
-window's partitioning.
+never the arbitrary row ``dropDuplicates`` keeps.
+
+Skew: one id may have very many copies.  The winner of each id is therefore an
+aggregation (``min`` of the ordered position, combined on every executor before
+the shuffle, so each task sends at most one candidate per id), and the winners
+are joined back on the full line position (id, file, line number), which spreads
+the copies of a hot id over all tasks instead of gathering them in one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 ORDER = ["arrival", "file_hour", "line_no"]
-
-
-def ranked(accepted: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """Accepted lines with ``id_rank``: 1 for the earliest line of each id."""
-    cols = [c for c in (order or ORDER) if c in accepted.columns]
-    w = Window.partitionBy("id").orderBy(*[F.asc_nulls_last(c) for c in cols])
-    return accepted.withColumn("id_rank", F.row_number().over(w))
+POSITION = ["id", "source_file", "line_no"]
 
 
 def stored_ids(raw: DataFrame) -> DataFrame:
@@ -29,17 +25,50 @@ def stored_ids(raw: DataFrame) -> DataFrame:
     return raw.select("id").where(F.col("id").isNotNull()).distinct()
 
 
+def resolve(accepted: DataFrame, raw: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """One row per accepted id: ``lines`` (accepted lines with it), the winning line
+    (``winner_file``, ``winner_line_no``) and ``already_stored``."""
+    cols = [c for c in (order or ORDER) if c in accepted.columns and c != "line_no"]
+    first = F.min(F.struct(*[F.col(c) for c in cols], F.col("line_no"), F.col("source_file")))
+    winners = accepted.groupBy("id").agg(first.alias("_first"), F.count(F.lit(1)).alias("lines"))
+    known = stored_ids(raw).withColumn("_stored", F.lit(True))
+    return winners.join(known, "id", "left").select(
+        "id",
+        "lines",
+        F.col("_first.source_file").alias("winner_file"),
+        F.col("_first.line_no").alias("winner_line_no"),
+        F.coalesce(F.col("_stored"), F.lit(False)).alias("already_stored"),
+    )
+
+
 def mark_new(accepted: DataFrame, raw: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """Accepted lines with ``id_rank``, ``already_stored`` and ``is_new``."""
-    known = stored_ids(raw).withColumn("already_stored", F.lit(True))
-    out = ranked(accepted, order).join(known, "id", "left")
-    stored = F.coalesce(F.col("already_stored"), F.lit(False))
-    return out.withColumn("already_stored", stored).withColumn(
-        "is_new", (F.col("id_rank") == 1) & ~stored
+    """Accepted lines with ``is_winner`` (earliest line of its id) and ``is_new``
+    (winner whose id the store does not hold)."""
+    flags = resolve(accepted, raw, order).select(
+        "id",
+        F.col("winner_file").alias("source_file"),
+        F.col("winner_line_no").alias("line_no"),
+        F.lit(True).alias("_winner"),
+        (~F.col("already_stored")).alias("_new"),
     )
+    out = accepted.join(flags, POSITION, "left")
+    return out.withColumn("is_winner", F.coalesce("_winner", F.lit(False))).withColumn(
+        "is_new", F.coalesce("_new", F.lit(False))
+    ).drop("_winner", "_new")
 
 
 def first_wins(accepted: DataFrame, raw: DataFrame, order: list[str] | None = None) -> DataFrame:
     """Only the winning lines whose id the store does not hold yet."""
-    winners = ranked(accepted, order).where("id_rank = 1").drop("id_rank")
-    return winners.join(stored_ids(raw), "id", "left_anti")
+    return mark_new(accepted, raw, order).where("is_new").drop("is_winner", "is_new")
+
+
+def stored_lines_per_file(accepted: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Per file: accepted lines whose id the store already holds.
+
+    Counted per (id, file) pair first, so a hot id contributes one row per file.
+    """
+    pairs = accepted.groupBy("id", "source_file").agg(F.count(F.lit(1)).alias("n"))
+    stored = resolved.where("already_stored").select("id")
+    return pairs.join(stored, "id", "left_semi").groupBy("source_file").agg(
+        F.sum("n").cast("long").alias("already_stored")
+    )

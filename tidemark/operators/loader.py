@@ -74,12 +74,11 @@ def stage_lines(store: EventStore, landing: Landing, targets: DataFrame, order:
     staged_accepted = marked.select(
         "source_file", "line_no", *EVENT_COLUMNS,
         F.lit(None).cast("string").alias("text"), F.lit(None).cast("string").alias("reason"),
-        "id_rank", "already_stored", "is_new",
+        "is_winner", "is_new",
     )
     staged_rejected = rejected.select(
         "source_file", "line_no", *[F.lit(None).cast(f.dataType).alias(f.name) for f in accepted.select(*EVENT_COLUMNS).schema.fields],
-        "text", "reason",
-        F.lit(None).cast("int").alias("id_rank"), F.lit(False).alias("already_stored"), F.lit(False).alias("is_new"),
+        "text", "reason", F.lit(False).alias("is_winner"), F.lit(False).alias("is_new"),
     )
     staged = store.write_staging(staged_accepted.unionByName(staged_rejected), "lines")
 
