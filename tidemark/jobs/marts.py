@@ -142,18 +142,35 @@ SELECT reason, CAST(events AS BIGINT) AS events FROM r WHERE events > 0 OR reaso
 """
 
 
+def _missing_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Per dimension, the fact's keys that match no member.
+
+    The fact's keys are made distinct first (map-side combined), so a key held by a
+    large share of the fact is one row before any join.
+    """
+    return {
+        name: fact.select(key).distinct().join(dims[name].select(key), key, "left_anti")
+        for name, (key, _) in MO.KEYS.items()
+    }
+
+
 def _dangling(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows with any key that matches no dimension member."""
+    """Fact rows with any key that matches no dimension member.
+
+    The missing-key sets are tiny in a healthy store; adaptive execution sees their
+    size at run time and broadcasts them, so the fact is not shuffled.
+    """
     rows = fact.select("event_id", *[k for k, _ in MO.KEYS.values()])
+    missing = _missing_keys(fact, dims)
     flags = []
     for name, (key, _) in MO.KEYS.items():
-        flag = f"_in_{name}"
-        rows = rows.join(dims[name].select(key).distinct().withColumn(flag, F.lit(True)), key, "left")
-        flags.append(F.col(flag).isNull())
-    missing = flags[0]
+        flag = f"_missing_{name}"
+        rows = rows.join(missing[name].withColumn(flag, F.lit(True)), key, "left")
+        flags.append(F.col(flag).isNotNull())
+    any_missing = flags[0]
     for f in flags[1:]:
-        missing = missing | f
-    return rows.where(missing)
+        any_missing = any_missing | f
+    return rows.where(any_missing)
 
 
 def post_transform_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,7 +214,9 @@ def check_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for name, (key, _) in MO.KEYS.items():
         d = built[name]
-        unmatched = fact.select(key).join(d.select(key), key, "left_anti").agg(F.count(F.lit(1))).scalar()
+        # Fact rows per key first: one row per key meets the dimension, never the hot key's rows.
+        per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        unmatched = per_key.join(d.select(key), key, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
         parts.append(
             d.agg(F.count(F.lit(1)).alias("members"), F.count_distinct(key).alias("distinct_keys")).select(
                 F.lit(name).alias("dimension"), "members", "distinct_keys", unmatched.alias("fact_unmatched")
