@@ -64,6 +64,15 @@ def reject_rows(spark: SparkSession, folder: str) -> DataFrame:
     return store.rejected()
 
 
+def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines per hourly file and reason, for triaging damaged archives."""
+    return (
+        rejected_lines(_classified(spark, folder))
+        .groupBy("source_file", "reason")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+
+
 def _store(spark: SparkSession, folder: str, label: str) -> EventStore:
     return store_over_folder(spark, new_run_dir(spark, label), folder)
 
