@@ -173,15 +173,16 @@ def fact_events_by_joins(raw: DataFrame) -> DataFrame:
 def star_wide_fact(marts: dict[str, DataFrame]) -> DataFrame:
     """Wide fact from stored marts: the fact joined to its four dimensions by key.
 
-    Dimensions are small next to the fact (hours, types) or large (users, repos);
-    the join strategy is left to adaptive execution, which broadcasts what turns
-    out small at run time.
+    The hour dimension has one row per hour of the archive (8,784 a year at most),
+    so it is broadcast.  Users and repositories can be large; their joins are left
+    to adaptive execution, which broadcasts what turns out small at run time and
+    splits a skewed key (a very busy repository) otherwise.
     """
     f = marts["fact_events"]
     return (
         f.join(marts["dim_event_types"], "event_type_id")
         .join(marts["dim_users"], "user_id")
         .join(marts["dim_repos"].drop("org_name"), "repo_id")
-        .join(marts["dim_time"].select("time_id", "hour_bucket"), "time_id")
+        .join(F.broadcast(marts["dim_time"].select("time_id", "hour_bucket")), "time_id")
         .select(*WIDE_FACT_COLUMNS)
     )
