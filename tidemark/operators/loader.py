@@ -20,14 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.filenames import file_hour
 from tidemark.operators import dedup
 from tidemark.operators import manifest as M
-from tidemark.operators.archive import (
-    EVENT_COLUMNS,
-    accepted_events,
-    classify_lines,
-    file_line_stats,
-    rejected_lines,
-    scan_archive,
-)
+from tidemark.operators.archive import EVENT_COLUMNS, classify_lines, file_line_stats, scan_archive
 from tidemark.sources.landing import Landing
 from tidemark.sources.store import EventStore, next_seq
 
@@ -47,12 +40,15 @@ def _targets_with_hour(targets: DataFrame) -> DataFrame:
     )
 
 
-def stage_lines(store: EventStore, landing: Landing, targets: DataFrame, order: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Classify and de-duplicate the lines of the landed target files; write them once.
+def stage_lines(store: EventStore, landing: Landing, targets: DataFrame, order: list[str] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Classify the lines of the landed target files and pick each id's winner.
 
     ``targets`` has one row per file (``file_name`` and optional ``arrival``); it is
-    bounded by the load's window, so it is broadcast to filter the lines.
-    Returns ``(files, staged)``: per-file facts and the staged per-line outcome.
+    bounded by the load's window, so it is broadcast to filter the lines.  The
+    classified lines are written once (every line is parsed exactly once, however
+    many results read it), then the winner of every accepted id is computed from
+    them and written as a narrow table.
+    Returns ``(files, classified, winners)``.
     """
     t = _targets_with_hour(targets)
     listed = landing.listing.select("file_name").distinct().withColumn("landed", F.lit(True))
@@ -62,41 +58,48 @@ def stage_lines(store: EventStore, landing: Landing, targets: DataFrame, order:
     lines = landing.lines.join(F.broadcast(landed_names), "file_name", "left_semi")
     stats = file_line_stats(lines)
     classified = classify_lines(scan_archive(lines, stats))
-
-    accepted = accepted_events(classified)
     if "arrival" in t.columns:
-        accepted = accepted.join(
-            F.broadcast(t.select(F.col("file_name").alias("source_file"), "arrival")), "source_file"
-        )
-    marked = dedup.mark_new(accepted, store.raw(), order)
-    rejected = rejected_lines(classified)
-
-    staged_accepted = marked.select(
-        "source_file", "line_no", *EVENT_COLUMNS,
-        F.lit(None).cast("string").alias("text"), F.lit(None).cast("string").alias("reason"),
-        "is_winner", "is_new",
-    )
-    staged_rejected = rejected.select(
-        "source_file", "line_no", *[F.lit(None).cast(f.dataType).alias(f.name) for f in accepted.select(*EVENT_COLUMNS).schema.fields],
-        "text", "reason", F.lit(False).alias("is_winner"), F.lit(False).alias("is_new"),
+        classified = classified.join(F.broadcast(t.select("file_name", "arrival")), "file_name")
+    staged = store.write_staging(
+        classified.select(
+            F.col("file_name").alias("source_file"),
+            "line_no",
+            "file_hour",
+            *(["arrival"] if "arrival" in t.columns else []),
+            *EVENT_COLUMNS,
+            F.when(F.col("reject_reason").isNotNull(), F.col("text")).alias("text"),
+            F.col("reject_reason").alias("reason"),
+        ),
+        "lines",
     )
-    staged = store.write_staging(staged_accepted.unionByName(staged_rejected), "lines")
+    accepted = staged.where(F.col("reason").isNull())
+    winners = store.write_staging(dedup.resolve(accepted, store.raw(), order), "winners")
 
     files = files.join(F.broadcast(stats.select("file_name", "valid")), "file_name", "left").withColumn(
         "valid", F.coalesce("valid", F.lit(True))
     )
-    return files, staged
+    return files, staged, winners
 
 
-def outcomes(files: DataFrame, staged: DataFrame) -> DataFrame:
+def new_events(staged: DataFrame, winners: DataFrame) -> DataFrame:
+    """Accepted lines that win their id and whose id the store did not hold."""
+    firsts = winners.where(~F.col("already_stored")).select(
+        "id", F.col("winner_file").alias("source_file"), F.col("winner_line_no").alias("line_no")
+    )
+    return staged.where(F.col("reason").isNull()).join(firsts, ["id", "source_file", "line_no"], "left_semi")
+
+
+def outcomes(files: DataFrame, staged: DataFrame, winners: DataFrame) -> DataFrame:
     """One row per target file: landed, succeeded and its line counts (null when failed)."""
     counts = staged.groupBy(F.col("source_file").alias("file_name")).agg(
         F.count_if(F.col("reason").isNull()).alias("n_accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
-        F.count_if("is_new").alias("n_inserted"),
+    )
+    inserted = winners.where(~F.col("already_stored")).groupBy(F.col("winner_file").alias("file_name")).agg(
+        F.count(F.lit(1)).alias("n_inserted")
     )
     ok = F.col("landed") & F.col("valid")
-    joined = files.join(counts, "file_name", "left")
+    joined = files.join(counts, "file_name", "left").join(inserted, "file_name", "left")
     return joined.select(
         "file_name",
         "landed",
@@ -136,14 +139,14 @@ def load_files(
         started = t.join(listed, "file_name", "left_semi").select(F.col("file_name").alias("filename"))
         store.append_manifest(M.entries(started, M.STATUS_IN_PROGRESS, next_seq()))
 
-    files, staged = stage_lines(store, landing, targets, order)
-    new_rows = staged.where("is_new").select(*EVENT_COLUMNS, "source_file")
+    files, staged, winners = stage_lines(store, landing, targets, order)
+    new_rows = new_events(staged, winners).select(*EVENT_COLUMNS, "source_file")
     store.append_raw(new_rows)
     store.append_rejected(staged.where(F.col("reason").isNotNull()).select("source_file", "line_no", "text", "reason"))
     if stop_after_rows:
         raise LoadInterrupted("stopped after writing rows, before the manifest")
 
-    result = store.write_staging(outcomes(files, staged), "outcome")
+    result = store.write_staging(outcomes(files, staged, winners), "outcome")
     if on_rows is not None:
         on_rows(new_rows)
     if record_manifest:
