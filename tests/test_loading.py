@@ -142,3 +142,14 @@ def test_seed_skips_completed_and_orders_by_list(spark, small):
     rows = {r.file_name: r for r in loading.seed_sample_load(spark, small).collect()}
     assert "2024-01-08-0.json.gz" not in rows  # marked completed in the given manifest
     assert set(rows) <= set(loading.SEED_FILES)
+
+
+def test_first_wins_operator_matches_by_hand(spark, small):
+    from tidemark.operators import dedup
+    from tidemark.operators.archive import accepted_events, classify_lines, scan_archive
+    from tidemark.sources.landing import lines_table
+    from tidemark.sources.tables import read_table
+
+    accepted = accepted_events(classify_lines(scan_archive(lines_table(spark, small))))
+    rows = dedup.first_wins(accepted, read_table(spark, small, "raw_events"), ["file_hour", "line_no"]).collect()
+    assert {r.id: (r.source_file, r.line_no) for r in rows} == first_wins_by_hand(small)

@@ -63,10 +63,10 @@ def fact_rows(raw: DataFrame, with_payload: bool = True) -> DataFrame:
             fields["action"].alias("pr_action"),
             fields["pull_request"]["merged"].alias("pr_merged_text"),
         ]
-    # Distinct before parsing the merged flag, so that repeated rows are parsed once.
-    rows = raw_projection = kept.select(*cols).distinct()
+    # Distinct before interpreting the merged flag, so repeated rows are checked once.
+    rows = kept.select(*cols).distinct()
     if with_payload:
-        rows = raw_projection.withColumn("pr_merged", merged_flag(F.col("pr_merged_text"))).drop("pr_merged_text")
+        rows = rows.withColumn("pr_merged", merged_flag(F.col("pr_merged_text"))).drop("pr_merged_text")
     return rows
 
 
