@@ -5,7 +5,7 @@ from tidemark.jobs import adhoc
 from tidemark.plans.adhoc import run_select_query, screen
 from tidemark.sources.tables import read_table
 
-from .reference_rules import screen_sql
+from .line_rules import screen_sql
 
 # Request texts made up for the test, next to the stored ones.
 EXTRA = [

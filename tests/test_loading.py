@@ -13,7 +13,7 @@ from tidemark.operators.loader import LoadInterrupted, load_files
 from tidemark.sources.landing import Landing, landing_from_tables
 from tidemark.sources.store import EventStore, next_seq, store_over_folder
 
-from .reference_rules import classify_line
+from .line_rules import classify_line
 
 HOURLY = re.compile(r"^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz$")
 

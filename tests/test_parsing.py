@@ -6,7 +6,7 @@ import pytest
 from tidemark.jobs import loading
 from tidemark.operators.archive import classify_lines, scan_archive
 
-from .reference_rules import classify_line
+from .line_rules import classify_line
 
 # Lines made up for the test: each exercises one acceptance rule.
 T = '"type":"PushEvent"'

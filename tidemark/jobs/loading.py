@@ -25,7 +25,7 @@ from tidemark.sources.landing import Landing, landing_from_tables, lines_table
 from tidemark.sources.store import EventStore, store_over_folder
 from tidemark.sources.tables import read_table
 
-# The reference window of the hourly load, both days inclusive.
+# The default window of the hourly load, both days inclusive.
 WINDOW_START, WINDOW_END = "2024-01-08", "2024-01-10"
 # The three sample hours the one-off seed loads, in this order.
 SEED_FILES = ["2024-01-08-0.json.gz", "2024-01-08-1.json.gz", "2024-01-08-2.json.gz"]

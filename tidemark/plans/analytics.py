@@ -64,7 +64,9 @@ def top_repos_running_total(fact: DataFrame, n: int = 20) -> DataFrame:
     # An inner join on the n unique names keeps exactly the semi-join's rows; unlike a
     # semi-join it is not pushed below the aggregate, so the aggregate is reused.
     kept = hourly.join(F.broadcast(top), "repo_name", "inner")
-    return _running(kept).orderBy("repo_name", "hour_bucket")
+    # At most n repositories times the archive's hours: sorted in one partition,
+    # without the sampling pass a range-partitioned sort would need.
+    return _running(kept).coalesce(1).sortWithinPartitions("repo_name", "hour_bucket")
 
 
 def user_tier_assignments(fact: DataFrame) -> DataFrame:
@@ -76,7 +78,8 @@ def user_tier_assignments(fact: DataFrame) -> DataFrame:
 def user_tiers(fact: DataFrame) -> DataFrame:
     """Number of users per tier, largest first; empty tiers have no row."""
     tiers = user_tier_assignments(fact).groupBy("tier").agg(F.count(F.lit(1)).alias("user_count"))
-    return tiers.orderBy(F.desc("user_count"), F.asc("tier"))
+    # At most three rows: sorted in one partition.
+    return tiers.coalesce(1).sortWithinPartitions(F.desc("user_count"), F.asc("tier"))
 
 
 def user_tiers_on_day(fact: DataFrame, day: str | dt.date) -> DataFrame:
@@ -94,10 +97,12 @@ def user_tiers_by_day(fact: DataFrame) -> DataFrame:
         .groupBy("day", "login")
         .agg(F.count_distinct("event_type_name").alias("distinct_types"))
     )
+    # Three rows per day at most: sorted in one partition.
     return (
         per_user.groupBy("day", tier_of(F.col("distinct_types")).alias("tier"))
         .agg(F.count(F.lit(1)).alias("user_count"))
-        .orderBy("day", F.desc("user_count"), "tier")
+        .coalesce(1)
+        .sortWithinPartitions("day", F.desc("user_count"), "tier")
     )
 
 
