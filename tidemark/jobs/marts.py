@@ -231,13 +231,14 @@ def check_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def partition_raw_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the raw store partitioned by month of event time; rows per partition.
 
-    Rows keep every column unchanged; a null time forms its own partition.  Each
-    task writes the months it holds, so a month never funnels into one task.
+    Rows keep every column unchanged; a null time forms its own partition.  A
+    rebalance by month gives each writing task few months; adaptive execution
+    splits a large month over several tasks, so no month funnels into one task.
     """
     raw = _raw(spark, folder)
     target = new_run_dir(spark, "raw-by-month") + "/raw_events"
     month = F.trunc(F.col("created_at").cast("date"), "month")
-    raw.withColumn("month", month).write.partitionBy("month").parquet(target)
+    raw.withColumn("month", month).hint("rebalance", "month").write.partitionBy("month").parquet(target)
     stored = spark.read.parquet(target)
     return stored.groupBy(F.col("month").cast("date").alias("month")).agg(F.count(F.lit(1)).alias("rows"))
 

@@ -76,7 +76,9 @@ class Marts:
 
         The fact is partitioned by the day of its hour key and sorted within files
         by event type and repository, so day filters prune folders and the common
-        filters skip row groups.
+        filters skip row groups.  A rebalance by day before the write gives each
+        task few days (not every task a file for every day), and adaptive
+        execution splits a very large day over several tasks.
         """
         version = next_seq()
         written = {}
@@ -85,9 +87,14 @@ class Marts:
             out = df.select(*MART_SCHEMAS[name].fieldNames())
             if name == "fact_events":
                 day = F.to_date(F.timestamp_seconds(F.col("time_id") * F.lit(3600)))
-                out.withColumn("day", day).sortWithinPartitions("day", "event_type_id", "repo_id").write.mode(
-                    "overwrite"
-                ).partitionBy("day").parquet(path)
+                (
+                    out.withColumn("day", day)
+                    .hint("rebalance", "day")
+                    .sortWithinPartitions("day", "event_type_id", "repo_id")
+                    .write.mode("overwrite")
+                    .partitionBy("day")
+                    .parquet(path)
+                )
             else:
                 out.write.mode("overwrite").parquet(path)
             written[name] = self._read_paths(name, [path])
