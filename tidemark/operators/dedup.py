@@ -25,22 +25,48 @@ def stored_ids(raw: DataFrame) -> DataFrame:
     return raw.select("id").where(F.col("id").isNotNull()).distinct()
 
 
-def resolve(accepted: DataFrame, raw: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """One row per accepted id: ``lines`` (accepted lines with it), the winning line
-    (``winner_file``, ``winner_line_no``) and ``already_stored``."""
+# Most batch ids broadcast to filter the stored ids: 2M ids of ~20 bytes is ~40 MB
+# of hash table per executor.  Larger batches use a shuffle join instead.
+BROADCAST_ID_LIMIT = 2_000_000
+
+
+def first_positions(accepted: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """One row per accepted id: ``lines`` (accepted lines with it) and the winning
+    line (``winner_file``, ``winner_line_no``)."""
     cols = [c for c in (order or ORDER) if c in accepted.columns and c != "line_no"]
     first = F.min(F.struct(*[F.col(c) for c in cols], F.col("line_no"), F.col("source_file")))
     winners = accepted.groupBy("id").agg(first.alias("_first"), F.count(F.lit(1)).alias("lines"))
-    known = stored_ids(raw).withColumn("_stored", F.lit(True))
-    return winners.join(known, "id", "left").select(
+    return winners.select(
         "id",
         "lines",
         F.col("_first.source_file").alias("winner_file"),
         F.col("_first.line_no").alias("winner_line_no"),
-        F.coalesce(F.col("_stored"), F.lit(False)).alias("already_stored"),
     )
 
 
+def with_stored_flag(firsts: DataFrame, raw: DataFrame, broadcast_ids: bool = False) -> DataFrame:
+    """Add ``already_stored`` to one-row-per-id winners.
+
+    With ``broadcast_ids`` (for a batch whose id count was checked against
+    :data:`BROADCAST_ID_LIMIT`) the batch ids are broadcast and the stored ids are
+    filtered where they are read, so the store's ids are never shuffled; otherwise
+    both sides are shuffled by id.
+    """
+    ids = firsts.select("id")
+    if broadcast_ids:
+        ids = F.broadcast(ids)
+    known = stored_ids(raw.select("id").join(ids, "id", "left_semi")).withColumn("_stored", F.lit(True))
+    return firsts.join(known, "id", "left").withColumn(
+        "already_stored", F.coalesce(F.col("_stored"), F.lit(False))
+    ).drop("_stored")
+
+
+def resolve(accepted: DataFrame, raw: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """One row per accepted id: ``lines`` (accepted lines with it), the winning line
+    (``winner_file``, ``winner_line_no``) and ``already_stored``."""
+    return with_stored_flag(first_positions(accepted, order), raw)
+
+
 def mark_new(accepted: DataFrame, raw: DataFrame, order: list[str] | None = None) -> DataFrame:
     """Accepted lines with ``is_winner`` (earliest line of its id) and ``is_new``
     (winner whose id the store does not hold)."""

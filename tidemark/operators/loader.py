@@ -73,7 +73,10 @@ def stage_lines(store: EventStore, landing: Landing, targets: DataFrame, order:
         "lines",
     )
     accepted = staged.where(F.col("reason").isNull())
-    winners = store.write_staging(dedup.resolve(accepted, store.raw(), order), "winners")
+    firsts = store.write_staging(dedup.first_positions(accepted, order), "firsts")
+    # Counting a written table reads file footers only; it bounds the broadcast.
+    small = firsts.count() <= dedup.BROADCAST_ID_LIMIT
+    winners = store.write_staging(dedup.with_stored_flag(firsts, store.raw(), broadcast_ids=small), "winners")
 
     files = files.join(F.broadcast(stats.select("file_name", "valid")), "file_name", "left").withColumn(
         "valid", F.coalesce("valid", F.lit(True))
