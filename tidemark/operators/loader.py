@@ -1,4 +1,7 @@
-"""The file loader: load a set of landed hourly files all-or-nothing, in one Spark job.
+"""The file loader: load a set of landed hourly files, each all or nothing, together.
+
+All target files go through the same few Spark jobs (one scan, one classification,
+one append), never one job per file.
 
 For every target file the loader decides one outcome.  A file that never landed
 is failed and gets no manifest entry.  A landed file holding invalid UTF-8 fails
@@ -26,8 +29,6 @@ from tidemark.sources.store import EventStore, next_seq
 
 INVALID_UTF8_MESSAGE = "file holds bytes that are not valid UTF-8"
 
-OUTCOME_COLUMNS = ["file_name", "landed", "succeeded", "accepted", "rejected", "inserted"]
-
 
 class LoadInterrupted(RuntimeError):
     """Raised by a load asked to stop after writing rows (used to rehearse recovery)."""
