@@ -44,9 +44,9 @@ class Marts:
         rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_dir).collect()
         return sorted((r.version, r.table_name, r.path, r.mode) for r in rows)
 
-    def paths(self, name: str) -> list[str]:
+    def paths(self, name: str, commits=None) -> list[str]:
         paths: list[str] = []
-        for _, table, path, mode in self.commits():
+        for _, table, path, mode in commits if commits is not None else self.commits():
             if table != name:
                 continue
             paths = [path] if mode == "replace" else paths + [path]
@@ -54,22 +54,26 @@ class Marts:
 
     def _read_paths(self, name: str, paths: list[str], with_day: bool = False) -> DataFrame:
         """Union of the folders making up a table (each read with its own partitioning)."""
+        schema = MART_SCHEMAS[name]
+        if name == "fact_events":
+            schema = T.StructType(schema.fields + [T.StructField("day", T.DateType())])
         cols = MART_SCHEMAS[name].fieldNames() + (["day"] if with_day else [])
-        parts = [self.spark.read.parquet(p).select(*cols) for p in paths]
+        parts = [self.spark.read.schema(schema).parquet(p).select(*cols) for p in paths]
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)
         return out
 
-    def read(self, name: str, with_day: bool = False) -> DataFrame:
+    def read(self, name: str, with_day: bool = False, commits=None) -> DataFrame:
         """A published table; ``with_day`` keeps the fact's partition column for pruning."""
-        paths = self.paths(name)
+        paths = self.paths(name, commits)
         if not paths:
             return self.spark.createDataFrame([], MART_SCHEMAS[name])
         return self._read_paths(name, paths, with_day and name == "fact_events")
 
     def read_all(self) -> dict[str, DataFrame]:
-        return {n: self.read(n) for n in MART_NAMES}
+        commits = self.commits()
+        return {n: self.read(n, commits=commits) for n in MART_NAMES}
 
     def write(self, tables: dict[str, DataFrame]) -> tuple[int, dict[str, DataFrame]]:
         """Write every table into a new, not yet visible version; returns it read back.
@@ -113,7 +117,11 @@ class Marts:
 
     def counts(self) -> DataFrame:
         """Rows per published mart."""
-        parts = [self.read(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n in MART_NAMES]
+        tables = self.read_all()
+        parts = [
+            tables[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+            for n in MART_NAMES
+        ]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
