@@ -62,3 +62,15 @@ def test_publish_switches_all_tables_together(spark, data_root):
     v2 = MO.rebuild(m, raw)
     full = {r.table_name: r.row_count for r in m.counts().collect()}
     assert v2 > v1 and all(full[t] >= small[t] for t in full) and full != small
+
+
+def test_key_first_analyses_over_marts_equal_raw_analyses(spark, sf_dir):
+    from tidemark.jobs import analytics
+    from tidemark.plans import star_analytics
+
+    m = Marts(spark, tempfile.mkdtemp(prefix="tidemark-keys-"))
+    MO.rebuild(m, read_table(spark, sf_dir, "raw_events"))
+    published = m.read_all()
+    assert star_analytics.top_repos_running_total(published).collect() == analytics.top_repos_running_total(spark, sf_dir).collect()
+    assert star_analytics.user_tiers(published).collect() == analytics.user_tiers(spark, sf_dir).collect()
+    assert star_analytics.pr_merge_rate_top20(published).collect() == analytics.pr_merge_rate_top20(spark, sf_dir).collect()
