@@ -47,3 +47,22 @@ def test_gzip_folder_loads_like_the_lines_table(spark, data_root):
     from_table = load_files(EventStore(spark, tempfile.mkdtemp()), landing_from_tables(spark, folder), table_targets)
     want = {r.file_name: (r.succeeded, r.accepted, r.rejected) for r in from_table.collect()}
     assert {n: got[n] for n in names[1:]} == want
+
+
+def test_folder_stream_equals_batch_load(spark, data_root):
+    from tidemark.streaming.ingest import start_folder_stream
+
+    folder = os.path.join(data_root, "sf0.001")
+    target = tempfile.mkdtemp(prefix="tidemark-landing-")
+    names = _write_files(folder, target)
+    store = EventStore(spark, tempfile.mkdtemp())
+    q = start_folder_stream(spark, store, target, tempfile.mkdtemp(prefix="tidemark-ckpt-"), files_per_batch=2)
+    q.awaitTermination()
+    streamed = sorted(store.own_raw().collect())
+
+    batch_store = EventStore(spark, tempfile.mkdtemp())
+    targets = spark.createDataFrame([(n,) for n in names], "file_name string")
+    outcome = load_files(batch_store, landing_from_tables(spark, folder), targets).collect()
+    assert streamed == sorted(batch_store.own_raw().collect()) and len(streamed) > 0
+    manifest = {r.filename: r.status for r in store.manifest().collect()}
+    assert manifest == {r.file_name: "completed" if r.succeeded else "failed" for r in outcome}

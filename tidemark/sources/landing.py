@@ -81,42 +81,52 @@ def _check_gzip(batches):
         yield pd.DataFrame({"file_name": names, "size": sizes, "gzip_ok": oks, "error": errors})
 
 
-def gzip_integrity(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``*.json.gz`` file of ``folder``: whether it decompresses to its end.
+def gzip_integrity(spark: SparkSession, source) -> DataFrame:
+    """One row per ``*.json.gz`` file of a folder (or list of file paths): whether it
+    decompresses to its end.
 
     Each file is checked by one task (one file per Arrow batch, so memory holds one
     compressed file and a bounded chunk of its output).  A truncated or corrupt
     gzip would otherwise fail the whole text scan of a load.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json.gz").load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json.gz").load(source)
     return files.select("path", "content").mapInPandas(_check_gzip, GZIP_CHECK_SCHEMA)
 
 
 def landing_from_files(spark: SparkSession, folder: str) -> Landing:
-    """Landing area of gzip NDJSON files in ``folder`` (any path Spark can list).
+    """Landing area of gzip NDJSON files in ``folder`` (any path Spark can list)."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json.gz").load(folder)
+    return landing_from_paths(spark, files.inputFiles())
+
+
+def landing_from_paths(spark: SparkSession, paths: list[str]) -> Landing:
+    """Landing area made of the given gzip NDJSON files.
 
     Files that fail the gzip check are listed as landed but contribute one line of
     invalid bytes, so the loader fails them whole like a file with invalid UTF-8;
     empty files are landed with no lines.  Only file names reach the driver.
     """
+    schema = "file_name string, line_no long, line binary"
+    if not paths:
+        empty = spark.createDataFrame([], "file_name string, landed_at timestamp_ntz")
+        return Landing(empty, spark.createDataFrame([], schema))
     previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
     try:
-        checks = gzip_integrity(spark, folder).collect()
+        checks = gzip_integrity(spark, paths).collect()
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
-    base = folder.rstrip("/")
-    good = [f"{base}/{r.file_name}" for r in checks if r.gzip_ok and r.size > 0]
+    by_name = {p.rsplit("/", 1)[-1]: p for p in paths}
+    good = [by_name[r.file_name] for r in checks if r.gzip_ok and r.size > 0]
     bad = [r.file_name for r in checks if not r.gzip_ok]
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json.gz").load(folder)
-    # The file index lists every file, empty ones included (a scan gives them no split).
-    names = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in files.inputFiles()], "file_name string")
+    files = spark.read.format("binaryFile").load(paths)
+    # Every given file is listed, empty ones included (a scan gives them no split).
+    names = spark.createDataFrame([(n,) for n in by_name], "file_name string")
     times = files.select(
         F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
     )
     listing = names.join(times, "file_name", "left")
-    schema = "file_name string, line_no long, line binary"
     lines = spark.createDataFrame([], schema)
     if good:
         lines = (
