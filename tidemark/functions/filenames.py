@@ -56,6 +56,9 @@ def file_calendar(spark: SparkSession, start: str | dt.date, end: str | dt.date)
     24 names per day in calendar order; no names when ``start`` is after ``end``.
     Columns: ``file_name``, ``file_hour``.
     """
+    from tidemark.session import configure
+
+    configure(spark)  # hours are zoneless UTC wall times
     first, last = _as_date(start), _as_date(end)
     days = max(0, (last - first).days + 1)
     base = F.lit(first.isoformat() + " 00:00:00").cast("timestamp_ntz")
