@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -34,25 +33,27 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_local(master: str) -> bool:
+    """Whether driver and tasks share one machine's folders."""
+    return master == "local" or master.startswith("local[")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors for written intermediate state.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Only when nothing is configured
-    (a local session, as in tests) a private temporary folder is created and set.
+    Uses the cluster's ``spark.checkpoint.dir``.  A local session without one gets
+    a private temporary folder; on a cluster that would scatter the tables over the
+    executors' disks, so a missing setting is an error there.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not is_local(spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="tidemark-checkpoints-")
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the shared folder for one job's written tables."""
-    base = shared_dir(spark)
-    path = f"{base}/tidemark-{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh, unique path under the shared folder for one job's written tables."""
+    return f"{shared_dir(spark)}/tidemark-{label}-{uuid.uuid4().hex[:12]}"
