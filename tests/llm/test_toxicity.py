@@ -22,8 +22,8 @@ def sentence(rng, toxic, words=25):
 def model(spark):
     rng = random.Random(3)
     rows = [(sentence(rng, i % 4 == 0), int(i % 4 == 0)) for i in range(400)] + [(None, 1), ("", 0), ("x", None)]
-    rows = spark.createDataFrame(rows, "text string, toxic int")
-    return X.learn(rows, rows)
+    rows = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    return X.learn(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
 
 
 def scores(spark, model, texts):
@@ -52,6 +52,6 @@ def test_odd_texts(spark, model):
 
 
 def test_one_class_or_no_rows(spark):
-    rows = spark.createDataFrame([("some words here", 0)], "text string, toxic int")
+    rows = spark.createDataFrame([(1, "some words here", 0)], "doc_id long, text string, toxic int")
     assert scores(spark, X.learn(rows, rows), ["grobnik"])[0] < 0.01
     assert scores(spark, X.learn(rows.limit(0), rows.limit(0)), ["grobnik", None])[0] < 0.01

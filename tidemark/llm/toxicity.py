@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import fold, read_corpus
+from tidemark.llm.tables import fold, read_corpus, written
 from tidemark.llm.text_arrays import LOWER, MIX_1, WORD_BYTE, slices
 
 # Letters that a character may stand for.
@@ -43,8 +43,8 @@ SUSPECT = re.compile(r"[a-z][0-9@$€£|+!]|[0-9@$€£|+!][a-z]|([a-z])\1\1|(?<
 SYMBOLS = 28
 FRAGMENT = 5
 # Fragments the classifier looks at, and labelled rows it is fitted on.
-MAX_FEATURES = 1024
-FIT_ROWS = 20_000
+MAX_FEATURES = 512
+FIT_ROWS = 30_000
 REMEMBERED = 50_000
 
 
@@ -235,15 +235,19 @@ def fit(features: list[list[int]], toxic: np.ndarray, width: int, penalty: float
     return w[:width], float(w[width])
 
 
-def learn(texts: DataFrame, labelled: DataFrame, max_features: int = MAX_FEATURES, fit_rows: int = FIT_ROWS) -> Classifier:
-    """Learn from texts (the letter model) and rows with a ``text`` and a ``toxic`` flag.
+def learn(texts: DataFrame, labels: DataFrame, max_features: int = MAX_FEATURES, fit_rows: int = FIT_ROWS) -> Classifier:
+    """Learn from ``doc_id, text`` rows and the labels ``doc_id, toxic`` of some of them.
 
-    Fragment counts cover all labelled rows.  The ``max_features`` fragments that
-    tell the classes apart best become features, and the weights are fitted on at
-    most ``fit_rows`` labelled rows, taken in the order of a hash of their texts.
+    The letter model covers all texts.  The classifier is fitted on about
+    ``fit_rows`` labels, chosen by a hash of their doc_id; so few fit into every
+    task, and no text is shuffled to find them.  Its features are the
+    ``max_features`` fragments that tell the classes of those rows apart best.
     """
     letters = learn_letters(texts.where(F.col("text").isNotNull()))
-    rows = labelled.where(F.col("toxic").isNotNull() & F.col("text").isNotNull()).select("text", F.col("toxic").cast("int").alias("toxic"))
+    labels = labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    n_labels = max(labels.count(), 1)
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_labels)) < fit_rows)
+    rows = written(texts.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "labelled")
     totals = rows.groupBy("toxic").count().collect()
     n_bad = sum(r["count"] for r in totals if r.toxic)
     n_good = sum(r["count"] for r in totals if not r.toxic)
@@ -267,7 +271,7 @@ def learn(texts: DataFrame, labelled: DataFrame, max_features: int = MAX_FEATURE
             out += [x.tolist() for x in np.split(at, np.searchsorted(rows_, np.arange(1, n)))]
         return pa.array(out, pa.list_(pa.int32()))
 
-    sample = rows.orderBy(F.xxhash64("text"), "toxic").limit(fit_rows).select(features.asNondeterministic()("text").alias("found"), "toxic").collect()
+    sample = rows.select(features.asNondeterministic()("text").alias("found"), "toxic").collect()
     model.weights, model.bias = fit([r.found for r in sample], np.array([r.toxic for r in sample], dtype=np.float64), len(grams))
     return model
 
@@ -292,6 +296,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold("doc_id", 5) == 0
     training = docs.where(~held_out)
     labels = read_corpus(spark, folder, "labels").select("doc_id", "toxic")
-    model = learn(training, training.join(labels, "doc_id"))
+    model = learn(training, labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
