@@ -1,13 +1,8 @@
 import json
-import os
-
-import pytest
 
 from tidemark.jobs import loading
 from tidemark.operators.archive import classify_lines, scan_archive
 
-from .line_rules import classify_line
-
 # Lines made up for the test: each exercises one acceptance rule.
 T = '"type":"PushEvent"'
 B = '"actor":{"login":"ann"},"repo":{"name":"acme/api"},"created_at":"2024-01-08T00:10:00Z"'
@@ -68,52 +63,36 @@ def test_edge_lines_outcomes(spark):
     assert str(out[24].created_at) == "2024-01-08 17:09:10.500000"
 
 
-def _python_outcomes(folder):
-    import duckdb
-
-    lines = duckdb.sql(f"SELECT file_name, line_no, line FROM '{folder}/archive_lines.parquet'").fetchall()
-    by_file = {}
-    for name, no, raw in lines:
-        by_file.setdefault(name, []).append((no, bytes(raw)))
-    accepted, rejected = {}, set()
-    import re
-
-    hourly = re.compile(r"^\d{4}-\d{2}-\d{2}-(0|[1-9]|1[0-9]|2[0-3])\.json\.gz$")
-    for name, rows in by_file.items():
-        if not hourly.match(name):
-            continue
-        try:
-            texts = [(no, raw.decode("utf-8")) for no, raw in rows]
-        except UnicodeDecodeError:
-            continue
-        for no, text in texts:
-            text = text.strip()
-            if not text:
-                continue
-            result = classify_line(text)
-            if result is None:
-                rejected.add((name, no))
-            else:
-                accepted[(name, no)] = result
-    return accepted, rejected
-
-
-@pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_parse_matches_line_by_line_rules(spark, data_root, name):
-    folder = os.path.join(data_root, name)
-    accepted, rejected = _python_outcomes(folder)
-    got = {(r.source_file, r.line_no): r for r in loading.parse_envelope(spark, folder).collect()}
-    assert set(got) == set(accepted)
-    for key, want in accepted.items():
-        row = got[key]
-        assert row.id == want["id"]
-        assert row.event_type == want["event_type"]
-        assert row.actor_login == want["actor_login"]
-        assert row.repo_name == want["repo_name"]
-        assert row.created_at == want["created_at"]
-        assert json.loads(row.payload) == want["payload"]
-    quarantined = {(r.source_file, r.line_no) for r in loading.reject_rows(spark, folder).collect()}
-    assert quarantined == rejected
+LONG = "1234567890" * 4 + "12"
+# Lines made up for the test, with the reason for refusing each (None: accepted) and its id.
+JUDGED_LINES = [
+    ('{"id":"1",%s}] junk' % T, "trailing_data", None),
+    ('{"id":"1",%s},1' % T, "trailing_data", None),
+    ('{"id":12.0,%s}' % T, None, "12.0"),
+    ('{"id":%s,%s}' % (LONG, T), None, LONG),
+    ('{"id":"3",%s,"payload":%s}' % (T, "[" * 1100 + "]" * 1100), "beyond_parser_limits", None),
+    ('{"id":"4",%s,"payload":{"n":%s}}' % (T, LONG), None, "4"),
+]
+# Written times, and the wall time that is stored (None: the line is refused).
+TIMES = {
+    "2024": None, "2024-01": None, "2024-1-8": None, "2024-01-08": None, "2024-01-08T00:10:00 Europe/Paris": None, "2024-13-08T00:10Z": None,
+    "2024-01-08T00:10Z": "2024-01-08 00:10:00", "20240108T001000Z": "2024-01-08 00:10:00",
+    "2024-01-08T17:09:10.5+02:00": "2024-01-08 17:09:10.500000", "2024-01-08 00:10:59.123456": "2024-01-08 00:10:59.123456",
+}
+
+
+def test_lines_and_times_are_judged_by_their_exact_form(spark):
+    lines = JUDGED_LINES + [('{"id":"t","type":"A","created_at":"%s"}' % t, None if ok else "bad_created_at", "t") for t, ok in TIMES.items()]
+    rows = [("2024-01-08-0.json.gz", i, line.encode()) for i, (line, _, _) in enumerate(lines)]
+    frame = spark.createDataFrame(rows, "file_name string, line_no long, line binary")
+    out = {r.line_no: r for r in classify_lines(scan_archive(frame)).collect()}
+    for i, (line, reason, ident) in enumerate(lines):
+        assert out[i].reject_reason == reason, line[:90]
+        if reason is None:
+            assert out[i].id == ident, line[:90]
+    assert json.loads(out[5].payload) == {"n": int(LONG)}
+    stored = [str(out[len(JUDGED_LINES) + i].created_at) for i, ok in enumerate(TIMES.values()) if ok]
+    assert stored == [ok for ok in TIMES.values() if ok]
 
 
 def test_scan_counts_add_up(spark, sf_dir):

@@ -35,6 +35,7 @@ _ZERO_NUMBER = r"^-?0+(\.0*)?([eE][-+]?[0-9]+)?$"
 
 # Reasons a non-blank line is not loaded.
 REASON_MALFORMED = "malformed_json"
+REASON_PARSER_LIMIT = "beyond_parser_limits"
 REASON_SEVERAL_VALUES = "trailing_data"
 REASON_NOT_OBJECT = "not_an_object"
 REASON_NO_ID = "missing_id"
@@ -70,8 +71,37 @@ def _has_nul(s: Column) -> Column:
 
 
 def parse_line(text: Column) -> Column:
-    """Parse a trimmed line wrapped in brackets, so trailing text or a second value shows."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    """Parse a trimmed line as the first of two array elements.
+
+    The second is a digest of the line: where text after the line's object closes the
+    array early, or adds values, it is not found in its place.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), line_digest(text), F.lit('"]')))
+
+
+def line_digest(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+# ISO 8601 date-times, basic or extended, with optional seconds, fraction and zone.
+_DATE_TIME = (
+    r"^(\d{4})-?(\d{2})-?(\d{2})[T ](\d{2}):?(\d{2})(?::?(\d{2})(?:[.,](\d{1,9}))?)?(?:Z|z|[+-]\d{2}(?::?\d{2})?)?$"
+)
+
+
+def date_time(text: Column) -> Column:
+    """The written wall time of an ISO 8601 date-time, to the microsecond; null for any other text."""
+    plain = F.regexp_replace(text, _DATE_TIME, "$1-$2-$3 $4:$5:0$6.0$7")
+    # absent seconds and fractions leave their leading zero alone; drop it where they are written
+    plain = F.regexp_replace(F.regexp_replace(plain, r":0(\d{2}\.)", ":$1"), r"\.0(\d{1,6})\d*$", ".$1")
+    return F.when(text.rlike(_DATE_TIME), plain.try_cast("timestamp_ntz"))
+
+
+def beyond_parser(text: Column) -> Column:
+    """Whether an unparsed line may be sound JSON beyond the parser's limits: a very long line, or one
+    with enough brackets to be nested too deep."""
+    brackets = F.length(text) - F.length(F.translate(text, "[{", ""))
+    return (F.length(text) >= 16_000_000) | (brackets >= 900)
 
 
 def classify(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -93,16 +123,17 @@ def classify(df: DataFrame, text_col: str = "text") -> DataFrame:
         *keep,
         "_brace",
         w.isNull().alias("_malformed"),
-        F.size(F.try_variant_get(w, "$", "array<variant>")).alias("_values"),
+        ((F.size(F.try_variant_get(w, "$", "array<variant>")) == 2)
+         & (F.try_variant_get(w, "$[1]", "string") == line_digest(text))).alias("_alone"),
         *[_vget(w, "$[0]" + path[1:]).alias(name) for name, path in _ENVELOPE_PATHS.items()],
     )
     p = p.select(
-        *keep, "_brace", "_malformed", "_values", *_ENVELOPE_PATHS.keys(),
+        *keep, "_brace", "_malformed", "_alone", *_ENVELOPE_PATHS.keys(),
         *[_kind(F.col(name)).alias(f"{name}_kind") for name in _SMALL_FIELDS],
         *[F.try_variant_get(F.col(name), "$", "string").alias(f"{name}_s") for name in _STRING_FIELDS],
         F.to_json(F.col("_payload_v")).alias("_payload_json"),
     )
-    p = p.withColumn("_created", F.col("_time_v_s").try_cast("timestamp_ntz"))
+    p = p.withColumn("_created", date_time(F.col("_time_v_s")))
 
     def present(name: str) -> Column:
         return F.col(name).isNotNull() & (F.col(f"{name}_kind") != "VOID")
@@ -110,7 +141,11 @@ def classify(df: DataFrame, text_col: str = "text") -> DataFrame:
     def scalar(name: str) -> Column:
         return F.coalesce(_is_scalar(F.col(f"{name}_kind")), F.lit(True))
 
+    # long numbers keep their digits when the payload is copied from the line as text
     payload_json = F.col("_payload_json")
+    payload_json = F.when(
+        payload_json.startswith("{") & text.rlike("[0-9]{17}"), F.coalesce(F.get_json_object(text, "$.payload"), payload_json)
+    ).otherwise(payload_json)
     falsy = (
         payload_json.isNull()
         | payload_json.isin("null", "false", '""', "[]", "{}")
@@ -127,8 +162,9 @@ def classify(df: DataFrame, text_col: str = "text") -> DataFrame:
     envelope_scalar = scalar("_id_v") & scalar("_type_v") & scalar("_login_v") & scalar("_name_v")
 
     reason = (
-        F.when(F.col("_malformed"), F.lit(REASON_MALFORMED))
-        .when(F.col("_values") != 1, F.lit(REASON_SEVERAL_VALUES))
+        F.when(F.col("_malformed") & beyond_parser(text), F.lit(REASON_PARSER_LIMIT))
+        .when(F.col("_malformed"), F.lit(REASON_MALFORMED))
+        .when(~F.coalesce("_alone", F.lit(False)), F.lit(REASON_SEVERAL_VALUES))
         .when(~F.col("_brace"), F.lit(REASON_NOT_OBJECT))
         .when(~present("_id_v"), F.lit(REASON_NO_ID))
         .when(~present("_type_v"), F.lit(REASON_NO_TYPE))
@@ -141,7 +177,9 @@ def classify(df: DataFrame, text_col: str = "text") -> DataFrame:
     )
     parsed = F.struct(
         reason.alias("reject_reason"),
-        F.col("_id_v_s").alias("id"),
+        # a number keeps its own digits, which a numeric value would round or shorten
+        F.when(F.col("_id_v_kind") == "STRING", F.col("_id_v_s")).otherwise(
+            F.coalesce(F.get_json_object(text, "$.id"), F.col("_id_v_s"))).alias("id"),
         F.col("_type_v_s").alias("event_type"),
         F.col("_login_v_s").alias("actor_login"),
         F.col("_name_v_s").alias("repo_name"),
