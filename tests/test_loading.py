@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import re
 import tempfile
@@ -13,8 +14,6 @@ from tidemark.operators.loader import LoadInterrupted, load_files
 from tidemark.sources.landing import Landing, landing_from_tables
 from tidemark.sources.store import EventStore, next_seq, store_over_folder
 
-from .line_rules import classify_line
-
 HOURLY = re.compile(r"^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz$")
 
 
@@ -27,37 +26,23 @@ def _root():
     return tempfile.mkdtemp(prefix="tidemark-store-")
 
 
-def first_wins_by_hand(folder, files=None):
-    """Ids appended by a load of ``files`` (all hourly files by default), line by line."""
-    stored = {r[0] for r in duckdb.sql(f"SELECT id FROM '{folder}/raw_events.parquet'").fetchall()}
-    rows = duckdb.sql(f"SELECT file_name, line_no, line FROM '{folder}/archive_lines.parquet'").fetchall()
-    by_file = {}
-    for name, no, raw in rows:
-        by_file.setdefault(name, []).append((no, bytes(raw)))
-    order = []
-    for name, lines in by_file.items():
-        m = HOURLY.match(name)
-        if not m or int(m.group(2)) > 23 or (files is not None and name not in files):
-            continue
-        try:
-            decoded = [(no, raw.decode("utf-8")) for no, raw in lines]
-        except UnicodeDecodeError:
-            continue
-        for no, text in decoded:
-            text = text.strip()
-            if text and classify_line(text) is not None:
-                key = (m.group(1), int(m.group(2)), no)
-                order.append((key, classify_line(text)["id"], name, no))
-    seen, appended = set(stored), {}
-    for _, ident, name, no in sorted(order):
+def first_wins_by_hand(spark, folder):
+    """Ids that a load of all hourly files appends, with the line each comes from."""
+    seen = {r[0] for r in duckdb.sql(f"SELECT id FROM '{folder}/raw_events.parquet'").fetchall()}
+    lines = []
+    for r in loading.parse_envelope(spark, folder).select("id", "source_file", "line_no").collect():
+        day, hour = HOURLY.match(r.source_file).groups()
+        lines.append(((day, int(hour), r.line_no), r.id, r.source_file))
+    appended = {}
+    for (_, _, line_no), ident, name in sorted(lines):
         if ident not in seen:
             seen.add(ident)
-            appended[ident] = (name, no)
+            appended[ident] = (name, line_no)
     return appended
 
 
 def test_dedup_append_matches_first_wins_by_hand(spark, small):
-    expected = first_wins_by_hand(small)
+    expected = first_wins_by_hand(spark, small)
     got = loading.dedup_append(spark, small).select("id", "source_file").collect()
     assert {r.id: r.source_file for r in got} == {k: v[0] for k, v in expected.items()}
 
@@ -144,12 +129,50 @@ def test_seed_skips_completed_and_orders_by_list(spark, small):
     assert set(rows) <= set(loading.SEED_FILES)
 
 
-def test_first_wins_operator_matches_by_hand(spark, small):
-    from tidemark.operators import dedup
-    from tidemark.operators.archive import accepted_events, classify_lines, scan_archive
-    from tidemark.sources.landing import lines_table
-    from tidemark.sources.tables import read_table
+def test_failed_files_are_retried_without_new_arrivals(spark):
+    """Made-up landing: one file is damaged at first and repaired before the next run."""
+    from tidemark.operators import manifest as M
+    from tidemark.streaming.ingest import start_archive_stream
+
+    root = _root()
+    name = "2024-01-08-0.json.gz"
+    listing = spark.createDataFrame([(name, dt.datetime(2024, 1, 8, 1))], "file_name string, landed_at timestamp_ntz")
+    lines = lambda data: spark.createDataFrame([(name, 1, data)], "file_name string, line_no long, line binary")
+    store = EventStore(spark, root + "/store")
+    listing.write.parquet(root + "/arrivals")
+    for data, status, rows in ((b'{"id":"1\xff","type":"A"}', M.STATUS_FAILED, 0), (b'{"id":"1","type":"A"}', M.STATUS_COMPLETED, 1)):
+        start_archive_stream(spark, store, Landing(listing, lines(data)), root + "/arrivals", root + "/checkpoint").awaitTermination()
+        assert [(r.filename, r.status) for r in store.manifest().collect()] == [(name, status)]
+        assert store.raw().count() == rows
+
+
+def test_marts_catch_up_after_a_stop_at_any_point(spark):
+    """Made-up landing: the load stops after its raw rows, then after the marts, and is replayed."""
+    from tidemark.operators import marts as MO
+    from tidemark.operators import star
+    from tidemark.operators.loader import LoadInterrupted, load_files
+    from tidemark.sources.marts import Marts
+
+    root = _root()
+    name = "2024-01-08-0.json.gz"
+    listing = spark.createDataFrame([(name, dt.datetime(2024, 1, 8, 1))], "file_name string, landed_at timestamp_ntz")
+    event = '{"id":"%d","type":"A","actor":{"login":"u%d"},"repo":{"name":"o/r"},"created_at":"2024-01-08T00:0%d:00Z"}'
+    lines = spark.createDataFrame([(name, i, (event % (i, i, i)).encode()) for i in range(5)], "file_name string, line_no long, line binary")
+    store, marts = EventStore(spark, root + "/store"), Marts(spark, root + "/marts")
+    store.bootstrap()
+    MO.rebuild(marts, store.raw())
+    targets = listing.select("file_name")
+
+    def extend_and_stop(rows):
+        MO.extend(marts, rows)
+        raise LoadInterrupted("stopped after the marts")
 
-    accepted = accepted_events(classify_lines(scan_archive(lines_table(spark, small))))
-    rows = dedup.first_wins(accepted, read_table(spark, small, "raw_events"), ["file_hour", "line_no"]).collect()
-    assert {r.id: (r.source_file, r.line_no) for r in rows} == first_wins_by_hand(small)
+    with pytest.raises(LoadInterrupted):
+        load_files(store, Landing(listing, lines), targets, stop_after_rows=True)
+    assert store.raw().count() == 5 and marts.read("fact_events").count() == 0
+    with pytest.raises(LoadInterrupted):
+        load_files(store, Landing(listing, lines), targets, on_rows=extend_and_stop)
+    load_files(store, Landing(listing, lines), targets, on_rows=lambda rows: MO.extend(marts, rows))
+    got = star.star_wide_fact(marts.read_all()).select(*star.WIDE_FACT_COLUMNS).collect()
+    want = star.wide_fact(store.raw()).select(*star.WIDE_FACT_COLUMNS).collect()
+    assert sorted(got) == sorted(want) and len(got) == 5

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ORDER = ["arrival", "file_hour", "line_no"]
-POSITION = ["id", "source_file", "line_no"]
 
 
 def stored_ids(raw: DataFrame) -> DataFrame:
@@ -25,11 +24,6 @@ def stored_ids(raw: DataFrame) -> DataFrame:
     return raw.select("id").where(F.col("id").isNotNull()).distinct()
 
 
-# Most batch ids broadcast to filter the stored ids: 2M ids of ~20 bytes is ~40 MB
-# of hash table per executor.  Larger batches use a shuffle join instead.
-BROADCAST_ID_LIMIT = 2_000_000
-
-
 def first_positions(accepted: DataFrame, order: list[str] | None = None) -> DataFrame:
     """One row per accepted id: ``lines`` (accepted lines with it) and the winning
     line (``winner_file``, ``winner_line_no``)."""
@@ -44,18 +38,13 @@ def first_positions(accepted: DataFrame, order: list[str] | None = None) -> Data
     )
 
 
-def with_stored_flag(firsts: DataFrame, raw: DataFrame, broadcast_ids: bool = False) -> DataFrame:
+def with_stored_flag(firsts: DataFrame, raw: DataFrame) -> DataFrame:
     """Add ``already_stored`` to one-row-per-id winners.
 
-    With ``broadcast_ids`` (for a batch whose id count was checked against
-    :data:`BROADCAST_ID_LIMIT`) the batch ids are broadcast and the stored ids are
-    filtered where they are read, so the store's ids are never shuffled; otherwise
-    both sides are shuffled by id.
+    Only stored ids of the batch matter.  Where the batch's ids are small in bytes,
+    Spark ships them to the scan of the stored ids; otherwise both are shuffled by id.
     """
-    ids = firsts.select("id")
-    if broadcast_ids:
-        ids = F.broadcast(ids)
-    known = stored_ids(raw.select("id").join(ids, "id", "left_semi")).withColumn("_stored", F.lit(True))
+    known = stored_ids(raw.select("id").join(firsts.select("id"), "id", "left_semi")).withColumn("_stored", F.lit(True))
     return firsts.join(known, "id", "left").withColumn(
         "already_stored", F.coalesce(F.col("_stored"), F.lit(False))
     ).drop("_stored")
@@ -67,27 +56,6 @@ def resolve(accepted: DataFrame, raw: DataFrame, order: list[str] | None = None)
     return with_stored_flag(first_positions(accepted, order), raw)
 
 
-def mark_new(accepted: DataFrame, raw: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """Accepted lines with ``is_winner`` (earliest line of its id) and ``is_new``
-    (winner whose id the store does not hold)."""
-    flags = resolve(accepted, raw, order).select(
-        "id",
-        F.col("winner_file").alias("source_file"),
-        F.col("winner_line_no").alias("line_no"),
-        F.lit(True).alias("_winner"),
-        (~F.col("already_stored")).alias("_new"),
-    )
-    out = accepted.join(flags, POSITION, "left")
-    return out.withColumn("is_winner", F.coalesce("_winner", F.lit(False))).withColumn(
-        "is_new", F.coalesce("_new", F.lit(False))
-    ).drop("_winner", "_new")
-
-
-def first_wins(accepted: DataFrame, raw: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """Only the winning lines whose id the store does not hold yet."""
-    return mark_new(accepted, raw, order).where("is_new").drop("is_winner", "is_new")
-
-
 def stored_lines_per_file(accepted: DataFrame, resolved: DataFrame) -> DataFrame:
     """Per file: accepted lines whose id the store already holds.
 

@@ -44,9 +44,9 @@ def _targets_with_hour(targets: DataFrame) -> DataFrame:
 def stage_lines(store: EventStore, landing: Landing, targets: DataFrame, order: list[str] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Classify the lines of the landed target files and pick each id's winner.
 
-    ``targets`` has one row per file (``file_name`` and optional ``arrival``); it is
-    bounded by the load's window, so it is broadcast to filter the lines.  The
-    classified lines are written once (every line is parsed exactly once, however
+    ``targets`` has one row per file (``file_name`` and optional ``arrival``), at most
+    24 a day of the load's window; their names reach the scan of the lines as a
+    filter, so other files are not read.  The classified lines are written once (every line is parsed exactly once, however
     many results read it), then the winner of every accepted id is computed from
     them and written as a narrow table.
     Returns ``(files, classified, winners)``.
@@ -55,9 +55,9 @@ def stage_lines(store: EventStore, landing: Landing, targets: DataFrame, order:
     listed = landing.listing.select("file_name").distinct().withColumn("landed", F.lit(True))
     files = t.join(listed, "file_name", "left").withColumn("landed", F.coalesce("landed", F.lit(False)))
 
-    landed_names = files.where("landed").select("file_name")
-    lines = landing.lines.join(F.broadcast(landed_names), "file_name", "left_semi")
-    stats = file_line_stats(lines)
+    landed_names = [r.file_name for r in files.where("landed").select("file_name").collect()]
+    lines = landing.lines.where(F.col("file_name").isin(landed_names))
+    stats = store.write_staging(file_line_stats(lines), "file-stats")
     classified = classify_lines(scan_archive(lines, stats))
     if "arrival" in t.columns:
         classified = classified.join(F.broadcast(t.select("file_name", "arrival")), "file_name")
@@ -75,9 +75,7 @@ def stage_lines(store: EventStore, landing: Landing, targets: DataFrame, order:
     )
     accepted = staged.where(F.col("reason").isNull())
     firsts = store.write_staging(dedup.first_positions(accepted, order), "firsts")
-    # Counting a written table reads file footers only; it bounds the broadcast.
-    small = firsts.count() <= dedup.BROADCAST_ID_LIMIT
-    winners = store.write_staging(dedup.with_stored_flag(firsts, store.raw(), broadcast_ids=small), "winners")
+    winners = store.write_staging(dedup.with_stored_flag(firsts, store.raw()), "winners")
 
     files = files.join(F.broadcast(stats.select("file_name", "valid")), "file_name", "left").withColumn(
         "valid", F.coalesce("valid", F.lit(True))
@@ -132,7 +130,9 @@ def load_files(
 
     Columns: ``file_name``, ``landed``, ``valid``, ``succeeded``, ``accepted``,
     ``rejected``, ``inserted`` (+ ``arrival``), ``file_hour``.  ``on_rows``, when
-    given, receives the appended raw rows after they are written.
+    given, receives all rows stored from the target files before the manifest marks
+    them completed: a replay after a stop hands on the rows that the interrupted
+    load had stored, and the receiver leaves out what it already has.
     """
     store.bootstrap()
     # Fix the target set once: it is derived from the manifest this load changes.
@@ -152,7 +152,8 @@ def load_files(
 
     result = store.write_staging(outcomes(files, staged, winners), "outcome")
     if on_rows is not None:
-        on_rows(new_rows)
+        names = [r.file_name for r in t.select("file_name").collect()]
+        on_rows(store.own_raw().where(F.col("source_file").isin(names)))
     if record_manifest:
         seq = next_seq()
         done = result.where("succeeded").select(F.col("file_name").alias("filename"), F.col("accepted").alias("row_count"))
