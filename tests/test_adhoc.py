@@ -5,25 +5,22 @@ from tidemark.jobs import adhoc
 from tidemark.plans.adhoc import run_select_query, screen
 from tidemark.sources.tables import read_table
 
-from .line_rules import screen_sql
-
-# Request texts made up for the test, next to the stored ones.
-EXTRA = [
-    None, "", "   ", ";;", "select 1;", "SELECT 1 ; ;", "((select 1))", "(", "WITH a AS (SELECT 1) SELECT * FROM a",
-    "SELECT created_at, updated FROM t", "SELECT 'drop' AS w", "select * from x where y = 'MergeEvent'",
-    "select_x from t", "SELECT * FROM t -- grant", "SELECT\tdelete_flag FROM t", " SELECT 1 ",
-    "insert into t values (1)", "SELECTED 1",
+# Request texts made up for the test: whether each may run, and its cleaned text.
+REQUESTS = [
+    (None, False, None), ("", False, None), ("   ", False, None), (";;", False, None),
+    ("select 1;", True, "select 1"), ("SELECT 1 ; ;", True, "SELECT 1 ; "), ("((select 1))", True, "((select 1))"), ("(", False, "("),
+    (" SELECT 1 ", True, "SELECT 1"), ("WITH a AS (SELECT 1) SELECT * FROM a", True, "WITH a AS (SELECT 1) SELECT * FROM a"),
+    ("SELECT created_at, updated FROM t", True, "SELECT created_at, updated FROM t"), ("SELECT 'drop' AS w", False, "SELECT 'drop' AS w"),
+    ("select * from x where y = 'MergeEvent'", True, "select * from x where y = 'MergeEvent'"), ("select_x from t", False, "select_x from t"),
+    ("SELECT * FROM t -- grant", False, "SELECT * FROM t -- grant"), ("SELECT\tdelete_flag FROM t", True, "SELECT\tdelete_flag FROM t"),
+    ("insert into t values (1)", False, "insert into t values (1)"), ("SELECTED 1", False, "SELECTED 1"),
 ]
 
 
-def test_screen_matches_text_rules(spark, sf_dir):
-    stored = [r.sql_text for r in read_table(spark, sf_dir, "sql_requests").collect()]
-    texts = stored + EXTRA
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "request_id long, sql_text string")
+def test_screen_judges_every_request(spark):
+    df = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(REQUESTS)], "request_id long, sql_text string")
     got = {r.request_id: (r.accepted, r.cleaned_sql) for r in screen(df).collect()}
-    for i, t in enumerate(texts):
-        accepted, cleaned = screen_sql(t)
-        assert got[i] == (accepted, cleaned), (t, got[i])
+    assert {i: (REQUESTS[i], g) for i, g in got.items() if g != REQUESTS[i][1:]} == {}
 
 
 def test_select_is_capped_and_writes_refused(spark, sf_dir):

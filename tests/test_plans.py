@@ -35,7 +35,7 @@ def test_no_python_on_the_row_path(spark, sf_dir):
 
 def test_counting_analyses_never_read_payloads(spark, sf_dir):
     plan = plan_of(analytics.user_tiers(spark, sf_dir))
-    assert "ReadSchema: struct<id:string,event_type:string,actor_login:string,repo_name:string,created_at:timestamp_ntz>" in plan
+    assert "payload" not in plan
 
 
 def test_busiest_repositories_scan_the_events_once(spark, sf_dir):

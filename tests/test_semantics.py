@@ -5,8 +5,10 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidemark.operators.star import wide_fact
+from tidemark.operators.star import conflicting_ids, report_conflicts, wide_fact
+from tidemark.session import shared_dir
 from tidemark.plans import analytics as A
 from tidemark.schemas import RAW_EVENTS
 
@@ -77,5 +79,31 @@ def test_non_boolean_merged_fails_the_fact(spark):
     rows = [("PullRequestEvent", "u", "o/r", T0, {"action": "closed", "pull_request": {"merged": 1}})]
     with pytest.raises(Exception, match="not a boolean"):
         wide_fact(raw(spark, rows)).collect()
+    padded = [("PullRequestEvent", "u", "o/r", T0, {"action": "closed", "pull_request": {"merged": " TRUE "}})]
+    with pytest.raises(Exception, match="not a boolean"):
+        wide_fact(raw(spark, padded)).collect()
     text_ok = [("PullRequestEvent", "u", "o/r", T0, {"action": "closed", "pull_request": {"merged": "true"}})]
     assert wide_fact(raw(spark, text_ok)).first().pr_merged is True
+
+
+def test_rows_that_share_an_id_are_kept_and_reported(spark):
+    rows = raw(spark, [("PushEvent", "u", "o/r", T0, {}), ("PushEvent", "u", "o/r", T0, {"a": 1})]).withColumn("id", F.lit("7"))
+    rows = rows.union(rows.limit(1))
+    assert wide_fact(rows, with_payload=False).count() == 2
+    assert [r.id for r in conflicting_ids(rows).collect()] == ["7"] and report_conflicts(rows) == 1
+    assert report_conflicts(rows.limit(1)) == 0
+
+
+def test_a_cluster_needs_a_shared_folder(monkeypatch):
+    class Context:
+        master = "spark://host:7077"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Session:
+        sparkContext = Context()
+        conf = {}
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(Session())

@@ -25,7 +25,7 @@ def register_views(spark: SparkSession, folder: str) -> None:
         "dim_users": star.dim_users(raw),
         "dim_repos": star.dim_repos(raw),
         "dim_event_types": star.dim_event_types(raw),
-        "fact_events": star.fact_events(raw, strict=False),
+        "fact_events": star.fact_events(raw),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)
@@ -60,5 +60,5 @@ def adhoc_select(spark: SparkSession, folder: str) -> DataFrame:
             cols = ",".join(rows[0].__fields__) if rows else None
             out.append((r.request_id, True, True, len(rows), cols, None))
         except ValueError as exc:
-            out.append((r.request_id, True, False, None, None, str(exc).splitlines()[0][:200]))
+            out.append((r.request_id, True, False, None, None, str(exc)))
     return spark.createDataFrame(out, RESULT_SCHEMA)

@@ -20,7 +20,7 @@ from tidemark.sources.tables import read_table
 # The fact in SQL: distinct stored events with actor, repo and time, with natural keys.
 FACT_SQL = """
 fact AS (
-    SELECT DISTINCT
+    SELECT
         id AS event_id,
         event_type AS event_type_name,
         actor_login AS login,
@@ -29,7 +29,7 @@ fact AS (
         split_part(repo_name, '/', 1) AS org_name,
         json_extract_string(payload, '$.action') AS pr_action,
         CAST(json_extract_string(payload, '$.pull_request.merged') AS BOOLEAN) AS pr_merged
-    FROM raw_events
+    FROM (SELECT DISTINCT * FROM raw_events)
     WHERE actor_login IS NOT NULL AND repo_name IS NOT NULL AND created_at IS NOT NULL
 )"""
 
@@ -37,13 +37,13 @@ fact AS (
 _RATE_SQL = "CAST(CAST((merged * 20000 + closed) // (2 * closed) AS DECIMAL(18,0)) / 100 AS DECIMAL(5,2))"
 
 
-def _fact(spark: SparkSession, folder: str, with_payload: bool = False, times=None) -> DataFrame:
+def _fact(spark: SparkSession, folder: str, with_payload: bool = False, times=None, repeats: bool = False) -> DataFrame:
     raw = read_table(spark, folder, "raw_events")
     if times is not None:
         # Event-time bounds equivalent to the bucket range: they reach the Parquet scan.
         lo, hi = times
         raw = raw.where((F.col("created_at") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("created_at") < F.lit(hi).cast("timestamp_ntz")))
-    return wide_fact(raw, with_payload=with_payload)
+    return wide_fact(raw, with_payload=with_payload, repeats=repeats)
 
 
 def bucket_range_times(start: str, end: str) -> tuple[str, str]:
@@ -97,7 +97,7 @@ _TIER_SQL = """CASE WHEN distinct_types = 1 THEN 'single-type'
 
 def user_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Users per contribution tier (distinct event types performed)."""
-    return A.user_tiers(_fact(spark, folder))
+    return A.user_tiers(_fact(spark, folder, repeats=True))
 
 
 USER_TIERS_SQL = f"""
@@ -109,7 +109,7 @@ SELECT {_TIER_SQL} AS tier, count(*) AS user_count FROM per_user GROUP BY 1 ORDE
 
 def user_tier_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's distinct event types and tier."""
-    return A.user_tier_assignments(_fact(spark, folder))
+    return A.user_tier_assignments(_fact(spark, folder, repeats=True))
 
 
 USER_TIER_ASSIGNMENTS_SQL = f"""
@@ -123,7 +123,7 @@ def user_tiers_on_day(spark: SparkSession, folder: str, day: str = "2024-01-04")
     """User tiers from one calendar day's events."""
     start = dt.date.fromisoformat(str(day))
     times = (f"{start} 00:00:00", f"{start + dt.timedelta(days=1)} 00:00:00")
-    return A.user_tiers_on_day(_fact(spark, folder, times=times), day)
+    return A.user_tiers_on_day(_fact(spark, folder, times=times, repeats=True), day)
 
 
 USER_TIERS_ON_DAY_SQL = f"""
@@ -136,7 +136,7 @@ SELECT {_TIER_SQL} AS tier, count(*) AS user_count FROM per_user GROUP BY 1 ORDE
 
 def user_tiers_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """User tier counts for every day, each from that day's events."""
-    return A.user_tiers_by_day(_fact(spark, folder))
+    return A.user_tiers_by_day(_fact(spark, folder, repeats=True))
 
 
 USER_TIERS_BY_DAY_SQL = f"""
@@ -242,7 +242,7 @@ FROM fact GROUP BY 1
 
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct active users per day (HyperLogLog sketches)."""
-    return A.approx_daily_active_users(_fact(spark, folder))
+    return A.approx_daily_active_users(_fact(spark, folder, repeats=True))
 
 
 def payload_action_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,7 +274,7 @@ FROM fact GROUP BY org_name
 
 def empty_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Hours with no events between the first and last observed hour."""
-    return A.empty_hours(_fact(spark, folder))
+    return A.empty_hours(_fact(spark, folder, repeats=True))
 
 
 EMPTY_HOURS_SQL = f"""

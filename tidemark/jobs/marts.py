@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.jobs.loading import WINDOW_END, WINDOW_START, run_seed, run_window_load
 from tidemark.operators import marts as MO
@@ -50,7 +51,9 @@ def dim_event_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_events(spark: SparkSession, folder: str) -> DataFrame:
     """Event fact with four surrogate keys, organisation and two payload fields."""
-    return star.fact_events(_raw(spark, folder), strict=True)
+    raw = _raw(spark, folder)
+    star.report_conflicts(raw)
+    return star.fact_events(raw)
 
 
 def _marts(spark: SparkSession, label: str) -> Marts:
@@ -129,9 +132,7 @@ def distinct_events(raw: DataFrame) -> DataFrame:
 
 FACT_LOSS_BY_REASON_SQL = """
 WITH e AS (SELECT DISTINCT * FROM raw_events),
-f AS (SELECT DISTINCT id, event_type, actor_login, repo_name, date_trunc('hour', created_at),
-             json_extract_string(payload, '$.action'), json_extract_string(payload, '$.pull_request.merged')
-      FROM raw_events WHERE actor_login IS NOT NULL AND repo_name IS NOT NULL AND created_at IS NOT NULL),
+f AS (SELECT * FROM e WHERE actor_login IS NOT NULL AND repo_name IS NOT NULL AND created_at IS NOT NULL),
 r AS (
     SELECT 'no_actor' AS reason, count(*) FILTER (WHERE actor_login IS NULL) AS events FROM e
     UNION ALL SELECT 'no_repo', count(*) FILTER (WHERE repo_name IS NULL) FROM e
@@ -177,7 +178,7 @@ def post_transform_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Quality metrics after a rebuild: fact against raw, null shares, dangling keys."""
     raw = _raw(spark, folder)
     marts = _marts(spark, "post-checks")
-    MO.rebuild(marts, raw, strict=False)
+    MO.rebuild(marts, raw)
     built = marts.read_all()
     fact = built["fact_events"]
     events = distinct_events(raw)
@@ -193,9 +194,8 @@ def post_transform_checks(spark: SparkSession, folder: str) -> DataFrame:
         fact.agg(F.count(F.lit(1))).scalar().cast("double").alias("fact_rows"),
         ids.join(fact.select(F.col("event_id").alias("id")), "id", "left_anti").agg(F.count(F.lit(1))).scalar()
         .cast("double").alias("raw_without_fact"),
-        (F.col("a") / F.col("n")).alias("null_actor_share"),
-        (F.col("r") / F.col("n")).alias("null_repo_share"),
-        (F.col("t") / F.col("n")).alias("null_created_at_share"),
+        *[F.coalesce(F.try_divide(F.col(c), F.col("n")), F.lit(0.0)).alias(f"null_{name}_share")
+          for c, name in (("a", "actor"), ("r", "repo"), ("t", "created_at"))],
         _dangling(fact, built).agg(F.count(F.lit(1))).scalar().cast("double").alias("dangling_fact_keys"),
     )
     names = ["distinct_raw_ids", "fact_rows", "raw_without_fact", "null_actor_share", "null_repo_share",
@@ -208,7 +208,7 @@ def check_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Per dimension after a rebuild: members, distinct keys, fact rows without a member."""
     raw = _raw(spark, folder)
     marts = _marts(spark, "key-checks")
-    MO.rebuild(marts, raw, strict=False)
+    MO.rebuild(marts, raw)
     built = marts.read_all()
     fact = built["fact_events"]
     parts = []
@@ -239,7 +239,8 @@ def partition_raw_by_month(spark: SparkSession, folder: str) -> DataFrame:
     target = new_run_dir(spark, "raw-by-month") + "/raw_events"
     month = F.trunc(F.col("created_at").cast("date"), "month")
     raw.withColumn("month", month).hint("rebalance", "month").write.partitionBy("month").parquet(target)
-    stored = spark.read.parquet(target)
+    schema = T.StructType([*raw.schema.fields, T.StructField("month", T.DateType())])
+    stored = spark.read.schema(schema).parquet(target)
     return stored.groupBy(F.col("month").cast("date").alias("month")).agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -16,18 +16,14 @@ KEYS = {
 }
 
 
-def build(raw: DataFrame, strict: bool = True) -> dict[str, DataFrame]:
-    """The five marts from the raw store.
-
-    With ``strict`` an event id stored with differing rows fails the build rather
-    than one version being chosen; checks build with ``strict=False`` and count.
-    """
+def build(raw: DataFrame) -> dict[str, DataFrame]:
+    """The five marts from the raw store."""
     return {
         "dim_time": star.dim_time(raw),
         "dim_users": star.dim_users(raw),
         "dim_repos": star.dim_repos(raw),
         "dim_event_types": star.dim_event_types(raw),
-        "fact_events": star.fact_events(raw, strict=strict),
+        "fact_events": star.fact_events(raw),
     }
 
 
@@ -47,9 +43,13 @@ def key_collisions(dims: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def rebuild(marts: Marts, raw: DataFrame, strict: bool = True) -> int:
-    """Full refresh: build all five marts, check keys are unique, publish together."""
-    version, written = marts.write(build(raw, strict))
+def rebuild(marts: Marts, raw: DataFrame) -> int:
+    """Full refresh: build all five marts, check keys are unique, publish together.
+
+    Ids that carry differing stored rows keep a fact row for each and are reported.
+    """
+    star.report_conflicts(raw)
+    version, written = marts.write(build(raw))
     collisions = key_collisions({k: v for k, v in written.items() if k in KEYS}).limit(5).collect()
     if collisions:
         raise ValueError(f"surrogate key collision, marts version {version} not published: {collisions}")
@@ -58,16 +58,26 @@ def rebuild(marts: Marts, raw: DataFrame, strict: bool = True) -> int:
 
 
 def extend(marts: Marts, new_raw: DataFrame) -> int:
-    """Add the members and fact rows of newly appended raw events, keeping existing keys.
+    """Add the members and fact rows of appended raw events that the marts lack, keeping existing keys.
 
-    Only members absent from the published dimensions are added (anti-joins
-    against the dimensions, never the fact); new events carry ids the store did
-    not hold, so their fact rows are new by construction.
+    ``new_raw`` may hold events that an interrupted earlier call has already added:
+    those whose id the fact has are left out.  Only the fact's days that the new
+    events fall on are looked at.
     """
     current = marts.read_all()
     fresh = build(new_raw)
     additions = {}
     for name, (key, natural) in KEYS.items():
-        additions[name] = fresh[name].join(current[name].select(natural), natural, "left_anti")
-    additions["fact_events"] = fresh["fact_events"]
+        added = fresh[name].join(current[name].select(natural), natural, "left_anti")
+        taken = added.join(current[name].select(key), key, "left_semi").limit(5).collect()
+        if taken:
+            raise ValueError(f"surrogate key collision in {name}, marts not extended: {taken}")
+        additions[name] = added
+    hours = fresh["fact_events"].agg(F.min("time_id").alias("low"), F.max("time_id").alias("high")).first()
+    if hours.low is not None:
+        day = F.to_date(F.timestamp_seconds(F.lit(hours.low) * 3600)), F.to_date(F.timestamp_seconds(F.lit(hours.high) * 3600))
+        known = marts.read("fact_events", with_day=True).where(F.col("day").between(*day)).select("event_id")
+        additions["fact_events"] = fresh["fact_events"].join(known, "event_id", "left_anti")
+    else:
+        additions["fact_events"] = fresh["fact_events"]
     return marts.publish(additions, mode="append")

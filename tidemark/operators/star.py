@@ -8,12 +8,15 @@ dimension into one task.  Equality with the join formulation is tested.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidemark.functions.metrics import hour_bucket, hour_key, name_key, org_of
 
+log = logging.getLogger(__name__)
+
 # Only two payload fields reach the fact; parsing with a pruned schema skips the rest.
 PAYLOAD_FIELDS = "action string, pull_request struct<merged: string>"
 
@@ -23,32 +26,34 @@ WIDE_FACT_COLUMNS = [
 
 
 def merged_flag(text: Column) -> Column:
-    """``pull_request.merged`` as a boolean: JSON true/false (or that text), null when
+    """``pull_request.merged`` as a boolean: JSON true/false (or exactly that text), null when
     absent or JSON null.  Any other value fails the job rather than guessing."""
-    norm = F.lower(F.trim(text))
     return (
         F.when(text.isNull(), F.lit(None).cast("boolean"))
-        .when(norm == "true", F.lit(True))
-        .when(norm == "false", F.lit(False))
+        .when(text == "true", F.lit(True))
+        .when(text == "false", F.lit(False))
         .otherwise(F.raise_error(F.concat(F.lit("payload pull_request.merged is not a boolean: "), text)))
     )
 
 
-def fact_rows(raw: DataFrame, with_payload: bool = True) -> DataFrame:
+def row_digest(raw: DataFrame) -> Column:
+    """Digest of a whole stored row: tells exact repeats from rows that merely share an id."""
+    return F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in raw.columns])
+
+
+def fact_rows(raw: DataFrame, with_payload: bool = True, repeats: bool = False) -> DataFrame:
     """Distinct stored events that the fact keeps, with natural keys.
 
-    Keeps events whose actor, repo and time are all present; exactly repeated
-    stored rows count once.  ``with_payload=False`` leaves out the two payload
-    fields, so analyses that only count events never parse payloads.
+    Keeps events whose actor, repo and time are all present.  Rows equal in every
+    column count once; rows that share an id but differ are all kept.
+    ``with_payload=False`` leaves out the two payload fields, so analyses that only
+    count events never parse payloads.  ``repeats=True`` keeps exact repeats, which
+    saves the shuffle where they cannot change a result (distinct counts).
     Columns: ``event_id``, ``event_type_name``, ``login``, ``repo_name``,
     ``hour_bucket`` (+ ``pr_action``, ``pr_merged``).
     """
     kept = raw.where(
-        F.col("id").isNotNull()
-        & F.col("event_type").isNotNull()
-        & F.col("actor_login").isNotNull()
-        & F.col("repo_name").isNotNull()
-        & F.col("created_at").isNotNull()
+        F.col("actor_login").isNotNull() & F.col("repo_name").isNotNull() & F.col("created_at").isNotNull()
     )
     cols = [
         F.col("id").alias("event_id"),
@@ -63,38 +68,38 @@ def fact_rows(raw: DataFrame, with_payload: bool = True) -> DataFrame:
             fields["action"].alias("pr_action"),
             fields["pull_request"]["merged"].alias("pr_merged_text"),
         ]
-    # Distinct before interpreting the merged flag, so repeated rows are checked once.
-    rows = kept.select(*cols).distinct()
+    if repeats:
+        rows = kept.select(*cols)
+    else:
+        # Distinct before interpreting the merged flag, so repeated rows are checked once.
+        rows = kept.select(*cols, row_digest(raw).alias("_digest")).distinct().drop("_digest")
     if with_payload:
         rows = rows.withColumn("pr_merged", merged_flag(F.col("pr_merged_text"))).drop("pr_merged_text")
     return rows
 
 
-def wide_fact(raw: DataFrame, with_payload: bool = True) -> DataFrame:
+def wide_fact(raw: DataFrame, with_payload: bool = True, repeats: bool = False) -> DataFrame:
     """The fact at event grain with natural keys and ``org_name``.
 
     This is what every analysis reads.  It equals the stored fact joined to its
     four dimensions.
     """
-    rows = fact_rows(raw, with_payload)
-    return rows.withColumn("org_name", org_of(F.col("repo_name")))
+    return fact_rows(raw, with_payload, repeats).withColumn("org_name", org_of(F.col("repo_name")))
 
 
-def check_unique_events(fact: DataFrame) -> DataFrame:
-    """Fail when one event id carries differing stored rows, instead of choosing one.
+def conflicting_ids(raw: DataFrame) -> DataFrame:
+    """Event ids that carry differing stored rows.  Digests are combined before the
+    shuffle, so an id with very many copies stays small."""
+    digest = row_digest(raw)
+    return raw.groupBy("id").agg(F.min(digest).alias("a"), F.max(digest).alias("b")).where("a != b").select("id")
 
-    Exact repeats were already collapsed; two remaining rows with one id are a
-    conflict the store must not hide.
-    """
-    w = Window.partitionBy("event_id")
-    versions = F.count(F.lit(1)).over(w)
-    return fact.withColumn(
-        "_versions", versions
-    ).where(
-        F.when(F.col("_versions") > 1,
-               F.raise_error(F.concat(F.lit("event id stored with differing rows: "), F.col("event_id"))))
-        .otherwise(F.lit(True))
-    ).drop("_versions")
+
+def report_conflicts(raw: DataFrame) -> int:
+    """Log how many event ids carry differing stored rows, with a few of them; returns the number."""
+    found = conflicting_ids(raw).agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.max("id").alias("high")).first()
+    if found.n:
+        log.warning("%d event ids carry differing stored rows, from %s to %s", found.n, found.low, found.high)
+    return found.n
 
 
 def dim_time(raw: DataFrame) -> DataFrame:
@@ -127,12 +132,9 @@ def dim_event_types(raw: DataFrame) -> DataFrame:
     return names.select(name_key(F.col("event_type_name")).alias("event_type_id"), "event_type_name")
 
 
-def fact_events(raw: DataFrame, strict: bool = True) -> DataFrame:
+def fact_events(raw: DataFrame) -> DataFrame:
     """The event fact with four surrogate keys, ``org_name`` and two payload fields."""
-    wide = wide_fact(raw, with_payload=True)
-    if strict:
-        wide = check_unique_events(wide)
-    return wide.select(
+    return wide_fact(raw, with_payload=True).select(
         "event_id",
         name_key(F.col("event_type_name")).alias("event_type_id"),
         name_key(F.col("login")).alias("user_id"),
@@ -155,7 +157,7 @@ def fact_events_by_joins(raw: DataFrame) -> DataFrame:
         "id", "event_type", "actor_login", "repo_name",
         hour_bucket(F.col("created_at")).alias("hour_bucket"),
         fields["action"].alias("pr_action"),
-        merged_flag(fields["pull_request"]["merged"]).alias("pr_merged"),
+        merged_flag(fields["pull_request"]["merged"]).alias("pr_merged"), row_digest(raw).alias("digest"),
     ).distinct()
     t, u, r, e = dim_time(raw), dim_users(raw), dim_repos(raw), dim_event_types(raw)
     return (
