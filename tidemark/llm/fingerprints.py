@@ -16,11 +16,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.near_duplicates import COMPONENTS, signatures
+from tidemark.llm.near_duplicates import signatures
 from tidemark.llm.tables import read_corpus, written
 from tidemark.llm.text_arrays import SLICE_BYTES, mix, span_hashes, text_buffers
 
 
+# Signature components of a fingerprint.
+COMPONENTS = 128
+
+
 def extend(phrases: set[str], current: str, text: str) -> str:
     """Parse on through ``text``: adds its phrases and returns the unfinished one."""
     for char in text:
@@ -49,7 +53,7 @@ def signed(phrase_sets: list[set[str]]) -> np.ndarray:
     offsets, raw = text_buffers(pa.array([p for s in phrase_sets for p in s], pa.large_string()))
     hashes = span_hashes(raw[:offsets[-1]], offsets[:-1], offsets[1:]) >> np.uint64(16)
     sizes = np.array([len(s) for s in phrase_sets])
-    found = signatures(len(sizes), np.repeat(np.arange(len(sizes)), sizes), hashes, np.ones(len(hashes), dtype=np.int64))
+    found = signatures(len(sizes), np.repeat(np.arange(len(sizes)), sizes), hashes, np.ones(len(hashes), dtype=np.int64), COMPONENTS)
     return (mix(found.view(np.uint64)) >> np.uint64(48)).astype(">u2")
 
 
