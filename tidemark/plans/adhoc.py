@@ -70,13 +70,20 @@ def run_select_query(spark: SparkSession, sql: str, limit: int = ROW_LIMIT, time
     text = check_sql(spark, sql)
     sc = spark.sparkContext
     group = f"adhoc-{uuid.uuid4().hex}"
-    timer = threading.Timer(timeout, lambda: sc.cancelJobGroup(group))
+    done = threading.Event()
+
+    def cancel_late_jobs() -> None:
+        # a query may be between two jobs when its time is up, so go on until it ends
+        if not done.wait(timeout):
+            while not done.wait(0.2):
+                sc.cancelJobGroup(group)
+
     sc.setJobGroup(group, "ad-hoc query", interruptOnCancel=True)
-    timer.start()
+    threading.Thread(target=cancel_late_jobs, daemon=True).start()
     try:
         return spark.sql(f"SELECT * FROM ({text}) AS _q LIMIT {int(limit)}").collect()
     except Exception as exc:
         raise ValueError(f"query failed: {exc}") from exc
     finally:
-        timer.cancel()
+        done.set()
         sc.setJobGroup(None, None)
