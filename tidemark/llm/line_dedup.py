@@ -9,8 +9,6 @@ or its last half, so only lines with a shared half have their variants written o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.tables import read_corpus, written
-from tidemark.llm.text_arrays import BASE, inverse_power, mix, powers, slices
+from tidemark.llm.text_arrays import inverse_power, mix, powers, slices
 
 DEPTH = 50
 DIGIT = 20
