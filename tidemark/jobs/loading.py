@@ -195,9 +195,3 @@ def pending_files(spark: SparkSession, folder: str, start: str = WINDOW_START, e
     """Calendar files of the window that the manifest does not mark completed."""
     manifest = read_table(spark, folder, "ingestion_manifest")
     return M.pending_files(spark, manifest, start, end).orderBy("file_hour")
-
-
-def file_calendar_job(spark: SparkSession, folder: str, start: str = WINDOW_START, end: str = WINDOW_END) -> DataFrame:
-    """Every hourly file name of the window (24 per day)."""
-    return file_calendar(spark, start, end)
-

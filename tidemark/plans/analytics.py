@@ -25,12 +25,6 @@ def _ts(value: str | dt.datetime) -> F.Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def top_repos(fact: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` repositories with the most events; ties by name (byte order)."""
-    counts = fact.groupBy("repo_name").agg(F.count(F.lit(1)).alias("events"))
-    return counts.orderBy(F.desc("events"), F.asc("repo_name")).limit(n)
-
-
 def _hourly_counts(fact: DataFrame) -> DataFrame:
     return fact.groupBy("repo_name", "hour_bucket").agg(F.count(F.lit(1)).alias("events_this_hour"))
 
