@@ -47,6 +47,47 @@ def test_model_beats_plain_frequencies_on_held_out_texts(spark, documents):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+@pytest.mark.parametrize("common", [0, 1000])
+def test_word_order_counts(spark, documents, common):
+    model = L.Model.learn(documents([(i, f"the old river runs w{i % 7}") for i in range(30)]), common)
+    rows = L.score_texts(documents([(1, "the old river runs"), (2, "runs river old the")]), model).collect()
+    score = {r.doc_id: r.score for r in rows}
+    assert rows[0].base_score == pytest.approx(rows[1].base_score)
+    assert score[1] > score[2] + 3
+
+
+@pytest.mark.parametrize("common", [0, 20, 1000])
+def test_scores_match_a_plain_backoff_model(spark, documents, common):
+    train, test = corpus(5, 40), [*corpus(6, 20), *corpus(5, 3), "", "river unseen Stone"]
+    grams = [Counter(), Counter(), Counter()]
+    for text in train:
+        row = ["start", *tokens(text)]
+        for size in (1, 2, 3):
+            grams[size - 1].update(tuple(row[i:i + size]) for i in range(size == 1, len(row) - size + 1))
+    lost = [L.discount_of(*(sum(n == k for n in g.values()) for k in (1, 2))) for g in grams]
+    words = spark.createDataFrame([(w or "\n",) for w, in grams[0]], "word string")
+    letters = L.Automaton.learn(words.withColumnRenamed("word", "text"))
+    spelled = {r.word: r.spelled for r in L.spelled_words(words, letters).collect()}
+    seen = grams[0].values()
+    _, unseen, by_spelling = L.chances(sum(seen), len(seen), *(sum(n == k for n in seen) for k in (1, 2)))
+
+    def chance(*words):
+        size, word = len(words), words[-1]
+        if size == 1:
+            n = grams[0][words]
+            return (n - lost[0]) / sum(seen) + by_spelling * 10 ** spelled[word or "\n"] if n else unseen
+        after = [n for g, n in grams[size - 1].items() if g[:-1] == words[:-1]]
+        if not after:
+            return chance(*words[1:])
+        own = max(grams[size - 1][words] - lost[size - 1], 0)
+        return (own + lost[size - 1] * len(after) * chance(*words[1:])) / sum(after)
+
+    model = L.Model.learn(documents(list(enumerate(train))), common)
+    for r in L.score_texts(documents(list(enumerate(test))), model).collect():
+        row = ["start", *tokens(test[r.doc_id])]
+        assert r.score == pytest.approx(sum(math.log10(chance(*row[max(i - 2, 0):i + 1])) for i in range(1, len(row))), rel=1e-6)
+
+
 def test_automaton_is_a_distribution_and_reads_alike_from_anywhere(spark, documents):
     spelling = L.Automaton.learn(documents(list(enumerate(corpus(3, 30)))), max_states=50)
     chances = (10.0 ** spelling.cost.astype(float)).reshape(-1, spelling.width)

@@ -1,11 +1,14 @@
-"""Language-model scores from a weighted backoff automaton.
-
-A word the corpus has seen is scored by its frequency, with a little taken off.  What
-was taken off goes to unseen words, which count as one, and to all seen words by
-their spelling.  Spelling is a letter n-gram model laid out as an automaton: each
-frequent context is a state, its smoothed n-grams are the arcs, and a context without
-an arc hands over to its longest shorter context.  One pass from left to right
-carries the state and adds up the log-probabilities.
+"""Language-model scores from a weighted backoff automaton over words.
+
+The one or two words before a word are a state, and every word seen after them is an
+arc.  An arc's count loses a little; what the arcs of a state lose goes to the state of
+one word less, which also takes over where an arc is missing.  Last comes the word
+alone, scored by its frequency.  What is taken off there goes to unseen words, which
+count as one, and to all seen words by their spelling, a letter n-gram model.
+
+The log-probability of a text is a sum over its words, pairs and triples: a state that
+hands over costs its weight, and an arc that exists gives back what handing over cost.
+So each of them has one fixed value, and scoring looks these values up and adds them.
 """
 
 from __future__ import annotations
@@ -19,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import fold, read_corpus, written
-from tidemark.llm.text_arrays import TOKEN_BYTE, Words, slices, span_hashes
+from tidemark.llm.text_arrays import BASE, TOKEN_BYTE, Words, mix, slices, span_hashes
 
 # Letters of context, and contexts kept as states: the most frequent ones.
 CONTEXT = 5
 MAX_STATES = 30_000
-# Words whose counts travel with every task: the most frequent ones.  The rest is joined.
-COMMON_WORDS = 200_000
+# Words, pairs and triples whose values travel with every task: the most frequent ones.  The rest is joined.
+COMMON = 500_000
 SPACE, END = 32, 10
 # A text starts after this many end marks and a space.
 LEAD = CONTEXT
@@ -63,8 +66,17 @@ class Stream:
         self.hashes = np.concatenate([words.hashes, np.full(texts, END_HASH)])[order]
         self.sizes = np.concatenate([lengths, np.ones(texts, dtype=np.int64)])[order] + 1
 
+    def grams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What stands before each token, the hash of that pair, and the tokens with two before them and those triples' hashes."""
+        first = np.diff(self.text_of, prepend=-1) != 0
+        before = np.where(first, START_HASH, np.roll(self.hashes, 1))
+        pairs = mix(before * BASE + self.hashes)
+        later = np.flatnonzero(~first)
+        return before, pairs, later, mix(pairs[later - 1] * BASE + self.hashes[later])
 
-END_HASH = span_hashes(np.array([END], dtype=np.uint8), np.array([0]), np.array([1]))[0]
+
+# A token never holds a space, so the hash of one stands for the start of a text.
+END_HASH, START_HASH = span_hashes(np.array([END, SPACE], dtype=np.uint8), np.array([0, 1]), np.array([1, 2]))
 
 
 def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -192,44 +204,124 @@ class Automaton:
         return out.T.ravel()[:len(chars)]
 
 
+def found_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct tokens of each run of texts, with their letters and counts."""
+    for batch in batches:
+        for _, _, offsets, raw in slices(batch.column("text")):
+            stream = Stream(offsets, raw)
+            keys, at, n = np.unique(stream.hashes, return_index=True, return_counts=True)
+            words = [stream.chars[i:j].tobytes() for i, j in zip(stream.starts[at], stream.starts[at] + stream.sizes[at] - 1)]
+            yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "word": pa.array(words, pa.binary()).cast(pa.string()), "n": n})
+
+
+def found_arcs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct pairs and triples of each run of texts: all words but the last are the context, all but the first the suffix."""
+    for batch in batches:
+        for _, _, offsets, raw in slices(batch.column("text")):
+            stream = Stream(offsets, raw)
+            before, pairs, later, triples = stream.grams()
+            for size, grams, contexts, suffixes in ((2, pairs, before, stream.hashes), (3, triples, pairs[later - 1], pairs[later])):
+                keys, at, n = np.unique(grams, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_pydict({
+                    "key": keys.view(np.int64), "context": contexts[at].view(np.int64), "suffix": suffixes[at].view(np.int64),
+                    "size": np.full(len(at), size, dtype=np.int32), "n": n})
+
+
+def discount_of(once: int, twice: int) -> float:
+    """What every count loses: the usual estimate from what was seen once and twice."""
+    return once / (once + 2 * twice) if once else 0.5
+
+
+def summed_up(counts) -> DataFrame:
+    """Of a table or grouped table with counts ``n``: their sum, how many there are, and how many are one and two."""
+    return counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
+
+
+def spelled_words(words: DataFrame, spelling: Automaton) -> DataFrame:
+    """Add ``spelled``, the log10 probability of each word's letters and the space after it."""
+    @F.arrow_udf("double")
+    def spell(column: pa.Array) -> pa.Array:
+        parts = [np.zeros(0)]
+        for first, last, offsets, raw in slices(column):
+            stream = Stream(offsets, raw)
+            letters = np.concatenate([[0.0], np.cumsum(spelling.read(stream.chars), dtype=np.float64)])
+            word = np.searchsorted(stream.text_of, np.arange(last - first))
+            parts.append(letters[stream.starts[word] + stream.sizes[word]] - letters[stream.starts[word]])
+        return pa.array(np.concatenate(parts))
+
+    return words.withColumn("spelled", spell.asNondeterministic()("word"))
+
+
+def with_chances(arcs: DataFrame, contexts: DataFrame, shorter: DataFrame, discount: float) -> DataFrame:
+    """Each arc's probability, and its ``gain``: how much more (log10) that is than handing over to the shorter context gives."""
+    handed = F.lit(discount) * F.col("types") * F.col("shorter")
+    rows = arcs.join(contexts, "context").join(shorter.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter")), "suffix")
+    own = F.col("n") - discount
+    return rows.select("key", "n", ((own + handed) / F.col("total")).alias("chance"), F.log10(1 + own / handed).alias("gain"))
+
+
 @dataclass
 class Model:
-    """Word counts of a corpus and its spelling automaton."""
+    """What every word, pair and triple of a corpus adds to the score of a text."""
 
-    counts: DataFrame
+    values: DataFrame  # key, n (of words only), gain (of words: over an unseen one)
     tokens: int
     distinct: int
-    once: int  # words seen once, and twice
-    twice: int
+    unseen: float  # log10 probability of an unseen word
     common: np.ndarray
     common_counts: np.ndarray
-    spelling: Automaton
+    common_gains: np.ndarray
 
     @classmethod
-    def learn(cls, texts: DataFrame, common_words: int = COMMON_WORDS) -> Model:
+    def learn(cls, texts: DataFrame, common: int = COMMON) -> Model:
         texts = texts.select(F.coalesce("text", F.lit("")).alias("text"))
-        counts = written(count(texts, lambda stream: stream.hashes), "word-counts")
-        total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
-        common = counts.orderBy(F.desc("n"), "key").limit(common_words).toArrow()
-        keys = common.column("key").to_numpy().view(np.uint64)
+        words = texts.mapInArrow(found_words, "key long, word string, n long").groupBy("key", "word").agg(F.sum("n").alias("n"))
+        words = written(words, "word-counts")
+        seen = summed_up(words).first()
+        discount, unseen, by_spelling = chances(seen.tokens or 0, seen.distinct, seen.once, seen.twice)
+        # frequency is in the counts already, so spelling is learned from every word once
+        words = spelled_words(words, Automaton.learn(words.select(F.col("word").alias("text"))))
+        chance = (F.col("n") - discount) / F.lit(float(max(seen.tokens or 0, 1))) + by_spelling * F.pow(F.lit(10.0), F.col("spelled"))
+        words = written(words.select("key", "n", chance.alias("chance")), "word-chances")
+
+        arcs = texts.mapInArrow(found_arcs, "key long, context long, suffix long, size int, n long")
+        arcs = written(arcs.groupBy("key", "context", "suffix", "size").agg(F.sum("n").alias("n")), "word-arcs")
+        discounts = {2: 0.5, 3: 0.5} | {r["size"]: discount_of(r.once, r.twice) for r in summed_up(arcs.groupBy("size")).collect()}
+        contexts = arcs.groupBy("context", "size").agg(F.sum("n").alias("total"), F.count("*").alias("types"))
+        contexts = written(contexts, "word-contexts")
+        of = lambda table, size: table.where(F.col("size") == size).drop("size")
+        pairs = written(with_chances(of(arcs, 2), of(contexts, 2), words, discounts[2]), "word-pairs")
+        triples = with_chances(of(arcs, 3), of(contexts, 3), pairs, discounts[3])
+
+        # a word or pair counts as itself and as the context of what follows
+        none, lost = F.lit(0).cast("long"), F.when(F.col("size") == 2, discounts[2]).otherwise(discounts[3])
+        both = words.select("key", "n", F.col("n").alias("times"), (F.log10("chance") - float(np.log10(unseen))).alias("gain")).union(
+            pairs.select("key", none, "n", "gain")).union(
+            contexts.select("context", none, "total", F.log10(lost * F.col("types") / F.col("total"))))
+        both = both.groupBy("key").agg(F.sum("n").alias("n"), F.max("times").alias("times"), F.sum("gain").alias("gain"))
+        values = written(both.union(triples.select("key", none, "n", "gain")), "word-values")
+        top = values.orderBy(F.desc("times"), "key").limit(common).toArrow()
+        keys = top.column("key").to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        return cls(counts, total.tokens or 0, total.distinct, total.once, total.twice, keys[order], common.column("n").to_numpy()[order], Automaton.learn(texts))
+        return cls(values.drop("times"), seen.tokens or 0, seen.distinct, float(np.log10(unseen)),
+                   keys[order], top.column("n").to_numpy()[order], top.column("gain").to_numpy()[order])
 
-    def chances(self) -> tuple[float, float, float]:
-        """The discount of every count, the probability of an unseen word, and the weight of spelling for seen ones.
 
-        The discount is the usual estimate from the words seen once and twice.  Of what
-        it frees, unseen words get the share that words seen once have of all words.
-        """
-        if not self.tokens:
-            return 0.0, 1.0, 0.0
-        discount = self.once / (self.once + 2 * self.twice) if self.once else 0.5
-        freed = discount * self.distinct / self.tokens
-        unseen = max(self.once, 1) / (self.distinct + 1)
-        return discount, freed * unseen, freed * (1 - unseen)
+def chances(tokens: int, distinct: int, once: int, twice: int) -> tuple[float, float, float]:
+    """The discount of every word's count, the probability of an unseen word, and the weight of spelling for seen ones.
+
+    Of what the discount frees, unseen words get the share that words seen once have
+    of all words.
+    """
+    if not tokens:
+        return 0.0, 1.0, 0.0
+    discount = discount_of(once, twice)
+    freed = discount * distinct / tokens
+    unseen = max(once, 1) / (distinct + 1)
+    return discount, freed * unseen, freed * (1 - unseen)
 
 
-PARTS = "n_tokens long, n_known long, base double, score double, rare array<struct<key:bigint,spelled:float>>"
+PARTS = "n_tokens long, n_known long, base double, score double, rare array<bigint>"
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
@@ -237,33 +329,34 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
 
     ``base_score`` adds up smoothed word frequencies, ``score`` the model's log10
     probabilities; both count the end of the text as a token.  Null texts count as
-    empty.  Common words are looked up in the tasks; the others meet their counts
-    in a join.
+    empty.  Common words, pairs and triples are looked up in the tasks; the others
+    meet their values in a join.
     """
-    common, common_counts, spelling = model.common, model.common_counts, model.spelling
+    common, common_counts, common_gains, unseen = model.common, model.common_counts, model.common_gains, model.unseen
+    half = float(np.log10(0.5))
     floor = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
-    tokens = float(max(model.tokens, 1))
-    discount, unseen, by_spelling = model.chances()
 
     @F.arrow_udf(PARTS)
     def score_common(column: pa.Array) -> pa.Array:
         parts = []
         for first, last, offsets, raw in slices(column):
-            stream = Stream(offsets, raw)
-            letters = np.concatenate([[0.0], np.cumsum(spelling.read(stream.chars), dtype=np.float64)])
-            spelled = letters[stream.starts + stream.sizes] - letters[stream.starts]
-            at = np.minimum(np.searchsorted(common, stream.hashes), max(len(common) - 1, 0))
-            known = common[at] == stream.hashes if len(common) else np.zeros(len(at), dtype=bool)
-            owner, n = stream.text_of[known], common_counts[at[known]] if len(common) else np.zeros(0, dtype=np.int64)
-            texts = last - first
-            total = lambda x: np.bincount(owner, weights=x, minlength=texts)
-            rare = pa.StructArray.from_arrays(
-                [pa.array(stream.hashes[~known].view(np.int64)), pa.array(spelled[~known].astype(np.float32))], names=["key", "spelled"])
-            sizes = np.bincount(stream.text_of[~known], minlength=texts)
+            stream, texts = Stream(offsets, raw), last - first
+            _, pairs, later, triples = stream.grams()
+            keys = np.concatenate([stream.hashes, pairs, triples, np.full(texts, START_HASH)])
+            owner = np.concatenate([stream.text_of, stream.text_of, stream.text_of[later], np.arange(texts)])
+            order = np.argsort(owner, kind="stable")
+            keys, owner = keys[order], owner[order]
+            at = np.minimum(np.searchsorted(common, keys), max(len(common) - 1, 0))
+            known = common[at] == keys if len(common) else np.zeros(len(at), dtype=bool)
+            n, gains = (x[at[known]] if len(common) else np.zeros(0) for x in (common_counts, common_gains))
+            total = lambda x: np.bincount(owner[known], weights=x, minlength=texts)
+            # every word starts as an unseen one; those that are known add their gain
+            tokens = np.bincount(stream.text_of, minlength=texts)
+            rare = np.bincount(owner[~known], minlength=texts)
             parts.append(pa.StructArray.from_arrays([
-                pa.array(np.bincount(stream.text_of, minlength=texts)), pa.array(total(np.ones(len(n))).astype(np.int64)),
-                pa.array(total(np.log10(n + 0.5) - floor)), pa.array(total(np.log10((n - discount) / tokens + by_spelling * 10.0 ** spelled[known]))),
-                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), rare),
+                pa.array(tokens), pa.array(total(n > 0).astype(np.int64)),
+                pa.array(tokens * (half - floor) + total(np.log10(n + 0.5) - half)), pa.array(tokens * unseen + total(gains)),
+                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(rare)]), pa.int32()), pa.array(keys[~known].view(np.int64))),
             ], names=["n_tokens", "n_known", "base", "score", "rare"]))
         return pa.concat_arrays(parts)
 
@@ -271,11 +364,9 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     scored = written(docs.select(
         F.monotonically_increasing_id().alias("row"), F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"),
         score_common.asNondeterministic()(texts).alias("part")), "common-scores")
-    rare = scored.select("row", F.inline("part.rare")).join(model.counts, "key", "left")
-    n = F.coalesce("n", F.lit(0))
+    rare = scored.select("row", F.explode("part.rare").alias("key")).join(model.values, "key")
     rest = rare.groupBy("row").agg(
-        F.sum((n > 0).cast("long")).alias("n_known"), F.sum(F.log10(n + 0.5) - floor).alias("base"),
-        F.sum(F.log10(F.when(n > 0, (n - discount) / tokens + by_spelling * F.pow(F.lit(10.0), F.col("spelled"))).otherwise(unseen))).alias("score"))
+        F.count_if(F.col("n") > 0).alias("n_known"), F.sum(F.log10(F.col("n") + 0.5) - half).alias("base"), F.sum("gain").alias("score"))
     more = lambda name: F.col(f"part.{name}") + F.coalesce(F.col(f"rest.{name}"), F.lit(0))
     return scored.drop("part.rare").join(rest.select("row", F.struct("n_known", "base", "score").alias("rest")), "row", "left").select(
         "doc.*", "part.n_tokens", more("n_known").alias("n_known"), more("base").alias("base_score"), more("score").alias("score"))
