@@ -88,6 +88,13 @@ def test_scores_match_a_plain_backoff_model(spark, documents, common):
         assert r.score == pytest.approx(sum(math.log10(chance(*row[max(i - 2, 0):i + 1])) for i in range(1, len(row))), rel=1e-6)
 
 
+def test_rare_letter_contexts_count_in_full(spark, documents):
+    words = spark.createDataFrame([(w,) for w in {t or "\n" for text in corpus(8, 40) for t in tokens(text)}], "word string")
+    texts = words.withColumnRenamed("word", "text")
+    few, all_states = ({r.word: r.spelled for r in L.spelled_words(words, L.Automaton.learn(texts, n)).collect()} for n in (12, 100_000))
+    assert len(few) == words.count() and few == pytest.approx(all_states, rel=1e-5)
+
+
 def test_automaton_is_a_distribution_and_reads_alike_from_anywhere(spark, documents):
     spelling = L.Automaton.learn(documents(list(enumerate(corpus(3, 30)))), max_states=50)
     chances = (10.0 ** spelling.cost.astype(float)).reshape(-1, spelling.width)

@@ -14,7 +14,7 @@ So each of them has one fixed value, and scoring looks these values up and adds
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import fold, read_corpus, written
 from tidemark.llm.text_arrays import BASE, TOKEN_BYTE, Words, mix, slices, span_hashes
 
-# Letters of context, and contexts kept as states: the most frequent ones.
+# Letters of context, and contexts whose arcs travel with every task: the most frequent ones.  The rest is joined.
 CONTEXT = 5
 MAX_STATES = 30_000
 # Words, pairs and triples whose values travel with every task: the most frequent ones.  The rest is joined.
@@ -108,16 +108,25 @@ def counted(take) -> object:
     return run
 
 
-def letter_grams(stream: Stream) -> np.ndarray:
-    """Every scored character with the ``CONTEXT`` characters before it, packed into one integer."""
-    chars = stream.chars.astype(np.uint64)
-    scored = np.repeat(stream.starts - np.concatenate([[0], np.cumsum(stream.sizes)[:-1]]), stream.sizes) + np.arange(int(stream.sizes.sum()))
-    grams = np.zeros(len(scored), dtype=np.uint64)
+def letters_of(stream: Stream, tokens: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """Where the characters of these tokens stand, each token with the space after it."""
+    starts, sizes = stream.starts[tokens], stream.sizes[tokens]
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
+
+
+def grams_at(stream: Stream, at: np.ndarray) -> np.ndarray:
+    """Each of these characters with the ``CONTEXT`` characters before it, packed into one integer."""
+    grams = np.zeros(len(at), dtype=np.uint64)
     for back in range(CONTEXT, -1, -1):
-        grams = grams << np.uint64(8) | chars[scored - back]
+        grams = grams << np.uint64(8) | stream.chars[at - back].astype(np.uint64)
     return grams
 
 
+def letter_grams(stream: Stream) -> np.ndarray:
+    """Every scored character with those before it."""
+    return grams_at(stream, letters_of(stream))
+
+
 def count(texts: DataFrame, take) -> DataFrame:
     return texts.select("text").mapInArrow(counted(take), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -130,6 +139,8 @@ class Automaton:
     width: int  # number of classes
     leads_to: np.ndarray
     cost: np.ndarray
+    whole: np.ndarray  # whether a state is a context of full length with all its arcs
+    grams: DataFrame | None = None  # counts of all n-grams, also those of contexts that are no states
 
     @classmethod
     def learn(cls, texts: DataFrame, max_states: int = MAX_STATES) -> Automaton:
@@ -141,7 +152,9 @@ class Automaton:
         contexts = shorter.groupBy("length", F.shiftright("gram", 8).alias("context")).agg(F.sum("n").alias("total"))
         kept = contexts.orderBy(F.desc("total"), "length", "context").limit(max_states)
         arcs = shorter.withColumn("context", F.shiftright("gram", 8)).join(F.broadcast(kept.drop("total")), ["length", "context"])
-        return cls.build(arcs.select("length", "context", F.col("gram").bitwiseAND(F.lit(255)).alias("next"), "n").toArrow())
+        built = cls.build(arcs.select("length", "context", F.col("gram").bitwiseAND(F.lit(255)).alias("next"), "n").toArrow())
+        built.grams = shorter
+        return built
 
     @classmethod
     def build(cls, arcs: pa.Table) -> Automaton:
@@ -180,10 +193,15 @@ class Automaton:
                 chance[i] *= len(to)
                 chance[i, to] += times
                 chance[i] /= times.sum() + len(to)
-        return cls(symbol, width, leads_to.ravel(), np.log10(chance).astype(np.float32).ravel())
+        whole = np.array([state[0] == CONTEXT and state in arcs_of for state in number])
+        return cls(symbol, width, leads_to.ravel(), np.log10(chance).astype(np.float32).ravel(), whole)
 
     def read(self, chars: np.ndarray) -> np.ndarray:
-        """Log10 probability of every character after those before it.
+        """Log10 probability of every character after those before it, as far back as there are states."""
+        return self.walk(chars)[0]
+
+    def walk(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities that ``read`` gives, and whether each comes from a context of full length.
 
         A state depends on the last ``CONTEXT`` characters only, so stretches of the
         text are read side by side, each from that many characters ahead.
@@ -194,14 +212,32 @@ class Automaton:
         padded[CONTEXT:CONTEXT + len(chars)] = chars
         symbols = self.symbol[padded]
         out = np.zeros((STRETCH, rows), dtype=np.float32)
+        whole = np.zeros((STRETCH, rows), dtype=bool)
         state = np.zeros(rows, dtype=np.int64)
         heads = np.arange(rows) * STRETCH
         for step in range(STRETCH + CONTEXT):
             arc = state * width + symbols[heads + step]
             if step >= CONTEXT:
                 out[step - CONTEXT] = self.cost[arc]
+                whole[step - CONTEXT] = self.whole[state]
             state = self.leads_to[arc].astype(np.int64)
-        return out.T.ravel()[:len(chars)]
+        return out.T.ravel()[:len(chars)], whole.T.ravel()[:len(chars)]
+
+    def chances(self) -> DataFrame:
+        """The probability of every counted n-gram of full length: ``gram, chance``."""
+        chances = None
+        for length in range(CONTEXT + 1):
+            # up to two letters there are few contexts, and each has many n-grams
+            small = F.broadcast if length <= 2 else lambda table: table
+            level = self.grams.where(F.col("length") == length).select("gram", "n", F.shiftright("gram", 8).alias("context"))
+            totals = level.groupBy("context").agg(F.sum("n").alias("total"), F.count("*").alias("types"))
+            rows = level.join(small(totals), "context").withColumn("suffix", F.col("gram").bitwiseAND(F.lit((1 << 8 * length) - 1)))
+            if chances is None:
+                rows = rows.withColumn("shorter", F.lit(1.0 / 257))
+            else:
+                rows = rows.join(small(chances.toDF("suffix", "shorter")), "suffix")
+            chances = rows.select("gram", ((F.col("n") + F.col("types") * F.col("shorter")) / (F.col("total") + F.col("types"))).alias("chance"))
+        return chances
 
 
 def found_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,18 +274,33 @@ def summed_up(counts) -> DataFrame:
 
 
 def spelled_words(words: DataFrame, spelling: Automaton) -> DataFrame:
-    """Add ``spelled``, the log10 probability of each word's letters and the space after it."""
-    @F.arrow_udf("double")
+    """Add ``spelled``, the log10 probability of each word's letters and the space after it.
+
+    The words are distinct, and those the spelling was learned from.  Letters after
+    frequent contexts are read in the tasks; the others meet their probabilities in
+    a join.
+    """
+    states = replace(spelling, grams=None)  # tasks take no tables
+
+    @F.arrow_udf("spelled double, rare array<bigint>")
     def spell(column: pa.Array) -> pa.Array:
-        parts = [np.zeros(0)]
+        parts = []
         for first, last, offsets, raw in slices(column):
             stream = Stream(offsets, raw)
-            letters = np.concatenate([[0.0], np.cumsum(spelling.read(stream.chars), dtype=np.float64)])
             word = np.searchsorted(stream.text_of, np.arange(last - first))
-            parts.append(letters[stream.starts[word] + stream.sizes[word]] - letters[stream.starts[word]])
-        return pa.array(np.concatenate(parts))
-
-    return words.withColumn("spelled", spell.asNondeterministic()("word"))
+            at, owner = letters_of(stream, word), np.repeat(np.arange(last - first), stream.sizes[word])
+            cost, whole = (x[at] for x in states.walk(stream.chars))
+            rare = np.bincount(owner[~whole], minlength=last - first)
+            parts.append(pa.StructArray.from_arrays([
+                pa.array(np.bincount(owner[whole], weights=cost[whole], minlength=last - first).astype(np.float64)),
+                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(rare)]), pa.int32()), pa.array(grams_at(stream, at[~whole]).view(np.int64))),
+            ], names=["spelled", "rare"]))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("spelled", pa.float64()), ("rare", pa.list_(pa.int64()))]))
+
+    read = written(words.withColumn("part", spell.asNondeterministic()("word")), "spelled-words")
+    rare = read.select("word", F.explode("part.rare").alias("gram")).join(spelling.chances(), "gram")
+    rare = rare.groupBy("word").agg(F.sum(F.log10("chance")).alias("more"))
+    return read.join(rare, "word", "left").select(*words.columns, (F.col("part.spelled") + F.coalesce("more", F.lit(0.0))).alias("spelled"))
 
 
 def with_chances(arcs: DataFrame, contexts: DataFrame, shorter: DataFrame, discount: float) -> DataFrame:
