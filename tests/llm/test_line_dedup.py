@@ -59,14 +59,21 @@ def test_matches_brute_force(spark, documents):
         assert sum(want[d] != t for d, t in rows) > 20
 
 
-def test_documents_left_without_long_lines_go(spark, documents):
+def test_documents_left_with_nothing_of_their_own_go(spark, documents):
     long = "one two three four five six"
     docs = documents([(1, long), (2, long), (3, "hi\n" + long), (4, "hi"), (5, None), (5, None), (None, long), (6, "hi\nseven eight nine ten eleven\n" + long)])
     docs = docs.withColumn("gone", F.lit(1)).withColumn("doc", F.lit(2)).withColumn("found", F.lit("x"))
     out = L.drop_repeated_lines(docs)
     assert out.columns == docs.columns
     assert sorted((r.doc_id, r.text or "", r.n_chars or 0) for r in out.collect()) == [
-        (1, long, 27), (4, "hi", 2), (5, "", 0), (5, "", 0), (6, "hi\nseven eight nine ten eleven", 30)]
+        (1, long, 27), (3, "hi", 2), (4, "hi", 2), (5, "", 0), (5, "", 0), (6, "hi\nseven eight nine ten eleven", 30)]
+
+
+def test_short_lines_of_their_own_keep_a_document(spark, documents):
+    footer = "one two three four five six"
+    rows = [(1, footer), (2, "milk\nred apples\n" + footer), (3, "red apples\nbread\n" + footer), (4, "Milk!\nbread\n" + footer), (5, "春眠不觉晓\n" + footer), (6, "--\n" + footer)]
+    got = {r.doc_id: r.text for r in L.drop_repeated_lines(documents(rows)).collect()}
+    assert got == {1: footer, 2: "milk\nred apples", 3: "red apples\nbread", 5: "春眠不觉晓"}
 
 
 def test_empty_table(spark, documents):

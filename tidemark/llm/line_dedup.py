@@ -108,6 +108,18 @@ def line_keys(column: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.struct([])))
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def short_lines(column: pa.Array) -> pa.Array:
+    """Whole hashes of each text's lines that have words, but too few to be compared."""
+    parts = []
+    for first, last, offsets, raw in slices(column):
+        lines = Lines(offsets, raw)
+        length = lines.last - lines.first
+        short = np.flatnonzero((length > 0) & (length < MIN_WORDS))
+        parts.append(lists(np.bincount(lines.text_of[short], minlength=last - first), pa.array(lines.whole()[short].view(np.int64))))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+
+
 @F.arrow_udf(T.ArrayType(T.StringType()))
 def chosen_lines(column: pa.Array, wanted: pa.Array) -> pa.Array:
     """The words of the wanted lines of each text, lower-case and one space apart."""
@@ -197,23 +209,31 @@ def near_repeats(docs: DataFrame, wholes: DataFrame) -> DataFrame:
     return tested.where(one_word_apart("words", "earlier")).select("whole", F.lit(True).alias("near"))
 
 
-def deduplicate_lines(docs: DataFrame) -> DataFrame:
+def with_new_short_lines(docs: DataFrame) -> DataFrame:
+    """Documents with a short line that no earlier document has: ``doc, new`` (always true)."""
+    lines = docs.where("text IS NOT NULL").select(document().alias("doc"), F.explode(short_lines.asNondeterministic()("text")).alias("whole"))
+    return lines.groupBy("whole").agg(F.min("doc").alias("doc")).select("doc").distinct().withColumn("new", F.lit(True))
+
+
+def deduplicate_lines(docs: DataFrame, gone: DataFrame | None = None) -> DataFrame:
     """Every document as ``row`` with ``found``: its ``text`` without repeated lines, ``n_lines``, ``n_removed``, ``emptied``.
 
     A line is removed when an earlier line of the corpus (by doc_id, then place)
     has the same words, or, from ``NEAR_WORDS`` words on, all but one inserted,
     deleted or replaced word.  Case and punctuation do not count.  Lines of fewer
     than ``MIN_WORDS`` words stay.  ``emptied`` says that a text lost all its longer
-    lines.  Null texts stay null, with no lines.
+    lines.  Null texts stay null, with no lines.  ``gone`` are the repeated lines, where
+    they are known already; its further columns are passed on.
     """
-    gone = repeated_lines(docs)
+    gone = repeated_lines(docs) if gone is None else gone
     marked = docs.select(F.struct("*").alias("row"), document().alias("doc"), F.col("text"))
-    joined = marked.join(gone, "doc", "left").select("row", "text", F.coalesce("gone", F.array().cast("array<int>")).alias("gone"))
+    more = [c for c in gone.columns if c not in ("doc", "gone")]
+    joined = marked.join(gone, "doc", "left").select("row", "text", F.coalesce("gone", F.array().cast("array<int>")).alias("gone"), *more)
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda x, i: ~F.array_contains("gone", i))
     words = lambda line: F.size(F.regexp_extract_all(line, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), F.lit(0)))
     untouched = F.size("gone") == 0
-    return joined.select("row", F.struct(
+    return joined.select("row", *more, F.struct(
         F.when(untouched, F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
         F.size("gone").alias("n_removed"),
@@ -221,14 +241,18 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Remove repeated lines from the texts; documents that lose all their longer lines go.
+    """Remove repeated lines from the texts; documents that have nothing of their own left go.
+
+    A document that loses all its longer lines stays for the sake of a short line that
+    no earlier document has.
 
     Returns the documents' own columns, with ``n_chars`` (where there is one) counted anew.
     """
     fresh = {"text": F.col("found.text")}
     if "n_chars" in docs.columns:
         fresh["n_chars"] = F.length("found.text").cast(docs.schema["n_chars"].dataType)
-    kept = deduplicate_lines(docs).where(~F.col("found.emptied"))
+    gone = repeated_lines(docs).join(with_new_short_lines(docs), "doc", "left")
+    kept = deduplicate_lines(docs, gone).where(~F.col("found.emptied") | F.col("new"))
     return kept.select(*[fresh.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
