@@ -13,9 +13,10 @@ from tidemark.llm.tables import prepare, read_corpus, written
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text shows no language; the profiles come from the documents' own languages."""
+    """Drop documents whose text is in no known language; the profiles come from the documents' own languages."""
     prepare(spark)
-    return language_id.keep_identified(docs, language_id.learn_prototypes(docs))
+    prototypes = language_id.learn_prototypes(docs)
+    return language_id.keep_identified(docs, prototypes, language_id.learn_floors(docs, prototypes))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

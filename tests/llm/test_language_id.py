@@ -46,6 +46,24 @@ def test_odd_rows(spark, documents):
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 4, 5, 5]
 
 
+def test_texts_unlike_every_learned_language_go(spark, documents):
+    rng = random.Random(3)
+    clean = [*labelled(rng, 60, 40), *((1000 + i, t, lang) for i, t, lang in labelled(rng, 20, 2))]
+    # made-up keys, no real ones
+    keys = " ".join("".join(rng.choice("ABCDEFGHJKLNPQVWYZ0123456789") for _ in range(32)) for _ in range(12))
+    docs = documents([*clean, (5000, keys, None), (5001, "это другой язык " * 20, None)])
+    prototypes = L.learn_prototypes(docs)
+    kept = {r.doc_id for r in L.keep_identified(docs, prototypes, L.learn_floors(docs, prototypes)).collect()}
+    assert kept == {i for i, *_ in clean}
+
+
+def test_without_any_language_all_texts_with_letters_stay(spark, documents):
+    docs = documents([(1, "lomira"), (2, "12 !?"), (3, None), (4, "река")])
+    prototypes = L.learn_prototypes(docs)
+    kept = L.keep_identified(docs, prototypes, L.learn_floors(docs, prototypes))
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 def test_nothing_learned_or_nothing_to_read(spark, documents):
     assert L.learn_prototypes(documents([])) == {}
     got = documents([(1, "lo")]).select(L.identified(F.col("text"), {}).alias("g")).collect()[0].g

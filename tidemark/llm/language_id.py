@@ -23,6 +23,10 @@ DIMENSIONS = 1024
 UNKNOWN = "und"
 # More distinct language values than this are taken for a mistaken column.
 MAX_LANGUAGES = 1000
+# A text is unlike every learned language when it scores under this share of what the training texts
+# of its length reach, not counting the lowest of them.
+FLOOR_SHARE = 0.5
+LOW_END = 0.01
 # Bytes of text profiled at once, and trigrams turned into vectors at once.
 PROFILE_BYTES = 1 << 19
 TRIGRAM_BLOCK = 4096
@@ -146,16 +150,39 @@ def identified(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     return classify.asNondeterministic()(text)
 
 
-def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray], min_score: float = 0.0) -> DataFrame:
+def length_class(text: Column) -> Column:
+    """Texts of one class differ in length by a factor of two at most; short texts score lower than long ones."""
+    return F.floor(F.log2(F.length(text) + 1)).cast("int")
+
+
+def learn_floors(labelled: DataFrame, prototypes: dict[str, np.ndarray]) -> dict[int, float]:
+    """The least score of a text in a learned language, by length class.
+
+    It lies well below what the training texts score themselves: at ``FLOOR_SHARE`` of
+    the score that all but ``LOW_END`` of them reach.
+    """
+    if not prototypes:
+        return {}
+    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    scores = rows.select(length_class(F.col("text")).alias("length"), identified(F.col("text"), prototypes).alias("guess")).where(F.col("guess.lang") != UNKNOWN)
+    low = scores.groupBy("length").agg(F.percentile_approx("guess.score", LOW_END).alias("score"))
+    return {r["length"]: r["score"] * FLOOR_SHARE for r in low.collect()}
+
+
+def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray], floors: dict[int, float] | None = None) -> DataFrame:
     """Keep the documents whose language is recognised, with their own columns.
 
-    A document goes when it has no letter, or when it is no nearer than
-    ``min_score`` to any learned language.
+    A document goes when it has no letter, or when its score is below the floor of its
+    length class.  Where no language was learned, every document with a letter stays.
     """
+    if not prototypes:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
     columns = [docs[c] for c in docs.columns]
-    found = docs.select(F.struct(*columns).alias("doc"), identified(docs["text"], prototypes).alias("guess"))
-    kept = found.where((F.col("guess.lang") != UNKNOWN) & (F.col("guess.score") >= min_score))
-    return kept.select("doc.*")
+    found = docs.select(F.struct(*columns).alias("doc"), length_class(docs["text"]).alias("length"), identified(docs["text"], prototypes).alias("guess"))
+    floor = F.lit(0.0)
+    for length, score in (floors or {}).items():
+        floor = F.when(F.col("length") == length, score).otherwise(floor)
+    return found.where((F.col("guess.lang") != UNKNOWN) & (F.col("guess.score") >= floor)).select("doc.*")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
