@@ -10,28 +10,21 @@ whole band of components are candidates, and the exact multiset overlap decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.components import components
+from tidemark.llm.group_links import linked_groups
 from tidemark.llm.tables import read_corpus, written
-from tidemark.llm.text_arrays import BASE, MIX_1, MIX_2, SLICE_BYTES, Words, mix, shingle_hashes, slices
+from tidemark.llm.text_arrays import BASE, MIX_1, MIX_2, Words, mix, shingle_hashes, slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 COMPONENTS = 256
 # 25 bands of 5 components: a pair at similarity 0.8 is missed once in 20,000.
 BANDS, BAND_SIZE = 25, 5
-# Components in whose low two bits signatures may differ for the texts to be compared: at
-# similarity 0.8 they differ in 38 on average, and in more than this once in 4,000 pairs.
-MOST_DIFFERENT = 58
-# Turns in which the members of a bucket are compared with one of them, before the exact rest.
-HUB_TURNS = 1
 
 LOW_48 = np.uint64((1 << 48) - 1)
 
@@ -86,142 +79,39 @@ def signatures(texts: int, text_of: np.ndarray, shingles: np.ndarray, counts: np
     return out.reshape(texts, components)
 
 
-SIGNED = T.StructType([T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("marks", T.ArrayType(T.LongType()))])
-
-
-@F.arrow_udf(SIGNED)
+@F.arrow_udf(T.ArrayType(T.LongType()))
 def band_keys(column: pa.Array) -> pa.Array:
-    """One key per band of a text's signature, and two bits of each component: all first ones, then all second ones.
-
-    A text without words has no keys.
-    """
-    keys, sizes, marks = [], [], []
+    """One key per band of a text's signature; a text without words has none."""
+    keys, sizes = [], []
     for first, last, offsets, raw in slices(column):
         signature = signatures(last - first, *shingle_counts(Words(offsets, raw)))
         filled = np.isfinite(signature[:, 0])
-        points = signature.view(np.uint64)
-        bits = points[filled, :BANDS * BAND_SIZE].reshape(-1, BANDS, BAND_SIZE)
+        bits = signature.view(np.uint64)[filled, :BANDS * BAND_SIZE].reshape(-1, BANDS, BAND_SIZE)
         key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bits.shape[:2])
         for i in range(BAND_SIZE):
             key = mix(key * BASE + bits[:, :, i])
         keys.append(key.ravel().view(np.int64))
         sizes.append(np.where(filled, BANDS, 0))
-        bits = mix(points)
-        planes = np.stack([bits & np.uint64(1), bits >> np.uint64(1) & np.uint64(1)], axis=1).astype(np.uint8)
-        marks.append(np.packbits(planes, axis=2).reshape(-1).view(np.int64))
     offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]) if sizes else np.zeros(1)
-    found = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(keys) if keys else [], pa.int64()))
-    every = pa.array(np.concatenate(marks) if marks else [], pa.int64())
-    packed = pa.ListArray.from_arrays(pa.array(np.arange(len(column) + 1) * (COMPONENTS // 32), pa.int32()), every)
-    return pa.StructArray.from_arrays([found, packed], names=["keys", "marks"])
-
-
-def alike(a: str, b: str):
-    """Whether two signatures agree in enough components for the texts to be compared."""
-    half = COMPONENTS // 64
-    differ = [F.col(a)[i].bitwiseXOR(F.col(b)[i]).bitwiseOR(F.col(a)[i + half].bitwiseXOR(F.col(b)[i + half])) for i in range(half)]
-    return sum((F.bit_count(x) for x in differ), F.lit(0)) <= MOST_DIFFERENT
-
-
-def aligned(a: pa.Array, b: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """Cut two string columns at the same rows into parts of bounded size."""
-    sizes = np.cumsum([len(x) + len(y) for x, y in zip(a.to_pylist(), b.to_pylist())])
-    first = 0
-    while first < len(a):
-        last = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + 2 * SLICE_BYTES)))
-        yield a.slice(first, last - first), b.slice(first, last - first)
-        first = last
-
-
-@F.arrow_udf(T.DoubleType())
-def overlap(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Weighted Jaccard similarity of two texts' shingle multisets."""
-    out = []
-    for left, right in aligned(a, b):
-        keys, counts, totals = [], [], []
-        for column in (left, right):
-            (_, _, offsets, raw), = slices(column, 1 << 62)
-            text_of, shingles, n = shingle_counts(Words(offsets, raw))
-            keys.append(text_of.astype(np.uint64) << np.uint64(48) | shingles)
-            counts.append(n)
-            totals.append(np.bincount(text_of, weights=n, minlength=len(column)))
-        _, at, bt = np.intersect1d(keys[0], keys[1], assume_unique=True, return_indices=True)
-        shared = np.bincount((keys[0][at] >> np.uint64(48)).astype(np.int64), weights=np.minimum(counts[0][at], counts[1][bt]), minlength=len(left))
-        out.append(shared / np.maximum(totals[0] + totals[1] - shared, 1.0))
-    return pa.array(np.concatenate(out) if out else np.zeros(0), pa.float64())
-
-
-def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Test pairs ``node, hub`` of text ids against the texts; adds whether each is a link."""
-    left = texts.select("node", F.col("text").alias("text_a"))
-    right = texts.select(F.col("node").alias("hub"), F.col("text").alias("text_b"))
-    both = pairs.join(left, "node").join(right, "hub")
-    return both.select("node", "hub", (overlap.asNondeterministic()("text_a", "text_b") >= similarity).alias("linked"))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(keys) if keys else [], pa.int64()))
+
+
+def counted(offsets: np.ndarray, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return shingle_counts(Words(offsets, raw))
 
 
 def text_links(nodes: DataFrame, similarity: float) -> DataFrame:
     """Components of the links between texts (``node, text``), as ``node, component``.
 
-    Rows may repeat a text; after the signatures only one of them goes on.  Edited
-    copies may be less like each other than like the text they come from, and that
-    one shares buckets with most of them.  So every text is first compared with the
-    most central one it meets, then for a few turns with the most central one of those
-    left.  Links inside a group say nothing new; what is left in the end are bucket
-    members of different groups, and those pairs are all compared.
+    Rows may repeat a text; after the signatures only one of them goes on.
     """
-    signed = nodes.select("node", band_keys.asNondeterministic()("text").alias("signed"))
-    one_each = signed.groupBy("node").agg(F.first("signed").alias("signed"))
-    one_each = written(one_each.select("node", "signed.*"), "signatures")
+    signed = nodes.select("node", band_keys.asNondeterministic()("text").alias("keys"))
+    one_each = written(signed.groupBy("node").agg(F.first("keys").alias("keys")), "signatures")
     keyed = one_each.select("node", F.explode("keys").alias("bucket"))
-    shared = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    met = written(keyed.join(shared, "bucket"), "met")
-    buckets = written(met.drop("n").join(met.groupBy("node").agg(F.sum("n").alias("central")), "node"), "buckets")
-    texts = written(nodes.join(buckets.select("node").distinct(), "node").dropDuplicates(["node"]), "texts")
-    members = buckets.withColumn("part", F.col("node"))
-
-    first = bucket_hubs(members).groupBy("node").agg(F.max(F.struct("central", "hub")).alias("most")).select("node", F.col("most.hub").alias("hub"))
-    links = written(verified(first, texts, similarity), "links")
-    for _ in range(HUB_TURNS):
-        members = grouped(buckets, links)
-        further = bucket_hubs(members).select("node", "hub").distinct().join(links, ["node", "hub"], "left_anti")
-        links = links.union(written(verified(further, texts, similarity), "links"))
-    members = grouped(buckets, links)
-
-    sizes = members.groupBy("bucket", "part").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "part")).alias("most"), F.count("*").alias("parts"))
-    mixed = members.join(largest.where("parts > 1").select("bucket", F.col("most.part").alias("largest")), "bucket")
-    mixed = written(mixed.join(one_each.select("node", "marks"), "node"), "mixed")
-    minor = mixed.where("part != largest").select("bucket", F.col("node").alias("hub"), F.col("part").alias("hub_part"), F.col("marks").alias("hub_marks"))
-    # two members outside the largest group meet from both sides, so one order of them is enough
-    once = (F.col("part") == F.col("largest")) | (F.col("node") > F.col("hub"))
-    rest = mixed.join(minor, "bucket").where((F.col("part") != F.col("hub_part")) & once & alike("marks", "hub_marks")).select("node", "hub").distinct()
-    links = links.union(written(verified(rest.join(links, ["node", "hub"], "left_anti"), texts, similarity), "links"))
-    return components(links.where("linked").select("node", "hub"))
-
-
-def bucket_hubs(members: DataFrame) -> DataFrame:
-    """Pairs ``node, hub`` of the members of a bucket that holds several groups with the most
-    central one of them, a text without a group before others; with how ``central`` it is."""
-    alone = F.col("part") == F.col("node")
-    hubs = members.groupBy("bucket").agg(
-        F.max(F.struct(alone.alias("alone"), "central", "node", "part")).alias("hub"), F.min("part").alias("low"), F.max("part").alias("high"))
-    hubs = hubs.where("low != high").select(
-        "bucket", F.col("hub.node").alias("hub"), F.col("hub.part").alias("hub_part"), F.col("hub.central").alias("hub_central"))
-    pairs = members.join(hubs, "bucket").where("part != hub_part")
-    return pairs.select("node", "hub", F.col("hub_central").alias("central"))
-
-
-def grouped(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """Bucket members with the group (``part``) they are known to belong to: where their links lead in three steps.
-
-    A text without links to follow is a group of its own.
-    """
-    up = links.where("linked").groupBy("node").agg(F.min("hub").alias("up"))
-    part = up
-    for _ in range(2):
-        part = part.join(up.select(F.col("node").alias("up"), F.col("up").alias("further")), "up", "left").select(
-            "node", F.coalesce("further", "up").alias("up"))
-    return buckets.join(written(part, "groups"), "node", "left").select("bucket", "node", "central", F.coalesce("up", "node").alias("part"))
+    shared = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    members = written(keyed.join(shared, "bucket"), "members")
+    texts = written(nodes.join(members.select("node").distinct(), "node").dropDuplicates(["node"]), "texts")
+    return linked_groups(members, texts, counted, similarity)
 
 
 def text_node():
