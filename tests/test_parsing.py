@@ -72,11 +72,15 @@ JUDGED_LINES = [
     ('{"id":%s,%s}' % (LONG, T), None, LONG),
     ('{"id":"3",%s,"payload":%s}' % (T, "[" * 1100 + "]" * 1100), "beyond_parser_limits", None),
     ('{"id":"4",%s,"payload":{"n":%s}}' % (T, LONG), None, "4"),
+    ('{"id":1,"id":2,%s}' % T, None, "2"),
+    ('{"id":"8",%s,"payload":{"n":1},"payload":{"n":%s,"m":"\\u0000é"}}' % (T, LONG), None, "8"),
+    ('{"id":"9",%s},"x"' % T, "trailing_data", None),
 ]
 # Written times, and the wall time that is stored (None: the line is refused).
 TIMES = {
     "2024": None, "2024-01": None, "2024-1-8": None, "2024-01-08": None, "2024-01-08T00:10:00 Europe/Paris": None, "2024-13-08T00:10Z": None,
     "2024-01-08T00:10Z": "2024-01-08 00:10:00", "20240108T001000Z": "2024-01-08 00:10:00",
+    "2024-12-31T24:00:00Z": "2025-01-01 00:00:00", "2024-01-08T24:00:01Z": None, "2024-13-08T24:00Z": None,
     "2024-01-08T17:09:10.5+02:00": "2024-01-08 17:09:10.500000", "2024-01-08 00:10:59.123456": "2024-01-08 00:10:59.123456",
 }
 
@@ -91,6 +95,7 @@ def test_lines_and_times_are_judged_by_their_exact_form(spark):
         if reason is None:
             assert out[i].id == ident, line[:90]
     assert json.loads(out[5].payload) == {"n": int(LONG)}
+    assert json.loads(out[7].payload) == {"n": int(LONG), "m": "é"}
     stored = [str(out[len(JUDGED_LINES) + i].created_at) for i, ok in enumerate(TIMES.values()) if ok]
     assert stored == [ok for ok in TIMES.values() if ok]
 

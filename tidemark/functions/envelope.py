@@ -83,7 +83,14 @@ def line_digest(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
+def as_text(line: Column, field: str) -> Column:
+    """A field of the line's object as the text it is written in; of repeated keys the last one counts."""
+    return F.from_json(line, f"{field} string")[field]
+
+
 # ISO 8601 date-times, basic or extended, with optional seconds, fraction and zone.
+# An hour of 24 with nothing after it is midnight of the next day.
+_DAY_END = r"[T ]24(:?00){1,2}([.,]0+)?(?:Z|z|[+-]\d{2}(?::?\d{2})?)?$"
 _DATE_TIME = (
     r"^(\d{4})-?(\d{2})-?(\d{2})[T ](\d{2}):?(\d{2})(?::?(\d{2})(?:[.,](\d{1,9}))?)?(?:Z|z|[+-]\d{2}(?::?\d{2})?)?$"
 )
@@ -94,7 +101,10 @@ def date_time(text: Column) -> Column:
     plain = F.regexp_replace(text, _DATE_TIME, "$1-$2-$3 $4:$5:0$6.0$7")
     # absent seconds and fractions leave their leading zero alone; drop it where they are written
     plain = F.regexp_replace(F.regexp_replace(plain, r":0(\d{2}\.)", ":$1"), r"\.0(\d{1,6})\d*$", ".$1")
-    return F.when(text.rlike(_DATE_TIME), plain.try_cast("timestamp_ntz"))
+    written = F.when(text.rlike(_DATE_TIME), plain.try_cast("timestamp_ntz"))
+    midnight = F.regexp_replace(text, _DAY_END, "T00:00")
+    next_day = F.regexp_replace(midnight, _DATE_TIME, "$1-$2-$3").try_cast("timestamp_ntz") + F.expr("INTERVAL '1' DAY")
+    return F.coalesce(written, F.when(text.rlike(_DAY_END) & midnight.rlike(_DATE_TIME), next_day))
 
 
 def beyond_parser(text: Column) -> Column:
@@ -123,8 +133,7 @@ def classify(df: DataFrame, text_col: str = "text") -> DataFrame:
         *keep,
         "_brace",
         w.isNull().alias("_malformed"),
-        ((F.size(F.try_variant_get(w, "$", "array<variant>")) == 2)
-         & (F.try_variant_get(w, "$[1]", "string") == line_digest(text))).alias("_alone"),
+        (F.try_variant_get(w, "$[1]", "string") == line_digest(text)).alias("_alone"),
         *[_vget(w, "$[0]" + path[1:]).alias(name) for name, path in _ENVELOPE_PATHS.items()],
     )
     p = p.select(
@@ -144,7 +153,7 @@ def classify(df: DataFrame, text_col: str = "text") -> DataFrame:
     # long numbers keep their digits when the payload is copied from the line as text
     payload_json = F.col("_payload_json")
     payload_json = F.when(
-        payload_json.startswith("{") & text.rlike("[0-9]{17}"), F.coalesce(F.get_json_object(text, "$.payload"), payload_json)
+        payload_json.startswith("{") & text.rlike("[0-9]{17}"), F.coalesce(as_text(text, "payload"), payload_json)
     ).otherwise(payload_json)
     falsy = (
         payload_json.isNull()
@@ -179,7 +188,7 @@ def classify(df: DataFrame, text_col: str = "text") -> DataFrame:
         reason.alias("reject_reason"),
         # a number keeps its own digits, which a numeric value would round or shorten
         F.when(F.col("_id_v_kind") == "STRING", F.col("_id_v_s")).otherwise(
-            F.coalesce(F.get_json_object(text, "$.id"), F.col("_id_v_s"))).alias("id"),
+            F.coalesce(as_text(text, "id"), F.col("_id_v_s"))).alias("id"),
         F.col("_type_v_s").alias("event_type"),
         F.col("_login_v_s").alias("actor_login"),
         F.col("_name_v_s").alias("repo_name"),
