@@ -4,7 +4,8 @@ Whatever put texts into buckets, two that are alike enough share one.  Most memb
 large bucket are edited copies of one text, so each text is first compared with the most
 central one it meets; links inside a group say nothing new.  Members of different groups
 are left.  Words that only one of them has bound how alike it can be to any other, and
-that settles nearly all of those pairs; the others are compared.
+the Hamming distance of two parity sketches is at most the number of words in which they
+differ; that settles nearly all of those pairs, and the others are compared.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ from pyspark.sql import types as T
 
 from tidemark.llm.components import components
 from tidemark.llm.tables import written
-from tidemark.llm.text_arrays import SLICE_BYTES, slices
+from tidemark.llm.text_arrays import BASE, SLICE_BYTES, mix, slices
 
 # Turns in which the members of a bucket are compared with one of them, before the exact rest.
 HUB_TURNS = 1
 # Sizes of texts are looked up in steps of this ratio.
 SIZE_STEP = 1.02
+# Bits of a text's parity sketch.
+SKETCH_BITS = 1024
 
 SHINGLES = T.ArrayType(T.StructType([T.StructField("shingle", T.LongType()), T.StructField("n", T.LongType())]))
 
@@ -76,6 +79,23 @@ def shingles_of(counted):
     return listed.asNondeterministic()
 
 
+def parity_of(counted):
+    """Column function: a text's parity sketch, to which every shingle adds one bit for each time it occurs."""
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def sketch(column: pa.Array) -> pa.Array:
+        parts = []
+        for first, last, offsets, raw in slices(column):
+            text_of, shingles, n = counted(offsets, raw)
+            time = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            bits = mix(np.repeat(shingles, n) * BASE + time.astype(np.uint64)) % np.uint64(SKETCH_BITS)
+            at = np.repeat(text_of, n) * SKETCH_BITS + bits.astype(np.int64)
+            parity = np.bincount(at, minlength=(last - first) * SKETCH_BITS) & 1
+            parts.append(np.packbits(parity.astype(np.uint8)).view(np.int64))
+        words = np.concatenate(parts) if parts else np.zeros(0, dtype=np.int64)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(column) + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(words))
+    return sketch.asNondeterministic()
+
+
 def verified(pairs: DataFrame, texts: DataFrame, counted, similarity: float) -> DataFrame:
     """Test pairs ``node, hub`` of text ids against the texts; adds whether each is a link."""
     left = texts.select("node", F.col("text").alias("text_a"))
@@ -110,13 +130,14 @@ def grouped(buckets: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def own_shares(texts: DataFrame, counted) -> DataFrame:
-    """The ``size`` of every text, counted in shingles, and how many of them no other of the texts has (``own``)."""
+    """The ``size`` of every text, counted in shingles, how many of them no other of the texts has (``own``), and its ``sketch``."""
     listed = texts.select("node", shingles_of(counted)("text").alias("shingles"))
     sizes = listed.select("node", F.aggregate("shingles", F.lit(0).cast("long"), lambda total, s: total + s.n).alias("size"))
     once = listed.select("node", F.inline("shingles")).groupBy("shingle").agg(
         F.count("*").alias("texts"), F.min("node").alias("node"), F.min("n").alias("n")).where("texts = 1")
     own = once.groupBy("node").agg(F.sum("n").alias("own"))
-    return sizes.join(own, "node", "left").select("node", "size", F.coalesce("own", F.lit(0)).alias("own"))
+    sketches = texts.select("node", parity_of(counted)("text").alias("sketch"))
+    return sizes.join(own, "node", "left").join(sketches, "node").select("node", "size", F.coalesce("own", F.lit(0)).alias("own"), "sketch")
 
 
 def pairs_left(members: DataFrame, texts: DataFrame, counted, similarity: float) -> DataFrame:
@@ -133,13 +154,16 @@ def pairs_left(members: DataFrame, texts: DataFrame, counted, similarity: float)
     most = F.col("shared") * ((1 + similarity) / similarity) - F.col("size")
     least = F.col("size") * similarity
     minor = sized.where((F.col("part") != F.col("largest")) & (most >= least * 0.999)).select(
-        "bucket", F.col("node").alias("hub"), F.col("part").alias("hub_part"), F.col("size").alias("hub_size"), F.col("shared").alias("hub_shared"),
+        "bucket", F.col("node").alias("hub"), F.col("part").alias("hub_part"), F.col("size").alias("hub_size"), F.col("shared").alias("hub_shared"), F.col("sketch").alias("hub_sketch"),
         F.explode(F.sequence(F.floor(F.log(least) / step - 0.01), F.floor(F.log(most) / step + 0.01))).alias("steps"))
     others = sized.withColumn("steps", F.floor(F.log("size") / step))
     # two members outside the largest group meet from both sides, so one order of them is enough
     once = (F.col("part") == F.col("largest")) | (F.col("node") > F.col("hub"))
     common = F.least("shared", "hub_shared")
-    alike = common >= (F.col("size") + F.col("hub_size") - common) * (similarity - 1e-9)
+    total = F.col("size") + F.col("hub_size")
+    alike = common >= (total - common) * (similarity - 1e-9)
+    differ = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("hub_sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    alike = alike & (differ <= total * ((1 - similarity) / (1 + similarity)) + 1e-6)
     met = (others["bucket"] == minor["bucket"]) & (others["steps"] == minor["steps"]) & (F.col("part") != F.col("hub_part")) & once & alike
     return others.join(minor, met).select("node", "hub").distinct()
 
