@@ -12,7 +12,7 @@ from tidemark.jobs import loading
 from tidemark.operators import manifest as M
 from tidemark.operators.loader import LoadInterrupted, load_files
 from tidemark.sources.landing import Landing, landing_from_tables
-from tidemark.sources.store import EventStore, next_seq, store_over_folder
+from tidemark.sources.store import EventStore, store_over_folder
 
 HOURLY = re.compile(r"^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz$")
 
@@ -109,9 +109,9 @@ def test_manifest_newest_entry_wins_and_tombstones_remove(spark):
     store = EventStore(spark, _root())
     store.bootstrap()
     files = spark.createDataFrame([("2024-01-08-1.json.gz",), ("2024-01-08-2.json.gz",)], "filename string")
-    store.append_manifest(M.entries(files, M.STATUS_IN_PROGRESS, next_seq()))
-    store.append_manifest(M.entries(files.withColumn("row_count", F.lit(3)), M.STATUS_COMPLETED, next_seq()))
-    store.append_manifest(M.tombstones(files.where("filename like '%-2.%'"), next_seq()))
+    store.append_manifest(M.entries(files, M.STATUS_IN_PROGRESS, store.next_manifest_seq()))
+    store.append_manifest(M.entries(files.withColumn("row_count", F.lit(3)), M.STATUS_COMPLETED, store.next_manifest_seq()))
+    store.append_manifest(M.tombstones(files.where("filename like '%-2.%'"), store.next_manifest_seq()))
     rows = store.manifest().collect()
     assert [(r.filename, r.status, r.row_count) for r in rows] == [("2024-01-08-1.json.gz", "completed", 3)]
     assert rows[0].loaded_at is not None

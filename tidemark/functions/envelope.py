@@ -47,6 +47,21 @@ REASON_TIME = "bad_created_at"
 REASON_NUL_ENVELOPE = "nul_in_envelope"
 REASON_NUL_KEY = "nul_in_payload_key"
 
+# Coarser reasons, for reports.
+REASON_GROUPS = {
+    "malformed": [REASON_MALFORMED, REASON_PARSER_LIMIT, REASON_SEVERAL_VALUES],
+    "not_object": [REASON_NOT_OBJECT],
+    "missing_field": [REASON_NO_ID, REASON_NO_TYPE, REASON_BAD_ENVELOPE],
+    "bad_actor_or_repo": [REASON_ACTOR, REASON_REPO],
+    "bad_time": [REASON_TIME],
+    "null_character": [REASON_NUL_ENVELOPE, REASON_NUL_KEY],
+}
+
+
+def reason_group(reason: Column) -> Column:
+    """The coarser reason that a reason belongs to."""
+    return F.coalesce(*[F.when(reason.isin(fine), F.lit(coarse)) for coarse, fine in REASON_GROUPS.items()])
+
 
 def strip_text(text: Column) -> Column:
     """Remove leading and trailing white space (Python ``str.strip`` semantics)."""

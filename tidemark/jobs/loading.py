@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.filenames import calendar_size, file_calendar
+from tidemark.functions.envelope import reason_group
+from tidemark.functions.filenames import calendar_size, file_calendar, is_hourly_name
 from tidemark.operators import manifest as M
 from tidemark.operators.archive import (
     EVENT_COLUMNS,
@@ -21,8 +22,8 @@ from tidemark.operators.archive import (
 )
 from tidemark.operators.loader import load_files
 from tidemark.session import new_run_dir
-from tidemark.sources.landing import Landing, landing_from_tables, lines_table
-from tidemark.sources.store import EventStore, next_seq, store_over_folder
+from tidemark.sources.landing import Landing, landing_from_files, landing_from_tables, lines_table
+from tidemark.sources.store import EventStore, store_over_folder
 from tidemark.sources.tables import read_table
 
 # The default window of the hourly load, both days inclusive.
@@ -60,8 +61,8 @@ def reject_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every line that cannot be loaded, with a reason; returns the quarantine table."""
     store = EventStore(spark, new_run_dir(spark, "quarantine"))
     store.bootstrap()
-    store.append_rejected(rejected_lines(_classified(spark, folder)))
-    return store.rejected()
+    store.append_rejected(rejected_lines(_classified(spark, folder)).withColumn("run_at", F.current_timestamp().cast("timestamp_ntz")))
+    return store.rejected().drop("run_at")
 
 
 def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,6 +137,28 @@ def manifest_upsert(spark: SparkSession, folder: str, start: str = WINDOW_START,
     return store.manifest()
 
 
+def load_landing_folder(store: EventStore, landing_dir: str) -> DataFrame:
+    """Load every hourly gzip file of a landing folder that the manifest does not mark completed."""
+    store.bootstrap()
+    landing = landing_from_files(store.spark, landing_dir)
+    hourly = landing.listing.select("file_name").where(is_hourly_name(F.col("file_name")))
+    return load_files(store, landing, hourly.join(M.completed_files(store.manifest()), "file_name", "left_anti"))
+
+
+def quarantine_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined lines per hourly load run and reason, to spot a source that starts sending damaged files.
+
+    Loads all files that are still open in one pass; each belongs to the first full hour
+    at or after its landing, when the scheduled run would have met it.
+    """
+    store = _store(spark, folder, "quarantine-runs")
+    landing = landing_from_tables(spark, folder)
+    hour = F.date_trunc("hour", F.col("landed_at") + F.expr("INTERVAL '3599.999999' SECOND")).cast("timestamp_ntz")
+    hourly = landing.listing.where(is_hourly_name(F.col("file_name"))).select("file_name", hour.alias("run_at"))
+    load_files(store, landing, hourly.join(M.completed_files(read_table(spark, folder, "ingestion_manifest")), "file_name", "left_anti"))
+    return store.rejected().groupBy("run_at", reason_group(F.col("reason")).alias("reason")).agg(F.count("*").alias("lines"))
+
+
 def load_tallies(spark: SparkSession, folder: str, start: str = WINDOW_START, end: str = WINDOW_END) -> DataFrame:
     """One summary row of a windowed load: files by state and lines accepted and skipped."""
     store = _store(spark, folder, "tallies")
@@ -186,7 +209,7 @@ def reload_file(spark: SparkSession, folder: str, file_name: str = "2024-01-08-0
     store = _store(spark, folder, "reload")
     store.bootstrap()
     one = spark.createDataFrame([(file_name,)], "filename string")
-    store.append_manifest(M.tombstones(one, next_seq()))
+    store.append_manifest(M.tombstones(one, store.next_manifest_seq()))
     load_files(store, landing_from_tables(spark, folder), one.select(F.col("filename").alias("file_name")))
     return store.own_raw()
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.envelope import classify, strip_text
 from tidemark.functions.filenames import file_hour
+from tidemark.sources.landing import DAMAGED
 
 EVENT_COLUMNS = ["id", "event_type", "actor_login", "repo_name", "created_at", "payload"]
 
@@ -23,7 +24,8 @@ def hourly_lines(lines: DataFrame) -> DataFrame:
 
 def file_line_stats(lines: DataFrame) -> DataFrame:
     """One row per hourly file present in ``lines``: whether all its bytes are valid
-    UTF-8 (``valid``), its line count and its blank-line count.
+    UTF-8 (``valid``), its line count, its blank-line count, and what is wrong with a
+    file that could not be read whole (``damage``).
 
     A single aggregation with map-side partial aggregation, so a file holding a large
     share of all lines does not land in one task.  The result has one row per file,
@@ -37,6 +39,7 @@ def file_line_stats(lines: DataFrame) -> DataFrame:
             F.bool_and(F.is_valid_utf8(decoded)).alias("valid"),
             F.count(F.lit(1)).alias("lines"),
             F.count_if(strip_text(decoded) == "").alias("blank"),
+            F.max(F.when(F.startswith("line", F.lit(DAMAGED)), F.expr(f"CAST(substring(line, {len(DAMAGED) + 1}) AS STRING)"))).alias("damage"),
         )
     )
 

@@ -25,7 +25,7 @@ from tidemark.operators import dedup
 from tidemark.operators import manifest as M
 from tidemark.operators.archive import EVENT_COLUMNS, classify_lines, file_line_stats, scan_archive
 from tidemark.sources.landing import Landing
-from tidemark.sources.store import EventStore, next_seq
+from tidemark.sources.store import EventStore
 
 INVALID_UTF8_MESSAGE = "file holds bytes that are not valid UTF-8"
 
@@ -35,7 +35,7 @@ class LoadInterrupted(RuntimeError):
 
 
 def _targets_with_hour(targets: DataFrame) -> DataFrame:
-    cols = ["file_name"] + (["arrival"] if "arrival" in targets.columns else [])
+    cols = ["file_name"] + [c for c in ("arrival", "run_at") if c in targets.columns]
     return targets.select(*cols).withColumn("file_hour", file_hour(F.col("file_name"))).where(
         F.col("file_hour").isNotNull()
     )
@@ -56,7 +56,7 @@ def stage_lines(store: EventStore, landing: Landing, targets: DataFrame, order:
     files = t.join(listed, "file_name", "left").withColumn("landed", F.coalesce("landed", F.lit(False)))
 
     landed_names = [r.file_name for r in files.where("landed").select("file_name").collect()]
-    lines = landing.lines.where(F.col("file_name").isin(landed_names))
+    lines = landing.lines_of(landed_names)
     stats = store.write_staging(file_line_stats(lines), "file-stats")
     classified = classify_lines(scan_archive(lines, stats))
     if "arrival" in t.columns:
@@ -77,7 +77,7 @@ def stage_lines(store: EventStore, landing: Landing, targets: DataFrame, order:
     firsts = store.write_staging(dedup.first_positions(accepted, order), "firsts")
     winners = store.write_staging(dedup.with_stored_flag(firsts, store.raw()), "winners")
 
-    files = files.join(F.broadcast(stats.select("file_name", "valid")), "file_name", "left").withColumn(
+    files = files.join(F.broadcast(stats.select("file_name", "valid", "damage")), "file_name", "left").withColumn(
         "valid", F.coalesce("valid", F.lit(True))
     )
     return files, staged, winners
@@ -106,6 +106,7 @@ def outcomes(files: DataFrame, staged: DataFrame, winners: DataFrame) -> DataFra
         "file_name",
         "landed",
         "valid",
+        "damage",
         ok.alias("succeeded"),
         *[
             F.when(ok, F.coalesce(F.col(f"n_{c}"), F.lit(0))).cast("long").alias(c)
@@ -116,6 +117,20 @@ def outcomes(files: DataFrame, staged: DataFrame, winners: DataFrame) -> DataFra
     )
 
 
+def quarantine(store: EventStore, staged: DataFrame, targets: DataFrame) -> None:
+    """Keep the rejected lines that the quarantine does not hold yet, each with its load run."""
+    rejected = staged.where(F.col("reason").isNotNull()).select("source_file", "line_no", "text", "reason")
+    names = [r.file_name for r in targets.select("file_name").collect()]
+    held = store.rejected().where(F.col("source_file").isin(names)).select("source_file", "line_no")
+    fresh = rejected.join(held, ["source_file", "line_no"], "left_anti")
+    now = F.date_trunc("hour", F.current_timestamp()).cast("timestamp_ntz")
+    if "run_at" in targets.columns:
+        runs = targets.select(F.col("file_name").alias("source_file"), "run_at")
+        store.append_rejected(fresh.join(F.broadcast(runs), "source_file").withColumn("run_at", F.coalesce("run_at", now)))
+    else:
+        store.append_rejected(fresh.withColumn("run_at", now))
+
+
 def load_files(
     store: EventStore,
     landing: Landing,
@@ -128,8 +143,13 @@ def load_files(
 ) -> DataFrame:
     """Load the target files into the store; return one outcome row per target file.
 
-    Columns: ``file_name``, ``landed``, ``valid``, ``succeeded``, ``accepted``,
-    ``rejected``, ``inserted`` (+ ``arrival``), ``file_hour``.  ``on_rows``, when
+    Columns: ``file_name``, ``landed``, ``valid``, ``damage``, ``succeeded``, ``accepted``,
+    ``rejected``, ``inserted`` (+ ``arrival``), ``file_hour``.
+
+    Targets may say which scheduled run each file belongs to (``run_at``, otherwise the
+    present hour), so that one call catches up with several runs.  A rejected line is
+    quarantined once, under the run that met it first, however often its file is
+    loaded again.  ``on_rows``, when
     given, receives all rows stored from the target files before the manifest marks
     them completed: a replay after a stop hands on the rows that the interrupted
     load had stored, and the receiver leaves out what it already has.
@@ -140,13 +160,13 @@ def load_files(
     t = _targets_with_hour(targets)
     if record_manifest:
         listed = landing.listing.select("file_name").distinct()
-        started = t.join(listed, "file_name", "left_semi").select(F.col("file_name").alias("filename"))
-        store.append_manifest(M.entries(started, M.STATUS_IN_PROGRESS, next_seq()))
+        started = t.join(listed, "file_name", "left_semi").withColumnRenamed("file_name", "filename")
+        store.append_manifest(M.entries(started, M.STATUS_IN_PROGRESS, store.next_manifest_seq()))
 
     files, staged, winners = stage_lines(store, landing, targets, order)
     new_rows = new_events(staged, winners).select(*EVENT_COLUMNS, "source_file")
     store.append_raw(new_rows)
-    store.append_rejected(staged.where(F.col("reason").isNotNull()).select("source_file", "line_no", "text", "reason"))
+    quarantine(store, staged, t)
     if stop_after_rows:
         raise LoadInterrupted("stopped after writing rows, before the manifest")
 
@@ -155,10 +175,11 @@ def load_files(
         names = [r.file_name for r in t.select("file_name").collect()]
         on_rows(store.own_raw().where(F.col("source_file").isin(names)))
     if record_manifest:
-        seq = next_seq()
-        done = result.where("succeeded").select(F.col("file_name").alias("filename"), F.col("accepted").alias("row_count"))
+        seq = store.next_manifest_seq()
+        arrival = ["arrival"] if "arrival" in result.columns else []
+        done = result.where("succeeded").select(F.col("file_name").alias("filename"), F.col("accepted").alias("row_count"), *arrival)
         bad = result.where(F.col("landed") & ~F.col("valid")).select(
-            F.col("file_name").alias("filename"), F.lit(INVALID_UTF8_MESSAGE).alias("error_message")
+            F.col("file_name").alias("filename"), F.coalesce("damage", F.lit(INVALID_UTF8_MESSAGE)).alias("error_message"), *arrival
         )
         store.append_manifest(M.entries(done, M.STATUS_COMPLETED, seq).unionByName(M.entries(bad, M.STATUS_FAILED, seq)))
     return result

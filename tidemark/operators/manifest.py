@@ -24,20 +24,24 @@ MANIFEST_COLUMNS = ["filename", "status", "row_count", "loaded_at", "error_messa
 def as_log(manifest: DataFrame, seq: int | Column = 0) -> DataFrame:
     """A plain manifest table as log entries with sequence number ``seq``."""
     seq_col = seq if isinstance(seq, Column) else F.lit(seq)
-    return manifest.select(*MANIFEST_COLUMNS, seq_col.cast("long").alias("seq"))
+    return manifest.select(*MANIFEST_COLUMNS, seq_col.cast("long").alias("seq"), F.lit(None).cast("long").alias("arrival"))
 
 
 def latest(log: DataFrame) -> DataFrame:
-    """Current manifest: the newest entry per file, tombstoned files left out."""
-    w = Window.partitionBy("filename").orderBy(F.desc("seq"))
+    """Current manifest: the newest entry per file, tombstoned files left out.
+
+    Two writers may give their entries the same number; a completed load then counts
+    before any other entry, since its rows are stored.
+    """
+    w = Window.partitionBy("filename").orderBy(F.desc("seq"), F.desc(F.col("status").eqNullSafe(STATUS_COMPLETED)), F.desc("loaded_at"))
     newest = log.withColumn("_rank", F.row_number().over(w)).where("_rank = 1")
-    return newest.where(F.col("status").isNotNull()).select(*MANIFEST_COLUMNS)
+    return newest.where(F.col("status").isNotNull()).select(*log.drop("seq").columns)
 
 
 def entries(files: DataFrame, status: str, seq: int) -> DataFrame:
     """Log entries giving ``status`` to every file of ``files`` (column ``filename``).
 
-    ``files`` may carry ``row_count`` and ``error_message``; ``loaded_at`` is the
+    ``files`` may carry ``row_count``, ``error_message`` and ``arrival``; ``loaded_at`` is the
     current time for completed files and null otherwise, as the manifest defines.
     """
     cols = set(files.columns)
@@ -53,6 +57,7 @@ def entries(files: DataFrame, status: str, seq: int) -> DataFrame:
         loaded_at.alias("loaded_at"),
         error.alias("error_message") if status == STATUS_FAILED else F.lit(None).cast("string").alias("error_message"),
         F.lit(seq).cast("long").alias("seq"),
+        (F.col("arrival") if "arrival" in cols else F.lit(None)).cast("long").alias("arrival"),
     )
 
 
@@ -65,6 +70,7 @@ def tombstones(files: DataFrame, seq: int) -> DataFrame:
         F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
         F.lit(None).cast("string").alias("error_message"),
         F.lit(seq).cast("long").alias("seq"),
+        F.lit(None).cast("long").alias("arrival"),
     )
 
 

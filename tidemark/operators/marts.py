@@ -49,12 +49,12 @@ def rebuild(marts: Marts, raw: DataFrame) -> int:
     Ids that carry differing stored rows keep a fact row for each and are reported.
     """
     star.report_conflicts(raw)
-    version, written = marts.write(build(raw))
-    collisions = key_collisions({k: v for k, v in written.items() if k in KEYS}).limit(5).collect()
+    before = marts.versions()
+    written = marts.write(build(raw))
+    collisions = key_collisions({name: marts.read(name, written) for name in KEYS}).limit(5).collect()
     if collisions:
-        raise ValueError(f"surrogate key collision, marts version {version} not published: {collisions}")
-    marts.commit(version, list(written), mode="replace")
-    return version
+        raise ValueError(f"surrogate key collision, marts not published: {collisions}")
+    return marts.commit(written, before)
 
 
 def extend(marts: Marts, new_raw: DataFrame) -> int:
@@ -73,11 +73,9 @@ def extend(marts: Marts, new_raw: DataFrame) -> int:
         if taken:
             raise ValueError(f"surrogate key collision in {name}, marts not extended: {taken}")
         additions[name] = added
-    hours = fresh["fact_events"].agg(F.min("time_id").alias("low"), F.max("time_id").alias("high")).first()
-    if hours.low is not None:
-        day = F.to_date(F.timestamp_seconds(F.lit(hours.low) * 3600)), F.to_date(F.timestamp_seconds(F.lit(hours.high) * 3600))
-        known = marts.read("fact_events", with_day=True).where(F.col("day").between(*day)).select("event_id")
-        additions["fact_events"] = fresh["fact_events"].join(known, "event_id", "left_anti")
-    else:
-        additions["fact_events"] = fresh["fact_events"]
-    return marts.publish(additions, mode="append")
+    # the days that occur, one or two for most loads: a late event does not open the days between
+    day = F.to_date(F.timestamp_seconds(F.col("time_id") * 3600))
+    days = [r.day for r in fresh["fact_events"].select(day.alias("day")).distinct().collect()]
+    known = marts.fact_with_day().where(F.col("day").isin(days)).select("event_id")
+    additions["fact_events"] = fresh["fact_events"].join(known, "event_id", "left_anti")
+    return marts.append(additions)

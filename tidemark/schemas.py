@@ -26,7 +26,8 @@ MANIFEST = T.StructType([
 
 # The manifest is stored as an append-only log; the newest entry (highest seq)
 # per file is its state.  A null status is a tombstone that removes the entry.
-MANIFEST_LOG = T.StructType(MANIFEST.fields + [T.StructField("seq", T.LongType())])
+# ``arrival`` tells which copy of the file the entry is about, where arrivals are known.
+MANIFEST_LOG = T.StructType(MANIFEST.fields + [T.StructField("seq", T.LongType()), T.StructField("arrival", T.LongType())])
 
 ARCHIVE_LINES = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -46,6 +47,9 @@ REJECTED_LINES = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+# The quarantine also keeps the load run that met the line.
+QUARANTINE = T.StructType(REJECTED_LINES.fields + [T.StructField("run_at", T.TimestampNTZType())])
+
 DIM_TIME = T.StructType([
     T.StructField("time_id", T.LongType()),
     T.StructField("hour_bucket", T.TimestampNTZType()),

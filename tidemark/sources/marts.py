@@ -1,128 +1,52 @@
-"""Published marts: versions of the five star-schema tables switched all at once.
-
-Each publish writes its tables into a new folder and then appends one commit
-record per table to a commit log; readers take, for every table, the newest
-committed full version plus the increments committed after it.  A reader
-therefore sees either the old or the new marts, never a mix, and an interrupted
-publish leaves no commit record and stays invisible.
-"""
+"""Published marts: the five star-schema tables, switched all at once."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.schemas import MART_SCHEMAS
-from tidemark.sources.store import next_seq, path_exists
+from tidemark.sources.versions import VersionedTables
 
 MART_NAMES = ["dim_time", "dim_users", "dim_repos", "dim_event_types", "fact_events"]
+DAY = T.StructField("day", T.DateType())
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("mode", T.StringType()),
-])
-
-
-@dataclass
-class Marts:
-    spark: SparkSession
-    root: str
-
-    @property
-    def commits_dir(self) -> str:
-        return f"{self.root}/_commits"
-
-    def commits(self) -> list[tuple[int, str, str, str]]:
-        """The commit log: one small row per published table version."""
-        if not path_exists(self.spark, self.commits_dir):
-            return []
-        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_dir).collect()
-        return sorted((r.version, r.table_name, r.path, r.mode) for r in rows)
-
-    def paths(self, name: str, commits=None) -> list[str]:
-        paths: list[str] = []
-        for _, table, path, mode in commits if commits is not None else self.commits():
-            if table != name:
-                continue
-            paths = [path] if mode == "replace" else paths + [path]
-        return paths
 
-    def _read_paths(self, name: str, paths: list[str], with_day: bool = False) -> DataFrame:
-        """Union of the folders making up a table (each read with its own partitioning)."""
-        schema = MART_SCHEMAS[name]
-        if name == "fact_events":
-            schema = T.StructType(schema.fields + [T.StructField("day", T.DateType())])
-        cols = MART_SCHEMAS[name].fieldNames() + (["day"] if with_day else [])
-        parts = [self.spark.read.schema(schema).parquet(p).select(*cols) for p in paths]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+class Marts(VersionedTables):
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, MART_SCHEMAS)
 
-    def read(self, name: str, with_day: bool = False, commits=None) -> DataFrame:
-        """A published table; ``with_day`` keeps the fact's partition column for pruning."""
-        paths = self.paths(name, commits)
-        if not paths:
-            return self.spark.createDataFrame([], MART_SCHEMAS[name])
-        return self._read_paths(name, paths, with_day and name == "fact_events")
+    def partition_fields(self, name: str) -> list[T.StructField]:
+        return [DAY] if name == "fact_events" else []
 
-    def read_all(self) -> dict[str, DataFrame]:
-        commits = self.commits()
-        return {n: self.read(n, commits=commits) for n in MART_NAMES}
+    def write_table(self, name: str, rows: DataFrame, path: str) -> None:
+        """Write a mart; the fact by the day of its hour key, sorted by event type and repository.
 
-    def write(self, tables: dict[str, DataFrame]) -> tuple[int, dict[str, DataFrame]]:
-        """Write every table into a new, not yet visible version; returns it read back.
-
-        The fact is partitioned by the day of its hour key and sorted within files
-        by event type and repository, so day filters prune folders and the common
-        filters skip row groups.  A rebalance by day before the write gives each
-        task few days (not every task a file for every day), and adaptive
-        execution splits a very large day over several tasks.
+        Day filters then prune folders and the common filters skip row groups.  A
+        rebalance by day before the write gives each task few days (not every task a
+        file for every day), and adaptive execution splits a very large day over
+        several tasks.
         """
-        version = next_seq()
-        written = {}
-        for name, df in tables.items():
-            path = f"{self.root}/v{version}/{name}"
-            out = df.select(*MART_SCHEMAS[name].fieldNames())
-            if name == "fact_events":
-                day = F.to_date(F.timestamp_seconds(F.col("time_id") * F.lit(3600)))
-                (
-                    out.withColumn("day", day)
-                    .hint("rebalance", "day")
-                    .sortWithinPartitions("day", "event_type_id", "repo_id")
-                    .write.mode("overwrite")
-                    .partitionBy("day")
-                    .parquet(path)
-                )
-            else:
-                out.write.mode("overwrite").parquet(path)
-            written[name] = self._read_paths(name, [path])
-        return version, written
+        if name != "fact_events":
+            return super().write_table(name, rows, path)
+        day = F.to_date(F.timestamp_seconds(F.col("time_id") * F.lit(3600)))
+        by_day = rows.withColumn("day", day).hint("rebalance", "day").sortWithinPartitions("day", "event_type_id", "repo_id")
+        by_day.write.partitionBy("day").parquet(path)
 
-    def commit(self, version: int, names, mode: str = "replace") -> None:
-        """Make a written version visible: one small append to the commit log."""
-        records = [(version, name, f"{self.root}/v{version}/{name}", mode) for name in names]
-        self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_dir)
+    def read_all(self, versions: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+        versions = versions or self.versions()
+        return {name: self.read(name, versions) for name in MART_NAMES}
 
-    def publish(self, tables: dict[str, DataFrame], mode: str = "replace") -> int:
-        """Write every table, then commit them together; returns the version."""
-        version, _ = self.write(tables)
-        self.commit(version, list(tables), mode)
-        return version
+    def fact_with_day(self) -> DataFrame:
+        """The fact with the day that its files are partitioned by."""
+        return self.read("fact_events", extra=[DAY])
 
     def counts(self) -> DataFrame:
         """Rows per published mart."""
-        tables = self.read_all()
-        parts = [
-            tables[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-            for n in MART_NAMES
-        ]
+        parts = [rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+                 for name, rows in self.read_all().items()]
         out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        for part in parts[1:]:
+            out = out.unionByName(part)
         return out

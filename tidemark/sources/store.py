@@ -5,12 +5,13 @@ A store may sit on top of existing tables (``base_raw``, ``base_manifest``): the
 are read as they are and never rewritten; new rows go into the store's own
 folders.  Writers append whole Spark jobs, raw rows before manifest entries, so a
 stop between the two leaves the file pending and its replay adds no row twice.
-One writer at a time is assumed.
+Raw rows are kept as versions (:mod:`tidemark.sources.versions`), so they can be
+repaired or compacted while others read them.  One load at a time is assumed.
 """
 
 from __future__ import annotations
 
-import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from tidemark import schemas
 from tidemark.operators import manifest as M
 from tidemark.session import configure
 from tidemark.sources.tables import table_path
+from tidemark.sources.versions import VersionedTables
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -30,12 +32,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def next_seq() -> int:
-    """A sequence number larger than any issued before by this (single) writer."""
-    time.sleep(0.001)
-    return time.time_ns() // 1000
-
-
 @dataclass
 class EventStore:
     spark: SparkSession
@@ -46,12 +42,10 @@ class EventStore:
     def __post_init__(self):
         configure(self.spark)
         self.root = self.root.rstrip("/")
+        given = {"raw_events": self.base_raw} if self.base_raw else {}
+        self.tables = VersionedTables(self.spark, f"{self.root}/raw", {"raw_events": schemas.RAW_EVENTS}, given)
 
     # Locations -------------------------------------------------------------
-    @property
-    def raw_dir(self) -> str:
-        return f"{self.root}/raw_events"
-
     @property
     def manifest_dir(self) -> str:
         return f"{self.root}/manifest_log"
@@ -60,21 +54,16 @@ class EventStore:
     def rejected_dir(self) -> str:
         return f"{self.root}/rejected_lines"
 
-    @property
-    def marts_dir(self) -> str:
-        return f"{self.root}/marts"
-
     def staging_dir(self, label: str) -> str:
-        return f"{self.root}/_staging/{label}-{next_seq()}"
+        return f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
 
     # Bootstrap -------------------------------------------------------------
     def bootstrap(self) -> list[str]:
         """Create the store's tables that do not exist yet; existing ones are kept."""
         created = []
         for path, schema in (
-            (self.raw_dir, schemas.RAW_EVENTS),
             (self.manifest_dir, schemas.MANIFEST_LOG),
-            (self.rejected_dir, schemas.REJECTED_LINES),
+            (self.rejected_dir, schemas.QUARANTINE),
         ):
             if not path_exists(self.spark, path):
                 self.spark.createDataFrame([], schema).write.mode("append").parquet(path)
@@ -86,13 +75,11 @@ class EventStore:
         return self.spark.read.schema(schema).parquet(path)
 
     def own_raw(self) -> DataFrame:
-        return self._read(self.raw_dir, schemas.RAW_EVENTS)
+        """The rows written to this store, without those of a table it was laid over."""
+        return self.tables.read("raw_events", own=True)
 
     def raw(self) -> DataFrame:
-        own = self.own_raw()
-        if self.base_raw:
-            return self._read(self.base_raw, schemas.RAW_EVENTS).unionByName(own)
-        return own
+        return self.tables.read("raw_events")
 
     def manifest_log(self) -> DataFrame:
         own = self._read(self.manifest_dir, schemas.MANIFEST_LOG)
@@ -101,20 +88,24 @@ class EventStore:
         return own
 
     def manifest(self) -> DataFrame:
-        return M.latest(self.manifest_log())
+        return M.latest(self.manifest_log()).select(*schemas.MANIFEST.fieldNames())
+
+    def next_manifest_seq(self) -> int:
+        """A number above all in the manifest log, so that no writer's clock decides which entry is the newest."""
+        return (self._read(self.manifest_dir, schemas.MANIFEST_LOG).agg({"seq": "max"}).first()[0] or 0) + 1
 
     def rejected(self) -> DataFrame:
-        return self._read(self.rejected_dir, schemas.REJECTED_LINES)
+        return self._read(self.rejected_dir, schemas.QUARANTINE)
 
     # Writes ----------------------------------------------------------------
     def append_raw(self, rows: DataFrame) -> None:
-        rows.select(*schemas.RAW_EVENTS.fieldNames()).write.mode("append").parquet(self.raw_dir)
+        self.tables.append({"raw_events": rows})
 
     def append_manifest(self, log_entries: DataFrame) -> None:
         log_entries.select(*schemas.MANIFEST_LOG.fieldNames()).write.mode("append").parquet(self.manifest_dir)
 
     def append_rejected(self, rows: DataFrame) -> None:
-        rows.select(*schemas.REJECTED_LINES.fieldNames()).write.mode("append").parquet(self.rejected_dir)
+        rows.select(*schemas.QUARANTINE.fieldNames()).write.mode("append").parquet(self.rejected_dir)
 
     def write_staging(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` once and read it back, cutting its lineage.
