@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.sources.ids import IdIndex
+
 ORDER = ["arrival", "file_hour", "line_no"]
 
 
@@ -50,6 +52,12 @@ def with_stored_flag(firsts: DataFrame, raw: DataFrame) -> DataFrame:
     ).drop("_stored")
 
 
+def with_indexed_flag(firsts: DataFrame, index: IdIndex) -> DataFrame:
+    """As :func:`with_stored_flag`, from an index of the stored ids, which are then not shuffled."""
+    known = index.known(firsts).withColumn("already_stored", F.lit(True))
+    return firsts.join(known, "id", "left").withColumn("already_stored", F.coalesce("already_stored", F.lit(False)))
+
+
 def resolve(accepted: DataFrame, raw: DataFrame, order: list[str] | None = None) -> DataFrame:
     """One row per accepted id: ``lines`` (accepted lines with it), the winning line
     (``winner_file``, ``winner_line_no``) and ``already_stored``."""

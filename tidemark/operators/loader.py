@@ -75,7 +75,8 @@ def stage_lines(store: EventStore, landing: Landing, targets: DataFrame, order:
     )
     accepted = staged.where(F.col("reason").isNull())
     firsts = store.write_staging(dedup.first_positions(accepted, order), "firsts")
-    winners = store.write_staging(dedup.with_stored_flag(firsts, store.raw()), "winners")
+    flagged = dedup.with_indexed_flag(firsts, store.ids) if store.ids else dedup.with_stored_flag(firsts, store.raw())
+    winners = store.write_staging(flagged, "winners")
 
     files = files.join(F.broadcast(stats.select("file_name", "valid", "damage")), "file_name", "left").withColumn(
         "valid", F.coalesce("valid", F.lit(True))

@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from tidemark import schemas
 from tidemark.operators import manifest as M
 from tidemark.session import configure
+from tidemark.sources.ids import IdIndex
 from tidemark.sources.tables import table_path
 from tidemark.sources.versions import VersionedTables
 
@@ -43,6 +44,7 @@ class EventStore:
         configure(self.spark)
         self.root = self.root.rstrip("/")
         given = {"raw_events": self.base_raw} if self.base_raw else {}
+        self.ids: IdIndex | None = None
         self.tables = VersionedTables(self.spark, f"{self.root}/raw", {"raw_events": schemas.RAW_EVENTS}, given)
 
     # Locations -------------------------------------------------------------
@@ -98,6 +100,14 @@ class EventStore:
         return self._read(self.rejected_dir, schemas.QUARANTINE)
 
     # Writes ----------------------------------------------------------------
+    def index_ids(self) -> None:
+        """Index the stored ids, or take new ones into the index; loads of this store then look ids up in it.
+
+        Worth it for a store that takes many loads.
+        """
+        self.ids = self.ids or IdIndex(self.spark, f"{self.root}/id-index", self.tables)
+        self.ids.update()
+
     def append_raw(self, rows: DataFrame) -> None:
         self.tables.append({"raw_events": rows})
 
