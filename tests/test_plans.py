@@ -49,7 +49,7 @@ def test_published_fact_prunes_days(spark, data_root):
     raw = read_table(spark, f"{data_root}/sf0.001", "raw_events")
     m = Marts(spark, tempfile.mkdtemp(prefix="tidemark-plan-"))
     MO.rebuild(m, raw)
-    fact = m.read("fact_events", with_day=True).where(F.col("day") == "2024-01-04")
+    fact = m.fact_with_day().where(F.col("day") == "2024-01-04")
     plan = plan_of(fact)
     assert "PartitionFilters: [isnotnull(day" in plan
     assert fact.count() > 0

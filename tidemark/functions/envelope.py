@@ -9,6 +9,8 @@ VARIANT type, so validation stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -165,10 +167,12 @@ def classify(df: DataFrame, text_col: str = "text") -> DataFrame:
     def scalar(name: str) -> Column:
         return F.coalesce(_is_scalar(F.col(f"{name}_kind")), F.lit(True))
 
-    # long numbers keep their digits when the payload is copied from the line as text
+    # whole numbers of more than 38 digits keep them when the payload is copied from the line as text;
+    # a parsed one is written with an exponent, which is quick to rule out
     payload_json = F.col("_payload_json")
+    exponent = reduce(Column.__or__, [payload_json.contains(f"E{digit}") for digit in range(1, 10)])
     payload_json = F.when(
-        payload_json.startswith("{") & text.rlike("[0-9]{17}"), F.coalesce(as_text(text, "payload"), payload_json)
+        payload_json.startswith("{") & exponent & text.rlike("[0-9]{39}"), F.coalesce(as_text(text, "payload"), payload_json)
     ).otherwise(payload_json)
     falsy = (
         payload_json.isNull()

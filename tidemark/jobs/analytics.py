@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.star import wide_fact
+from tidemark.operators.star import counting_fact, wide_fact
 from tidemark.plans import analytics as A
 from tidemark.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def _fact(spark: SparkSession, folder: str, with_payload: bool = False, times=No
         # Event-time bounds equivalent to the bucket range: they reach the Parquet scan.
         lo, hi = times
         raw = raw.where((F.col("created_at") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("created_at") < F.lit(hi).cast("timestamp_ntz")))
-    return wide_fact(raw, with_payload=with_payload, repeats=repeats)
+    return wide_fact(raw, with_payload, repeats=True) if repeats else counting_fact(raw, with_payload)
 
 
 def bucket_range_times(start: str, end: str) -> tuple[str, str]:

@@ -41,14 +41,15 @@ def row_digest(raw: DataFrame) -> Column:
     return F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in raw.columns])
 
 
-def fact_rows(raw: DataFrame, with_payload: bool = True, repeats: bool = False) -> DataFrame:
+def fact_rows(raw: DataFrame, with_payload: bool = True, repeats: bool = False, keep: list[str] = ()) -> DataFrame:
     """Distinct stored events that the fact keeps, with natural keys.
 
     Keeps events whose actor, repo and time are all present.  Rows equal in every
     column count once; rows that share an id but differ are all kept.
     ``with_payload=False`` leaves out the two payload fields, so analyses that only
     count events never parse payloads.  ``repeats=True`` keeps exact repeats, which
-    saves the shuffle where they cannot change a result (distinct counts).
+    saves the shuffle where they cannot change a result (distinct counts).  ``keep``
+    names further columns to keep.
     Columns: ``event_id``, ``event_type_name``, ``login``, ``repo_name``,
     ``hour_bucket`` (+ ``pr_action``, ``pr_merged``).
     """
@@ -61,6 +62,7 @@ def fact_rows(raw: DataFrame, with_payload: bool = True, repeats: bool = False)
         F.col("actor_login").alias("login"),
         "repo_name",
         hour_bucket(F.col("created_at")).alias("hour_bucket"),
+        *keep,
     ]
     if with_payload:
         fields = F.from_json(F.col("payload"), PAYLOAD_FIELDS)
@@ -78,13 +80,40 @@ def fact_rows(raw: DataFrame, with_payload: bool = True, repeats: bool = False)
     return rows
 
 
-def wide_fact(raw: DataFrame, with_payload: bool = True, repeats: bool = False) -> DataFrame:
+def wide_fact(raw: DataFrame, with_payload: bool = True, repeats: bool = False, keep: list[str] = ()) -> DataFrame:
     """The fact at event grain with natural keys and ``org_name``.
 
     This is what every analysis reads.  It equals the stored fact joined to its
     four dimensions.
     """
-    return fact_rows(raw, with_payload, repeats).withColumn("org_name", org_of(F.col("repo_name")))
+    return fact_rows(raw, with_payload, repeats, keep).withColumn("org_name", org_of(F.col("repo_name")))
+
+
+def files_with_copies(raw: DataFrame) -> list[str]:
+    """Source files of which some event id is stored more than once: none in a healthy store.
+
+    Reads and shuffles ids only; the answer has 24 names a day at most.
+    """
+    ids = raw.groupBy("source_file", "id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return [r.source_file for r in ids.select("source_file").distinct().collect()]
+
+
+def counting_fact(raw: DataFrame, with_payload: bool = False) -> DataFrame:
+    """The wide fact for counting events: every stored row, with a ``weight`` to add up instead of the rows.
+
+    Rows that are stored more than once are not gathered to leave the copies out.  They
+    count as often as they are stored, and one row for each takes its surplus copies off
+    again (``weight`` below zero).  Only files that hold repeated ids are read for that,
+    so rows are combined where they are read, and no payload is, but for these files.
+    """
+    fact = wide_fact(raw, with_payload, repeats=True).withColumn("weight", F.lit(1).cast("long"))
+    names = files_with_copies(raw)
+    if not names:
+        return fact
+    part = raw.where(F.col("source_file").isin([n for n in names if n is not None]) | (F.col("source_file").isNull() if None in names else F.lit(False)))
+    rows = wide_fact(part.withColumn("digest", row_digest(part)), with_payload, repeats=True, keep=["digest"])
+    surplus = rows.groupBy(*rows.columns).agg((1 - F.count(F.lit(1))).alias("weight")).where("weight < 0")
+    return fact.union(surplus.select(*fact.columns))
 
 
 def conflicting_ids(raw: DataFrame) -> DataFrame:

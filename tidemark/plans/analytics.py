@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -25,8 +25,18 @@ def _ts(value: str | dt.datetime) -> F.Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def events(fact: DataFrame, condition: Column | None = None) -> Column:
+    """Aggregate: number of events, or of those that meet a condition.
+
+    A fact for counting (:func:`tidemark.operators.star.counting_fact`) has weights to add up.
+    """
+    if "weight" in fact.columns:
+        return F.sum("weight") if condition is None else F.coalesce(F.sum(F.when(condition, F.col("weight"))), F.lit(0))
+    return F.count(F.lit(1)) if condition is None else F.count_if(condition)
+
+
 def _hourly_counts(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("repo_name", "hour_bucket").agg(F.count(F.lit(1)).alias("events_this_hour"))
+    return fact.groupBy("repo_name", "hour_bucket").agg(events(fact).alias("events_this_hour"))
 
 
 def _running(hourly: DataFrame) -> DataFrame:
@@ -104,8 +114,8 @@ def _pr_counts(fact: DataFrame, key: str) -> DataFrame:
     prs = fact.where(F.col("event_type_name") == PULL_REQUEST_EVENT)
     closed = F.col("pr_action") == "closed"
     return prs.groupBy(key).agg(
-        F.count_if(closed).alias("closed"),
-        F.count_if(closed & (F.col("pr_merged") == F.lit(True))).alias("merged"),
+        events(prs, closed).alias("closed"),
+        events(prs, closed & (F.col("pr_merged") == F.lit(True))).alias("merged"),
     )
 
 
@@ -152,13 +162,13 @@ def in_hour_range(fact: DataFrame, start: str, end: str) -> DataFrame:
 
 def top_repos_in_range(fact: DataFrame, start: str, end: str, n: int = 10) -> DataFrame:
     """The busiest repositories within an inclusive range of hour buckets."""
-    counts = in_hour_range(fact, start, end).groupBy("repo_name").agg(F.count(F.lit(1)).alias("event_count"))
+    counts = in_hour_range(fact, start, end).groupBy("repo_name").agg(events(fact).alias("event_count"))
     return counts.orderBy(F.desc("event_count"), F.asc("repo_name")).limit(clamp_n(n))
 
 
 def hourly_event_counts_by_type(fact: DataFrame) -> DataFrame:
     """Events per hour bucket and event type."""
-    return fact.groupBy("hour_bucket", "event_type_name").agg(F.count(F.lit(1)).alias("events"))
+    return fact.groupBy("hour_bucket", "event_type_name").agg(events(fact).alias("events"))
 
 
 def daily_active_users(fact: DataFrame) -> DataFrame:
@@ -168,9 +178,8 @@ def daily_active_users(fact: DataFrame) -> DataFrame:
     next to a plain count, which Spark would plan as a row-multiplying expand.
     """
     per_user = (
-        fact.select(F.to_date("hour_bucket").alias("day"), "login")
-        .groupBy("day", "login")
-        .agg(F.count(F.lit(1)).alias("n"))
+        fact.groupBy(F.to_date("hour_bucket").alias("day"), "login")
+        .agg(events(fact).alias("n"))
     )
     return per_user.groupBy("day").agg(
         F.count(F.lit(1)).alias("active_users"), F.sum("n").cast("long").alias("events")
@@ -200,7 +209,7 @@ def approx_top_repos_in_range(fact: DataFrame, start: str, end: str, min_share:
     exact, which is within any error bound an estimate would be allowed.
     """
     ranged = in_hour_range(fact, start, end)
-    counts = ranged.groupBy("repo_name").agg(F.count(F.lit(1)).alias("events"))
+    counts = ranged.groupBy("repo_name").agg(events(fact).alias("events"))
     total = counts.agg(F.sum("events")).scalar()
     return counts.where(F.col("events") >= total * F.lit(min_share)).select(
         "repo_name", F.col("events").cast("double").alias("estimated_events")
@@ -210,9 +219,9 @@ def approx_top_repos_in_range(fact: DataFrame, start: str, end: str, min_share:
 def payload_action_counts(fact: DataFrame) -> DataFrame:
     """How often each payload action occurs per event type (null action is a group)."""
     return fact.groupBy("event_type_name", "pr_action").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("pr_merged") == F.lit(True)).alias("merged_true"),
-        F.count_if(F.col("pr_merged").isNull()).alias("merged_null"),
+        events(fact).alias("events"),
+        events(fact, F.col("pr_merged") == F.lit(True)).alias("merged_true"),
+        events(fact, F.col("pr_merged").isNull()).alias("merged_null"),
     )
 
 
@@ -225,7 +234,7 @@ def org_activity(fact: DataFrame) -> DataFrame:
     """
     closed_pr = (F.col("event_type_name") == PULL_REQUEST_EVENT) & (F.col("pr_action") == "closed")
     totals = fact.groupBy("org_name").agg(
-        F.count(F.lit(1)).alias("events"), F.count_if(closed_pr).alias("pr_closed")
+        events(fact).alias("events"), events(fact, closed_pr).alias("pr_closed")
     )
     repos = fact.select("org_name", "repo_name").distinct().groupBy("org_name").agg(F.count(F.lit(1)).alias("repos"))
     users = fact.select("org_name", "login").distinct().groupBy("org_name").agg(F.count(F.lit(1)).alias("users"))
@@ -237,12 +246,11 @@ def org_activity(fact: DataFrame) -> DataFrame:
 def empty_hours(fact: DataFrame) -> DataFrame:
     """Hours between the first and last observed hour bucket that have no event.
 
-    The observed hours are aggregated to one row per hour first; the full hour
-    range is generated from the two bounds and anti-joined against them.
+    Each observed hour is compared with the next one, and only the hours between them
+    are generated.  The window runs over one row per hour of the archive.
     """
-    hours = fact.select("hour_bucket").distinct()
-    bounds = hours.agg(F.min("hour_bucket").alias("lo"), F.max("hour_bucket").alias("hi"))
-    every = bounds.select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_bucket")
-    ).where(F.col("hour_bucket").isNotNull())
-    return every.join(hours, "hour_bucket", "left_anti")
+    following = F.lead("hour_bucket").over(Window.orderBy("hour_bucket"))
+    gaps = fact.select("hour_bucket").distinct().select("hour_bucket", following.alias("next"))
+    hour = F.expr("INTERVAL 1 HOUR")
+    wide = gaps.where(F.col("next") > F.col("hour_bucket") + hour)
+    return wide.select(F.explode(F.sequence(F.col("hour_bucket") + hour, F.col("next") - hour, hour)).alias("hour_bucket"))

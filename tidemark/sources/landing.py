@@ -40,14 +40,14 @@ class Landing:
         return self.lines.where(F.col("file_name").isin(names))
 
 
-def spread(spark: SparkSession, lines: DataFrame) -> DataFrame:
+def spread(lines: DataFrame) -> DataFrame:
     """Spread a lines table over all cores when its scan yields fewer splits than cores.
 
     Line validation is CPU-bound; a small table stored as a few row groups would
     otherwise be parsed by a few tasks.  A large archive scans into many splits
     and is left as it is, with no shuffle.
     """
-    cores = spark.sparkContext.defaultParallelism
+    cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
         return lines.repartition(cores)
     return lines
@@ -55,7 +55,7 @@ def spread(spark: SparkSession, lines: DataFrame) -> DataFrame:
 
 def lines_table(spark: SparkSession, folder: str) -> DataFrame:
     """The ``archive_lines`` table of a folder, ready for validation."""
-    return spread(spark, read_table(spark, folder, "archive_lines"))
+    return spread(read_table(spark, folder, "archive_lines"))
 
 
 def landing_from_tables(spark: SparkSession, folder: str) -> Landing:
@@ -134,7 +134,7 @@ class GzipLanding(Landing):
         each = files.repartitionById(max(1, len(wanted)), F.col("i")).select("path", "file_name")
         target = new_run_dir(spark, "unpacked-lines")
         each.mapInArrow(unpack_lines, LINES).write.parquet(target)
-        return spread(spark, spark.read.schema(LINES).parquet(target))
+        return spread(spark.read.schema(LINES).parquet(target))
 
 
 def landing_from_files(spark: SparkSession, folder: str, names: list[str] | None = None) -> GzipLanding:
