@@ -86,17 +86,17 @@ def compare(texts: list[str], following: list[str]) -> dict[str, list]:
     return {
         "n_chars": [len(t) for t in texts],
         "edited_sha256": shas,
-        "fingerprint": [r.tobytes().hex() for r in own],
-        "edited_fingerprint": [r.tobytes().hex() for r in edited],
+        "fingerprint": [r.tobytes() for r in own],
+        "edited_fingerprint": [r.tobytes() for r in edited],
         "near_edited": (own == edited).mean(axis=1).tolist(),
         "near_next": (own == rows[[place[a] for a in following]]).mean(axis=1).tolist(),
     }
 
 
-COLUMNS = ("n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+COLUMNS = ("n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double")
 ARROW = pa.schema([
-    ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
-    ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
+    ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.binary()),
+    ("edited_fingerprint", pa.binary()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
     ("part", pa.int32()), ("end", pa.int32()), ("text", pa.string()),
 ])
 
@@ -155,19 +155,22 @@ def fingerprint_neighbours(docs: DataFrame) -> DataFrame:
     and any other are not.
 
     The documents are dealt out in ranges of doc_id and read in order, so a text
-    meets its follower in the same task; only the texts at the ends of the ranges,
-    two for each, are put in order together afterwards.
+    meets its follower in the same task.  The last text of each range is joined with
+    the first one of the next range afterwards.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    order = [F.desc_nulls_last("doc_id"), F.asc("text")]
-    ranges = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    last_id = F.desc_nulls_last("doc_id")
+    ranges = texts.repartitionByRange(last_id).sortWithinPartitions(last_id, F.asc("text"))
     found = written(ranges.mapInArrow(walk, f"doc_id long, {COLUMNS}, part int, end int, text string"), "fingerprints")
     inner = found.where("end IS NULL").drop("part", "end", "text")
-    ends = found.where("end IS NOT NULL").select("doc_id", "text", "part", "end")
-    in_order = Window.partitionBy(F.lit(0)).orderBy("part", "end")
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last = ends.withColumn("following", F.coalesce(F.lead("text").over(in_order), F.first("text").over(everything))).where("end = 1")
-    return inner.union(last.select("doc_id", "text", "following").mapInArrow(compare_ends, f"doc_id long, {COLUMNS}"))
+    first = found.where("end = 0").select("part", F.col("text").alias("following"))
+    # the window sees one number for each range that holds documents
+    in_order = Window.orderBy("part")
+    least = first.agg(F.min("part")).scalar()
+    next_part = first.select("part").select(F.col("part").alias("before"), F.coalesce(F.lead("part").over(in_order), least).alias("part"))
+    last = found.where("end = 1").select("doc_id", "text", F.col("part").alias("before")).join(next_part, "before").join(first, "part")
+    every = inner.union(last.select("doc_id", "text", "following").mapInArrow(compare_ends, f"doc_id long, {COLUMNS}"))
+    return every.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
