@@ -26,6 +26,7 @@ from tidemark.operators import manifest as M
 from tidemark.operators.archive import EVENT_COLUMNS, classify_lines, file_line_stats, scan_archive
 from tidemark.sources.landing import Landing
 from tidemark.sources.store import EventStore
+from tidemark.sources.versions import together
 
 INVALID_UTF8_MESSAGE = "file holds bytes that are not valid UTF-8"
 
@@ -118,10 +119,9 @@ def outcomes(files: DataFrame, staged: DataFrame, winners: DataFrame) -> DataFra
     )
 
 
-def quarantine(store: EventStore, staged: DataFrame, targets: DataFrame) -> None:
+def quarantine(store: EventStore, staged: DataFrame, targets: DataFrame, names: list[str]) -> None:
     """Keep the rejected lines that the quarantine does not hold yet, each with its load run."""
     rejected = staged.where(F.col("reason").isNotNull()).select("source_file", "line_no", "text", "reason")
-    names = [r.file_name for r in targets.select("file_name").collect()]
     held = store.rejected().where(F.col("source_file").isin(names)).select("source_file", "line_no")
     fresh = rejected.join(held, ["source_file", "line_no"], "left_anti")
     now = F.date_trunc("hour", F.current_timestamp()).cast("timestamp_ntz")
@@ -159,28 +159,27 @@ def load_files(
     # Fix the target set once: it is derived from the manifest this load changes.
     targets = store.write_staging(targets, "targets")
     t = _targets_with_hour(targets)
+    names = [r.file_name for r in t.select("file_name").collect()]
+    seq = store.next_manifest_seq() if record_manifest else 0
     if record_manifest:
         listed = landing.listing.select("file_name").distinct()
         started = t.join(listed, "file_name", "left_semi").withColumnRenamed("file_name", "filename")
-        store.append_manifest(M.entries(started, M.STATUS_IN_PROGRESS, store.next_manifest_seq()))
+        store.append_manifest(M.entries(started, M.STATUS_IN_PROGRESS, seq))
 
     files, staged, winners = stage_lines(store, landing, targets, order)
     new_rows = new_events(staged, winners).select(*EVENT_COLUMNS, "source_file")
-    store.append_raw(new_rows)
-    quarantine(store, staged, t)
+    together([lambda: store.append_raw(new_rows), lambda: quarantine(store, staged, t, names)])
     if stop_after_rows:
         raise LoadInterrupted("stopped after writing rows, before the manifest")
 
     result = store.write_staging(outcomes(files, staged, winners), "outcome")
     if on_rows is not None:
-        names = [r.file_name for r in t.select("file_name").collect()]
         on_rows(store.own_raw().where(F.col("source_file").isin(names)))
     if record_manifest:
-        seq = store.next_manifest_seq()
         arrival = ["arrival"] if "arrival" in result.columns else []
         done = result.where("succeeded").select(F.col("file_name").alias("filename"), F.col("accepted").alias("row_count"), *arrival)
         bad = result.where(F.col("landed") & ~F.col("valid")).select(
             F.col("file_name").alias("filename"), F.coalesce("damage", F.lit(INVALID_UTF8_MESSAGE)).alias("error_message"), *arrival
         )
-        store.append_manifest(M.entries(done, M.STATUS_COMPLETED, seq).unionByName(M.entries(bad, M.STATUS_FAILED, seq)))
+        store.append_manifest(M.entries(done, M.STATUS_COMPLETED, seq + 1).unionByName(M.entries(bad, M.STATUS_FAILED, seq + 1)))
     return result

@@ -11,6 +11,8 @@ commit is void.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -20,6 +22,13 @@ from tidemark.sources.files import list_files, read_json, write_json
 VERSION = T.StructField("version", T.StringType())
 
 
+def together(steps: list[Callable[[], None]]) -> None:
+    """Run independent Spark jobs side by side; the first failure is raised once all have ended."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for step in [pool.submit(step) for step in steps]:
+            step.result()
+
+
 class ReplacedMeanwhile(RuntimeError):
     """Another writer has replaced the same rows first; nothing was changed."""
 
@@ -80,8 +89,10 @@ class VersionedTables:
     def write(self, tables: dict[str, DataFrame]) -> dict[str, list[str]]:
         """Write rows into new folders that no reader sees yet; returns them as the versions to commit."""
         version = uuid.uuid4().hex[:12]
-        for name, rows in tables.items():
-            self.write_table(name, rows.select(*self.schemas[name].fieldNames()), f"{self.root}/{name}/version={version}")
+        together([
+            lambda name=name, rows=rows: self.write_table(
+                name, rows.select(*self.schemas[name].fieldNames()), f"{self.root}/{name}/version={version}")
+            for name, rows in tables.items()])
         return {name: [version] for name in tables}
 
     def commit(self, written: dict[str, list[str]], replaced: dict[str, list[str]] | None = None) -> int:
