@@ -78,3 +78,16 @@ def test_short_lines_of_their_own_keep_a_document(spark, documents):
 
 def test_empty_table(spark, documents):
     assert L.deduplicate_lines(documents([])).count() == 0
+
+
+def test_time_grows_with_the_number_of_repeated_lines():
+    """Made-up text of which every line is gone but one; a test of every line against all others would take minutes."""
+    import pyarrow as pa
+
+    from tidemark.llm import line_dedup as L
+    from tidemark.llm.packing import compressed
+
+    text = "\n".join(f"one two three four {i}" for i in range(300_000))
+    found = L.without_lines.func(compressed.func(pa.array([text, None])), pa.array([list(range(1, 300_000)), None], pa.list_(pa.int32()))).to_pylist()
+    assert found[0] == {"text": "one two three four 0", "n_lines": 300_000, "n_removed": 299_999, "emptied": False}
+    assert found[1] == {"text": None, "n_lines": 0, "n_removed": 0, "emptied": False}

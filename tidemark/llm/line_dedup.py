@@ -9,12 +9,15 @@ or its last half, so only lines with a shared half have their variants written o
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.llm.packing import pack, restored_texts, unpack
 from tidemark.llm.tables import read_corpus, written
 from tidemark.llm.text_arrays import BASE, Words, mix, slices
 
@@ -151,6 +154,28 @@ def line_variants(column: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.struct([])))
 
 
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+WITHOUT = T.StructType([
+    T.StructField("text", T.StringType()), T.StructField("n_lines", T.IntegerType()), T.StructField("n_removed", T.IntegerType()),
+    T.StructField("emptied", T.BooleanType())])
+
+
+@F.arrow_udf(WITHOUT)
+def without_lines(packed: pa.Array, gone: pa.Array) -> pa.Array:
+    """Compressed texts without the numbered lines."""
+    out = []
+    for text, numbers in zip(restored_texts(packed), gone.to_pylist()):
+        lines = [] if text is None else text.split("\n")
+        found = {"text": text, "n_lines": len(lines), "n_removed": 0, "emptied": False}
+        if numbers:
+            numbers = set(numbers)
+            kept = [line for i, line in enumerate(lines) if i not in numbers]
+            own = any(len(WORD.findall(line)) >= MIN_WORDS for line in kept)
+            found |= {"text": "\n".join(kept), "n_removed": len(numbers), "emptied": not own}
+        out.append(found)
+    return pa.array(out, pa.struct([("text", pa.string()), ("n_lines", pa.int32()), ("n_removed", pa.int32()), ("emptied", pa.bool_())]))
+
+
 def one_word_apart(a: str, b: str):
     """Whether two lines differ in at most one inserted, deleted or replaced word."""
     x, y = F.split(a, " "), F.split(b, " ")
@@ -188,8 +213,8 @@ def near_repeats(docs: DataFrame, wholes: DataFrame) -> DataFrame:
     close = halves.join(shared, "half").select("whole").distinct()
     firsts = wholes.join(close, "whole").select("first.doc", F.struct("first.line", "whole").alias("line"))
     wanted = firsts.groupBy("doc").agg(F.collect_list("line").alias("lines"))
-    found = docs.join(wanted, "doc").dropDuplicates(["doc"])
-    texts = chosen_lines.asNondeterministic()("text", F.col("lines.line"))
+    found = docs.select("doc", pack("text").alias("packed")).join(wanted, "doc").dropDuplicates(["doc"])
+    texts = chosen_lines.asNondeterministic()(unpack("packed"), F.col("lines.line"))
     lines = found.select("doc", F.explode(F.arrays_zip("lines", texts.alias("words"))).alias("x"))
     lines = written(lines.select(F.struct("doc", "x.lines.line").alias("place"), "x.lines.whole", "x.words"), "close-lines")
 
@@ -216,7 +241,7 @@ def with_new_short_lines(docs: DataFrame) -> DataFrame:
 
 
 def deduplicate_lines(docs: DataFrame, gone: DataFrame | None = None) -> DataFrame:
-    """Every document as ``row`` with ``found``: its ``text`` without repeated lines, ``n_lines``, ``n_removed``, ``emptied``.
+    """Every document's other columns as ``row`` with ``found``: its ``text`` without repeated lines, ``n_lines``, ``n_removed``, ``emptied``.
 
     A line is removed when an earlier line of the corpus (by doc_id, then place)
     has the same words, or, from ``NEAR_WORDS`` words on, all but one inserted,
@@ -226,18 +251,11 @@ def deduplicate_lines(docs: DataFrame, gone: DataFrame | None = None) -> DataFra
     they are known already; its further columns are passed on.
     """
     gone = repeated_lines(docs) if gone is None else gone
-    marked = docs.select(F.struct("*").alias("row"), document().alias("doc"), F.col("text"))
+    others = F.struct(*[F.col(c) for c in docs.columns if c != "text"])
+    marked = docs.select(others.alias("row"), document().alias("doc"), pack("text").alias("packed"))
     more = [c for c in gone.columns if c not in ("doc", "gone")]
-    joined = marked.join(gone, "doc", "left").select("row", "text", F.coalesce("gone", F.array().cast("array<int>")).alias("gone"), *more)
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda x, i: ~F.array_contains("gone", i))
-    words = lambda line: F.size(F.regexp_extract_all(line, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), F.lit(0)))
-    untouched = F.size("gone") == 0
-    return joined.select("row", *more, F.struct(
-        F.when(untouched, F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
-        F.size("gone").alias("n_removed"),
-        F.when(untouched, False).otherwise(~F.exists(kept, lambda x: words(x) >= MIN_WORDS)).alias("emptied")).alias("found"))
+    joined = marked.join(gone, "doc", "left")
+    return joined.select("row", *more, without_lines.asNondeterministic()("packed", "gone").alias("found"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -253,7 +271,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         fresh["n_chars"] = F.length("found.text").cast(docs.schema["n_chars"].dataType)
     gone = repeated_lines(docs).join(with_new_short_lines(docs), "doc", "left")
     kept = deduplicate_lines(docs, gone).where(~F.col("found.emptied") | F.col("new"))
-    return kept.select(*[fresh.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    return kept.select(*[(fresh[c] if c in fresh else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
