@@ -1,8 +1,10 @@
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.jobs import adhoc
-from tidemark.plans.adhoc import run_select_query, screen
+from tidemark.plans.adhoc import run_select_query, run_side_by_side, screen
 from tidemark.sources.tables import read_table
 
 # Request texts made up for the test: whether each may run, and its cleaned text.
@@ -41,6 +43,19 @@ def test_select_times_out(spark, sf_dir):
         run_select_query(spark, slow, timeout=2.0)
 
 
+def test_a_slow_request_delays_and_ends_no_other(spark, sf_dir):
+    # a single task, which leaves the other slots free
+    slow = "SELECT count(*) FROM range(0, 100000000000, 1, 1) a"
+    quick = "SELECT sum(id) AS n FROM range(10)"
+    start = time.monotonic()
+    found = run_side_by_side(spark, [slow, quick, "DROP TABLE x", quick], timeout=15.0)
+    assert isinstance(found[0], ValueError) and isinstance(found[2], ValueError)
+    assert [r.n for r in found[1] + found[3]] == [45, 45]
+    assert time.monotonic() - start < 60
+    # the caller's next job is not cancelled
+    assert spark.range(10).count() == 10
+
+
 def test_adhoc_select_reports_every_request(spark, sf_dir):
     out = adhoc.adhoc_select(spark, sf_dir)
     n = read_table(spark, sf_dir, "sql_requests").count()

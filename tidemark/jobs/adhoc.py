@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidemark.operators import star
-from tidemark.plans.adhoc import run_select_query, screen
+from tidemark.plans.adhoc import run_side_by_side, screen
 from tidemark.sources.tables import read_table
 
 
@@ -46,19 +46,15 @@ def adhoc_select(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per request: accepted by the screen, whether it ran, the rows it
     returned and their column names, or the error.  The requests are a small log
-    of texts; each accepted one runs as its own Spark query.
+    of texts; the accepted ones run side by side.
     """
     register_views(spark, folder)
     screened = adhoc_sql_screen(spark, folder).orderBy("request_id").collect()
-    out = []
-    for r in screened:
-        if not r.accepted:
-            out.append((r.request_id, False, False, None, None, r.reason))
-            continue
-        try:
-            rows = run_select_query(spark, r.cleaned_sql)
-            cols = ",".join(rows[0].__fields__) if rows else None
-            out.append((r.request_id, True, True, len(rows), cols, None))
-        except ValueError as exc:
-            out.append((r.request_id, True, False, None, None, str(exc)))
+    accepted = [r for r in screened if r.accepted]
+    out = [(r.request_id, False, False, None, None, r.reason) for r in screened if not r.accepted]
+    for r, found in zip(accepted, run_side_by_side(spark, [r.cleaned_sql for r in accepted])):
+        if isinstance(found, ValueError):
+            out.append((r.request_id, True, False, None, None, str(found)))
+        else:
+            out.append((r.request_id, True, True, len(found), ",".join(found[0].__fields__) if found else None, None))
     return spark.createDataFrame(out, RESULT_SCHEMA)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from tidemark.functions.envelope import STRIP_CHARS
 
 ROW_LIMIT = 500
 TIMEOUT_SECONDS = 10.0
+# Queries that run at the same time.
+AT_ONCE = 8
 
 # Statement keywords that make a text a write; refused wherever they occur as words.
 FORBIDDEN_KEYWORDS = [
@@ -69,16 +72,18 @@ def run_select_query(spark: SparkSession, sql: str, limit: int = ROW_LIMIT, time
     """
     text = check_sql(spark, sql)
     sc = spark.sparkContext
-    group = f"adhoc-{uuid.uuid4().hex}"
+    tag = f"adhoc-{uuid.uuid4().hex}"
     done = threading.Event()
 
     def cancel_late_jobs() -> None:
         # a query may be between two jobs when its time is up, so go on until it ends
         if not done.wait(timeout):
             while not done.wait(0.2):
-                sc.cancelJobGroup(group)
+                sc.cancelJobsWithTag(tag)
 
-    sc.setJobGroup(group, "ad-hoc query", interruptOnCancel=True)
+    # tags belong to the calling thread, so queries of other threads are not cancelled
+    sc.addJobTag(tag)
+    sc.setInterruptOnCancel(True)
     threading.Thread(target=cancel_late_jobs, daemon=True).start()
     try:
         return spark.sql(f"SELECT * FROM ({text}) AS _q LIMIT {int(limit)}").collect()
@@ -86,4 +91,22 @@ def run_select_query(spark: SparkSession, sql: str, limit: int = ROW_LIMIT, time
         raise ValueError(f"query failed: {exc}") from exc
     finally:
         done.set()
-        sc.setJobGroup(None, None)
+        sc.removeJobTag(tag)
+
+
+def run_side_by_side(
+    spark: SparkSession, texts: list[str], limit: int = ROW_LIMIT, timeout: float = TIMEOUT_SECONDS
+) -> list[list[Row] | ValueError]:
+    """Run several queries at the same time; the rows of each, or its error, in the order of the texts.
+
+    Every query has its own time limit, so a slow one neither delays nor ends another
+    while there are free slots.
+    """
+    def answer(sql: str) -> list[Row] | ValueError:
+        try:
+            return run_select_query(spark, sql, limit, timeout)
+        except ValueError as refused:
+            return refused
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        return list(pool.map(answer, texts))
