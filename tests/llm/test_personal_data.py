@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -56,6 +57,30 @@ def test_words_before_seeds_find_other_identifiers(spark, documents):
     assert not any(extra.values())
 
 
+def test_words_before_keys_find_keys_of_other_forms(spark, documents):
+    """Made-up keys: most are digests behind "token"; a digest behind other words is no key."""
+    digest = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    rows = [(i, f'set token = "{digest(i)}" for build{i}') for i in range(20)]
+    rows += [(50, 'set token = "live_51-x9" today'), (51, f"checksum {digest(51)}")]
+    extra = found(documents(rows), seed=False)
+    assert extra.pop(50) == [("key", 13, 23)]
+    assert not extra.pop(51)
+    assert all(spans == [("key", 13, 53)] for spans in extra.values())
+
+
+def test_report_counts_and_digests_the_fixed_forms(spark, documents, tmp_path):
+    """Made-up texts; the digest covers the fixed forms only, in their order."""
+    rows = [(i, f'mail a{i}@b.example from 10.0.0.{i}, token = "{hashlib.md5(bytes([i])).hexdigest()}"') for i in range(9)] + [(9, None)]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in P.document_personal_data(spark, str(tmp_path)).collect()}
+    for i, text in rows:
+        spans = ",".join(":".join(map(str, s)) for s in plain(text))
+        r = got[i]
+        assert r.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone, r.n_learned) == ((0,) * 5 if text is None else (1, 1, 0, 0, 1))
+        assert r.spans.startswith(spans) and ("key:" in r.spans) == (text is not None)
+
+
 def test_repeated_ids_and_empty_tables(spark, documents):
     got = P.personal_data(documents([(1, "a@b.co"), (1, "a@b.co"), (None, "1.2.3.4")])).collect()
     assert sorted(len(r.spans) for r in got) == [1, 1, 1]

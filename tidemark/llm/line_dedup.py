@@ -208,7 +208,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def near_repeats(docs: DataFrame, wholes: DataFrame) -> DataFrame:
     """Distinct lines that come one changed word after an earlier line: ``whole, near`` (always true)."""
-    halves = wholes.select("whole", F.explode("halves").alias("half"))
+    # dealt once, for the search and for the join with what it finds
+    halves = wholes.select("whole", F.explode("halves").alias("half")).repartition("half")
     shared = halves.groupBy("half").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low != high").select("half")
     close = halves.join(shared, "half").select("whole").distinct()
     firsts = wholes.join(close, "whole").select("first.doc", F.struct("first.line", "whole").alias("line"))

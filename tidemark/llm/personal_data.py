@@ -4,7 +4,9 @@ E-mail addresses, IP addresses, card numbers and phone numbers have a form of th
 own.  Other identifiers do not, but stand behind the same words ("account ...").  So
 the found entities serve as seeds: words that mostly introduce seeds become patterns,
 what those patterns introduce counts as found, and its other occurrences lend their
-weight to further patterns.  Everything runs as DataFrame expressions.
+weight to further patterns.  Access keys and tokens are seeds too, by the length and
+letters of common digests.  That form alone proves nothing, so a key counts as found
+only behind a word that introduces keys.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ KINDS = {
 }
 # Any other identifier: 5 to 64 letters, digits, dashes and underscores with a digit among them.
 OTHER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{5,64}+(?![A-Za-z0-9_-])"
+# The form of access keys, which checksums share: a digest of 32, 40 or 64 hexadecimal digits.
+KEY, KEY_FORM = "key", r"^(?=.*[0-9])(?=.*[A-Fa-f])(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{64})$"
 # A character without which a kind cannot occur.
 NEEDS = {"email": "@", "phone": "+", "ip": "."}
 
@@ -93,7 +97,8 @@ def learned_words(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     Words and values form a graph.  Seeds weigh 1 for their kind; every round weighs
     the words by their values and then the other values by their best word.
     """
-    links = written(found.where("word != ''").groupBy("word", F.lower("value").alias("value")).agg(F.min("kind").alias("seed")), "contexts")
+    seed = F.coalesce("kind", F.when(F.col("value").rlike(KEY_FORM), F.lit(KEY)))
+    links = written(found.where("word != ''").groupBy("word", F.lower("value").alias("value")).agg(F.min(seed).alias("seed")), "contexts")
     words = None
     for _ in range(rounds):
         if words is None:
@@ -115,13 +120,13 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """Every document's entities: ``doc_id`` and ``spans``, an array of ``kind, start, end, value, seed``.
 
     Positions count characters, the end is exclusive.  Spans are in the order of
-    ``KINDS``, then of the text.  ``seed`` is true for entities of fixed form.  Null
+    ``KINDS``, keys last, then of the text.  ``seed`` is true for entities of fixed form.  Null
     and empty texts have no spans.
     """
     rows, found = entities(docs)
     learned = found.where("kind IS NULL").drop("kind").join(learned_words(found).select("word", "kind"), "word")
     every = found.where("kind IS NOT NULL").withColumn("seed", F.lit(True)).unionByName(learned.withColumn("seed", F.lit(False)))
-    rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
+    rank = F.array_position(F.array(*map(F.lit, [*KINDS, KEY])), F.col("kind"))
     spans = every.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(rank.alias("rank"), "start", "end", "kind", "value", "seed"))).alias("spans"))
     joined = rows.join(spans, "row", "left")
     return joined.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
@@ -133,5 +138,6 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     seeds = F.filter(spans, lambda s: s["seed"])
     places = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.size(F.filter(seeds, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    learned = F.size(F.filter(spans, lambda s: ~s["seed"])).cast("long").alias("n_learned")
     return personal_data(read_corpus(spark, folder, "documents")).select(
-        "doc_id", *counts, F.sha2(places(seeds).cast("binary"), 256).alias("base_sha256"), places(spans).alias("spans"))
+        "doc_id", *counts, F.sha2(places(seeds).cast("binary"), 256).alias("base_sha256"), places(spans).alias("spans"), learned)
