@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.sources.files import list_files, read_json, write_json
 from tidemark.sources.versions import VersionedTables
