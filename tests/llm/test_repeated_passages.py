@@ -51,5 +51,22 @@ def test_texts_longer_than_a_chunk(spark, documents):
     assert rows[2].kept == (long[:at] + long[at + 160:]).encode()
 
 
+def test_copies_are_not_sorted_byte_by_byte(spark, documents, monkeypatch):
+    """Made-up texts: many copies of one, whose intermediate tables stay far smaller than the texts."""
+    rng = random.Random(9)
+    text = "".join(rng.choice("abcdefgh ") for _ in range(3000))
+    rows, written = [], R.written
+
+    def counted(df, label):
+        table = written(df, label)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(R, "written", counted)
+    got = R.remove_repeated_passages(documents([(i, text) for i in range(60)])).collect()
+    assert sorted(r.n_removed for r in got) == [0] + [3000] * 59
+    assert sum(rows) < 60 * len(text) / 8
+
+
 def test_empty_table(spark, documents):
     assert R.remove_repeated_passages(documents([])).count() == 0

@@ -2,17 +2,19 @@
 
 Two documents share a string of 50 bytes when two of their suffixes agree that far,
 so suffixes are sorted by their first 50 bytes only, in two most-significant-digit
-passes.  The first digit is 20 bytes; to sort few suffixes, each stretch of 50 bytes
-is stood for by the one place in it whose digit has the least hash, which equal
-stretches have in common.  Where only one document has a digit, nothing more is
-sorted.  The second pass sorts the stretches that are left by all their bytes; equal
-groups are exactly the repeated strings.
+passes.  The first digit is 20 bytes; each stretch of 50 bytes is stood for by the one
+place in it whose digit has the least hash, which equal stretches have in common.
+Neighbouring stretches mostly share that place, so they are sorted as one run, by the
+digit and then by all the run's bytes.  A run that an earlier document has too is
+repeated as a whole.  Of the others, only those whose digit also stands in a different
+run can hold repeated stretches: the second pass sorts these stretches one by one.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.tables import read_corpus, written
-from tidemark.llm.text_arrays import inverse_power, mix, powers, slices
+from tidemark.llm.text_arrays import slices, span_hashes, window_hashes
 
 DEPTH = 50
 DIGIT = 20
 # Bytes looked at together; a place among them fits into the low bits of a hash.
 CHUNK_BITS = 20
 PLACE = np.uint64((1 << CHUNK_BITS) - 1)
+# Arrow batches of sorted rows looked at together.
+BATCHES = 64
 
 
 def least_of_each(values: np.ndarray, width: int) -> np.ndarray:
@@ -39,148 +43,128 @@ def least_of_each(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - span)], values[width - span:]) if width > span else values
 
 
-def stretches(offsets: np.ndarray, raw: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Every stretch of ``DEPTH`` bytes inside a text: text number, start, hash of its first-pass digit and of all of it."""
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
+
+
+def places_of(spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Start and number of stretches of each run; both travel as one number."""
+    spans = spans.to_numpy()
+    return spans >> CHUNK_BITS, spans & int(PLACE)
+
+
+def runs(offsets: np.ndarray, raw: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Neighbouring stretches of ``DEPTH`` bytes inside a text with one digit: text number, start, number of stretches, hash of the digit and of all their bytes."""
     step = (1 << CHUNK_BITS) - DEPTH + 1
     for at in range(0, len(raw) - DEPTH + 1, step):
         part = raw[at:at + step + DEPTH - 1]
-        n = len(part)
-        table = powers(n + 1)
-        sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * table[:n], out=sums[1:])
-        back = inverse_power(n)
+        digits = window_hashes(part, DIGIT)
+        least = least_of_each(digits & ~PLACE | np.arange(len(digits), dtype=np.uint64), DEPTH - DIGIT + 1)
+        # of each text: its stretches that start in this part
+        first, last = (np.clip(x - at, 0, len(least)) for x in (offsets[:-1], offsets[1:] - DEPTH + 1))
+        inside = np.maximum(last - first, 0)
+        text_of, start = np.repeat(np.arange(len(inside)), inside), spread(first, inside)
+        if not len(start):
+            continue
+        digit = digits[(least[start] & PLACE).astype(np.int64)]
+        new = np.flatnonzero(np.concatenate([[True], (digit[1:] != digit[:-1]) | (text_of[1:] != text_of[:-1])]))
+        size = np.diff(np.append(new, len(start)))
+        yield text_of[new], start[new] + at, size, digit[new], span_hashes(part, start[new], start[new] + size + DEPTH - 1)
 
-        def hashes(size: int) -> np.ndarray:
-            starts = np.arange(n - size + 1)
-            return mix((sums[size:] - sums[:len(starts)]) * table[n - starts] * back)
 
-        digits = hashes(DIGIT)
-        least = least_of_each(digits & ~PLACE | np.arange(len(digits), dtype=np.uint64), DEPTH - DIGIT + 1)
-        start = np.arange(len(least))
-        text_of = np.searchsorted(offsets, start + at, side="right") - 1
-        whole = np.flatnonzero(start + at + DEPTH <= offsets[text_of + 1])
-        yield text_of[whole], start[whole] + at, digits[(least[whole] & PLACE).astype(np.int64)], hashes(DEPTH)[whole]
-
-
-def lists(sizes: np.ndarray, values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), values)
-
-
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def first_digits(column: pa.Array) -> pa.Array:
-    """The distinct first-pass digits of each text."""
-    parts = []
-    for first, last, offsets, raw in slices(column):
-        owners, digits = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
-        for text_of, _, digit, _ in stretches(offsets, raw):
-            new = np.flatnonzero(np.diff(digit, prepend=~digit[:1]) | np.diff(text_of, prepend=-1).astype(np.uint64))
-            owners.append(text_of[new])
-            digits.append(digit[new])
-        owner, digit = np.concatenate(owners), np.concatenate(digits)
-        order = np.lexsort((digit, owner))
-        owner, digit = owner[order], digit[order]
-        new = np.ones(len(digit), dtype=bool)
-        new[1:] = (digit[1:] != digit[:-1]) | (owner[1:] != owner[:-1])
-        parts.append(lists(np.bincount(owner[new], minlength=last - first), pa.array(digit[new].view(np.int64))))
-    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
-
-
-SUFFIXES = T.ArrayType(T.StructType([T.StructField("key", T.LongType()), T.StructField("start", T.IntegerType())]))
-
-
-@F.arrow_udf(SUFFIXES)
-def open_stretches(column: pa.Array, open_digits: pa.Array) -> pa.Array:
-    """Each text's stretches whose first digit is among those given for it."""
-    parts = []
-    for first, last, offsets, raw in slices(column):
-        wanted = open_digits.slice(first, last - first)
-        owner = np.repeat(np.arange(last - first), wanted.value_lengths().to_numpy())
-        tagged = wanted.flatten().to_numpy().view(np.uint64) + mix(owner.astype(np.uint64))
-        owners, keys, starts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
-        for text_of, start, digit, key in stretches(offsets, raw):
-            kept = np.isin(digit + mix(text_of.astype(np.uint64)), tagged)
-            owners.append(text_of[kept])
-            keys.append(key[kept])
-            starts.append(start[kept] - offsets[text_of[kept]])
-        rows = pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(starts), pa.int32())], names=["key", "start"])
-        parts.append(lists(np.bincount(np.concatenate(owners), minlength=last - first), rows))
-    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.struct([("key", pa.int64()), ("start", pa.int32())])))
-
-
-def shared_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key and document, those with a neighbour of the same key.
-
-    The ends of a partition may have theirs in the next one, so they always stay.
-    """
-    held = None
+def found_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of each text."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-        keys = table.column("key").to_numpy()
-        same = keys[1:] == keys[:-1]
-        stay = np.zeros(len(keys), dtype=bool)
-        stay[1:] |= same
-        stay[:-1] |= same
-        if held is None:
-            stay[0] = True
-        else:
-            stay[0] |= held_stays
-        # the last row waits for its next neighbour
-        held, held_stays = table.slice(len(keys) - 1), bool(stay[-1])
-        yield table.slice(0, len(keys) - 1).filter(pa.array(stay[:-1]))
-    if held is not None:
-        yield held
+        doc, text_key = (batch.column(c).to_numpy() for c in ("doc", "text_key"))
+        for first, _, offsets, raw in slices(batch.column("text")):
+            for text_of, start, size, digit, whole in runs(offsets, raw):
+                yield pa.RecordBatch.from_pydict({
+                    "digit": digit.view(np.int64), "whole": whole.view(np.int64), "doc": doc[first + text_of], "text_key": text_key[first + text_of],
+                    "span": start - offsets[text_of] << CHUNK_BITS | size})
 
 
-def after_the_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key and document, those whose key an earlier document has.
+def sorted_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer, larger batches."""
+    for some in batched(batches, BATCHES):
+        yield from pa.Table.from_batches(some).combine_chunks().to_batches()
 
-    A partition's first key may begin in the partition before, and its last key may
-    go on in the next: rows of the first key come out with their key, and so does the
-    first document of either (``edge``), to be settled together.
-    """
-    opening, current, owner = None, None, None
 
-    def rows(doc, text, start, key, edge) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(text, pa.int64()), pa.array(start, pa.int32()),
-                                           pa.array(key, pa.int64()), pa.array(edge, pa.bool_())], names=["doc", "text", "start", "key", "edge"])
+def settled_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of runs sorted by digit, bytes and document, those an earlier document has, and those still ``open``.
 
+    All runs of a digit are in one partition.  The first document's copy of a run is
+    open when the digit also stands in a different run.
+    """
+    last_digit = last_whole = owner = None
+    several, waiting = False, []
+    for batch in sorted_parts(batches):
+        digit, whole, doc = (batch.column(c).to_numpy() for c in ("digit", "whole", "doc"))
+        new_digit = np.concatenate([[digit[0] != last_digit], digit[1:] != digit[:-1]])
+        new_run = new_digit | np.concatenate([[whole[0] != last_whole], whole[1:] != whole[:-1]])
+        first = np.concatenate([[doc[0] if owner is None else owner], doc[new_run]])[np.cumsum(new_run)]
+        # number 0 is the digit that goes on from the batch before
+        number = np.cumsum(new_digit)
+        differs = np.bincount(number[new_run & ~new_digit], minlength=number[-1] + 1) > 0
+        differs[0] |= several
+        if differs[0]:
+            yield from waiting
+        if differs[0] or number[-1]:
+            waiting = []
+        later, open_ = doc > first, differs[number]
+        columns = [batch.column(c) for c in ("doc", "text_key", "span")]
+        rows = pa.RecordBatch.from_arrays([*columns, pa.array(~later)], names=["doc", "text_key", "span", "open"])
+        yield rows.filter(pa.array(later | open_))
+        if not differs[-1]:
+            # a different run of the last digit may still come
+            waiting.append(rows.filter(pa.array(~later & (number == number[-1]))))
+        last_digit, last_whole, owner, several = digit[-1], whole[-1], first[-1], bool(differs[-1])
+
+
+def open_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every stretch of the open runs given for each text, with a hash of its bytes."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        key, doc, text, start = (batch.column(c).to_numpy() for c in ("key", "doc", "text", "start"))
-        heads = np.flatnonzero(np.concatenate([[key[0] != current], key[1:] != key[:-1]]))
-        first_doc = np.full(len(key), owner if owner is not None else doc[0])
-        if len(heads):
-            sizes = np.diff(np.append(heads, len(key)))
-            first_doc[heads[0]:] = np.repeat(doc[heads], sizes)
-        if opening is None:
-            opening = key[0]
-            yield rows(doc[:1], text[:1], start[:1], key[:1], [True])
-        leading = key == opening
-        later = np.flatnonzero(~leading & (doc > first_doc))
-        yield rows(doc[later], text[later], start[later], [None] * len(later), np.zeros(len(later), dtype=bool))
-        lead = np.flatnonzero(leading)
-        yield rows(doc[lead], text[lead], start[lead], key[lead], np.zeros(len(lead), dtype=bool))
-        current, owner = key[-1], first_doc[-1]
-    if opening is not None:
-        yield rows([owner], [0], [0], [current], [True])
+        doc, text_key = (batch.column(c).to_numpy() for c in ("doc", "text_key"))
+        for first, last, offsets, raw in slices(batch.column("text")):
+            found = batch.column("spans").slice(first, last - first)
+            text_of = np.repeat(np.arange(last - first), found.value_lengths().to_numpy())
+            start, size = places_of(found.flatten())
+            start += offsets[text_of]
+            # runs of about a chunk's bytes together
+            taken = size + DEPTH - 1
+            for some in np.split(np.arange(len(size)), np.flatnonzero(np.diff(np.cumsum(taken) >> CHUNK_BITS)) + 1):
+                places, owner = spread(start[some], taken[some]), np.repeat(text_of[some], size[some])
+                inside = spread(np.cumsum(taken[some]) - taken[some], size[some])
+                keys = span_hashes(raw[places], inside, inside + DEPTH)
+                yield pa.RecordBatch.from_pydict({
+                    "key": keys.view(np.int64), "doc": doc[first + owner], "text_key": text_key[first + owner],
+                    "span": places[inside] - offsets[owner] << CHUNK_BITS | 1})
+
+
+def after_the_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of stretches sorted by key and document, those whose key an earlier document has; all rows of a key are in one partition."""
+    last, owner = None, None
+    for batch in sorted_parts(batches):
+        key, doc = batch.column("key").to_numpy(), batch.column("doc").to_numpy()
+        new = np.concatenate([[key[0] != last], key[1:] != key[:-1]])
+        first = np.concatenate([[doc[0] if owner is None else owner], doc[new]])[np.cumsum(new)]
+        yield batch.select(["doc", "text_key", "span"]).filter(pa.array(doc > first))
+        last, owner = key[-1], first[-1]
 
 
 @F.arrow_udf(T.StructType([
     T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
     T.StructField("sha256", T.StringType()), T.StructField("kept", T.BinaryType())]))
-def without_stretches(column: pa.Array, starts: pa.Array) -> pa.Array:
-    """A text's bytes outside the stretches that begin at the given places."""
+def without_stretches(column: pa.Array, repeated: pa.Array) -> pa.Array:
+    """A text's bytes outside the given runs of stretches."""
     out = []
-    for text, found in zip(column.to_pylist(), starts):
+    for text, found in zip(column.to_pylist(), repeated):
         data = np.frombuffer((text or "").encode(), dtype=np.uint8)
         change = np.zeros(len(data) + 1, dtype=np.int32)
-        places = found.values.to_numpy() if found.is_valid else np.zeros(0, dtype=np.int32)
-        np.add.at(change, places, 1)
-        np.add.at(change, places + DEPTH, -1)
+        if found.is_valid:
+            start, size = places_of(found.values)
+            np.add.at(change, start, 1)
+            np.add.at(change, start + size + DEPTH - 1, -1)
         gone = np.cumsum(change)[:-1] > 0
         kept = data[~gone].tobytes()
         out.append({"n_removed": int(gone.sum()), "n_spans": int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()),
@@ -189,21 +173,16 @@ def without_stretches(column: pa.Array, starts: pa.Array) -> pa.Array:
 
 
 def repeated_stretches(texts: DataFrame) -> DataFrame:
-    """Texts (``doc, text_key, text``) with the ``starts`` of the stretches that a document with a smaller id has."""
-    digits = texts.select(F.explode(first_digits.asNondeterministic()("text")).alias("key"), "doc", "text_key")
-    in_order = digits.repartitionByRange("key", "doc").sortWithinPartitions("key", "doc")
-    open_ = written(in_order.mapInArrow(shared_neighbours, "key long, doc long, text_key long"), "open-digits")
-    digits_of = open_.groupBy("doc", "text_key").agg(F.collect_set("key").alias("digits"))
-    sorted_on = written(texts.join(digits_of, ["doc", "text_key"]), "open-texts")
-    suffixes = sorted_on.select("doc", F.col("text_key").alias("text"), F.inline(open_stretches.asNondeterministic()("text", "digits")))
-    in_order = suffixes.repartitionByRange("key", "doc").sortWithinPartitions("key", "doc")
-    found = written(in_order.select("key", "doc", "text", "start").mapInArrow(
-        after_the_first, "doc long, text long, start int, key long, edge boolean"), "repeated")
-    # two rows for each partition
-    firsts = F.broadcast(found.where("edge").groupBy("key").agg(F.min("doc").alias("first")))
-    settled = found.where("NOT edge AND key IS NOT NULL").join(firsts, "key").where("doc > first").select("doc", "text", "start")
-    every = found.where("NOT edge AND key IS NULL").select("doc", "text", "start").union(settled)
-    return every.groupBy("doc", F.col("text").alias("text_key")).agg(F.collect_list("start").alias("starts"))
+    """Texts (``doc, text_key``) with the ``spans`` of stretches that a document with a smaller id has."""
+    found = texts.select("doc", "text_key", "text").mapInArrow(found_runs, "digit long, whole long, doc long, text_key long, span long")
+    in_order = found.repartition("digit").sortWithinPartitions("digit", "whole", "doc")
+    settled = written(in_order.mapInArrow(settled_runs, "doc long, text_key long, span long, open boolean"), "runs")
+    together = lambda rows: rows.groupBy("doc", "text_key").agg(F.collect_list("span").alias("spans"))
+    undecided = texts.join(together(settled.where("open")), ["doc", "text_key"])
+    stretches = undecided.select("doc", "text_key", "text", "spans").mapInArrow(open_stretches, "key long, doc long, text_key long, span long")
+    in_order = stretches.repartition("key").sortWithinPartitions("key", "doc")
+    single = written(in_order.mapInArrow(after_the_first, "doc long, text_key long, span long"), "repeated")
+    return together(settled.where("NOT open").drop("open").union(single))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -217,10 +196,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", F.col("doc_id").cast("long").alias("doc"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    starts = repeated_stretches(keyed.where("doc IS NOT NULL").drop("doc_id"))
-    joined = keyed.join(starts, ["doc", "text_key"], "left")
+    repeated = repeated_stretches(keyed.where("doc IS NOT NULL").drop("doc_id"))
+    joined = keyed.join(repeated, ["doc", "text_key"], "left")
     return joined.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
-                         without_stretches.asNondeterministic()("text", "starts").alias("left")).select(
+                         without_stretches.asNondeterministic()("text", "spans").alias("left")).select(
         "doc_id", "n_bytes", "left.n_removed", "left.n_spans", F.col("left.sha256").alias("kept_sha256"), "left.kept")
 
 

@@ -11,6 +11,8 @@ from tidemark.session import configure, new_run_dir
 # are kept small; the operators cut them further by bytes.
 ARROW_ROWS = 1000
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one corpus table (``<folder>/<name>.parquet``)."""
@@ -28,11 +30,17 @@ def prepare(spark: SparkSession) -> SparkSession:
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write a table to the cluster's shared folder and return it reread.
 
-    Cuts the lineage: later stages reread files that any executor can reach.
+    Cuts the lineage: later stages reread files that any executor can reach, so the
+    shuffles of this write are of no more use and leave the disks with its end.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -135,6 +135,15 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(shifted * inverse_power(n) + (ends - starts).astype(np.uint64))
 
 
+def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """64-bit hash of every run of ``size`` bytes; entry i starts at byte i."""
+    n = len(data)
+    table = powers(n + 1)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * table[:n], out=sums[1:])
+    return mix((sums[size:] - sums[:n - size + 1]) * table[size:][::-1] * inverse_power(n))
+
+
 def inverse_power(n: int) -> np.uint64:
     """The inverse of the ``n``-th power of the hash base modulo 2^64."""
     return np.uint64(pow(pow(int(BASE), n, 1 << 64), -1, 1 << 64))
