@@ -91,3 +91,9 @@ def test_time_grows_with_the_number_of_repeated_lines():
     found = L.without_lines.func(compressed.func(pa.array([text, None])), pa.array([list(range(1, 300_000)), None], pa.list_(pa.int32()))).to_pylist()
     assert found[0] == {"text": "one two three four 0", "n_lines": 300_000, "n_removed": 299_999, "emptied": False}
     assert found[1] == {"text": None, "n_lines": 0, "n_removed": 0, "emptied": False}
+
+
+def test_texts_meet_known_lines_only(spark, documents):
+    """Whole texts are moved once what to remove is known, not beside the shuffles of the search for it."""
+    found = L.deduplicate_lines(documents([(1, "one line of five words"), (2, "one line of five words")]))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 2

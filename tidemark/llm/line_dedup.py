@@ -203,16 +203,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     near = near_repeats(docs, wholes)
     marked = wholes.join(near, "whole", "left").where("n > 1 OR near").select("whole", "first", F.coalesce("near", F.lit(False)).alias("near"))
     gone = keys.select("doc", "line", "whole").join(marked, "whole").where(F.col("near") | (place != F.col("first")))
-    return gone.groupBy("doc").agg(F.collect_list("line").alias("gone"))
+    # written, so that the shuffles behind it leave the disks before whole texts are moved
+    return written(gone.groupBy("doc").agg(F.collect_list("line").alias("gone")), "repeated-lines")
 
 
 def near_repeats(docs: DataFrame, wholes: DataFrame) -> DataFrame:
     """Distinct lines that come one changed word after an earlier line: ``whole, near`` (always true)."""
     halves = wholes.select("whole", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low != high").select("half")
+    # few lines share a half; once that is known, the others need not be moved again
+    shared = written(shared, "shared-halves")
     close = halves.join(shared, "half").select("whole").distinct()
     firsts = wholes.join(close, "whole").select("first.doc", F.struct("first.line", "whole").alias("line"))
-    wanted = firsts.groupBy("doc").agg(F.collect_list("line").alias("lines"))
+    wanted = written(firsts.groupBy("doc").agg(F.collect_list("line").alias("lines")), "wanted-lines")
     found = docs.select("doc", pack("text").alias("packed")).join(wanted, "doc").dropDuplicates(["doc"])
     texts = chosen_lines.asNondeterministic()(unpack("packed"), F.col("lines.line"))
     lines = found.select("doc", F.explode(F.arrays_zip("lines", texts.alias("words"))).alias("x"))
