@@ -52,3 +52,29 @@ def test_documents_with_odd_rows(spark, documents):
 def test_long_unit_takes_no_quadratic_time(dropout):
     text = "ab" * 50000
     assert decode(P.Encoder(VOCABULARY, dropout, 0)(text, 0)) == text
+
+
+def merged_alone(text, dropped):
+    """The segmentation by definition: best rank first, the leftmost of equals; a dropped candidate waits for a new neighbour."""
+    parts, out = list(text), set()
+    while True:
+        ranks = [(VOCABULARY.ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in VOCABULARY.ranks and i not in out]
+        if not ranks:
+            return parts
+        best, at = min(ranks)
+        if dropped(best, at):
+            out.add(at)
+            continue
+        parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        out = {i - (i > at) for i in out} - {at - 1, at}
+
+
+@pytest.mark.parametrize("dropout", [0.0, 0.1, 0.5])
+def test_words_merged_side_by_side_equal_words_merged_alone(dropout):
+    words = ["segmentation", "under", "considerate", "a", "international", "native", "ab", "sideways" * 4]
+    encoder = P.Encoder(VOCABULARY, dropout, 3)
+    for variant in range(P.VARIANTS):
+        together = encoder.encode([" ".join(words)], [variant])[0].tolist()
+        skipped = lambda best, at: encoder.skip[(best * 1031 + at * 8209 + variant * 40503) % P.SKIP_SLOTS]
+        alone = [VOCABULARY.ids[p] for w in words for p in merged_alone(P.SPACE + w, skipped)]
+        assert together == alone
