@@ -56,8 +56,9 @@ def test_word_order_counts(spark, documents, common):
     assert score[1] > score[2] + 3
 
 
-@pytest.mark.parametrize("common", [0, 20, 1000])
-def test_scores_match_a_plain_backoff_model(spark, documents, common):
+@pytest.mark.parametrize("common, part_tokens", [(0, 40), (20, 500_000), (1000, 40)])
+def test_scores_match_a_plain_backoff_model(spark, documents, monkeypatch, common, part_tokens):
+    monkeypatch.setattr(L, "PART_TOKENS", part_tokens)
     train, test = corpus(5, 40), [*corpus(6, 20), *corpus(5, 3), "", "river unseen Stone"]
     grams = [Counter(), Counter(), Counter()]
     for text in train:
@@ -111,3 +112,18 @@ def test_nothing_to_learn_from(spark, documents):
     row, = L.score_texts(documents([(1, "a b")]), model).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0.0)
     assert L.score_texts(documents([]), model).count() == 0
+
+
+def test_pairs_and_triples_travel_in_few_bytes():
+    rng = np.random.default_rng(1)
+    words = (rng.zipf(1.3, 20_000) % 50_000 + L.RANKS).astype(np.uint64)
+    words[::100] = rng.integers(1 << 63, (1 << 64) - 1, 200, dtype=np.uint64)  # rare words
+    turns = [L.Grams(words, np.full(100, 200), 10, 12, turn) for turn in range(L.TURNS)]
+    whole = L.Grams(words, np.full(100, 200), 10, 12)
+    assert np.array_equal(np.concatenate([g.grams for g in turns], axis=1), whole.grams)
+    assert whole.counts.sum() == 2 * len(words) - 100
+    assert np.array_equal(L.gram_keys(whole.grams)[0], whole.states)
+    data = L.packed(*whole.grams, whole.counts)
+    assert np.array_equal(L.unpacked(data, 4), [*whole.grams, whole.counts])
+    # a row of three hashes and a count takes 32 bytes
+    assert len(data) < 10 * len(whole.counts)
