@@ -97,3 +97,10 @@ def test_texts_meet_known_lines_only(spark, documents):
     """Whole texts are moved once what to remove is known, not beside the shuffles of the search for it."""
     found = L.deduplicate_lines(documents([(1, "one line of five words"), (2, "one line of five words")]))
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 2
+
+
+def test_only_texts_with_wanted_lines_are_moved(spark, documents):
+    docs = documents([(i, f"text {i}") for i in range(500)]).select(L.document().alias("doc"), "text")
+    wanted = docs.where("doc.id % 50 = 0").select("doc")
+    found = {r.doc.id for r in L.likely_in(docs, wanted).collect()}
+    assert found >= set(range(0, 500, 50)) and len(found) < 20

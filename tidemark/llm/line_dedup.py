@@ -25,6 +25,8 @@ from tidemark.llm.text_arrays import BASE, Words, mix, slices
 MIN_WORDS = 5
 # One changed word counts as a repetition from this many words on.
 NEAR_WORDS = 10
+# Documents are told apart by so many places before their texts are moved.
+PLACES = 1 << 22
 
 UNBASE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -207,6 +209,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return written(gone.groupBy("doc").agg(F.collect_list("line").alias("gone")), "repeated-lines")
 
 
+def likely_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents that are in ``wanted``, and a few others that share a place with one of those."""
+    place = F.pmod(F.xxhash64("doc"), F.lit(PLACES)).cast("int").alias("place")
+    return docs.select("*", place).join(F.broadcast(wanted.select(place).distinct()), "place", "left_semi").drop("place")
+
+
 def near_repeats(docs: DataFrame, wholes: DataFrame) -> DataFrame:
     """Distinct lines that come one changed word after an earlier line: ``whole, near`` (always true)."""
     halves = wholes.select("whole", F.explode("halves").alias("half"))
@@ -216,7 +224,7 @@ def near_repeats(docs: DataFrame, wholes: DataFrame) -> DataFrame:
     close = halves.join(shared, "half").select("whole").distinct()
     firsts = wholes.join(close, "whole").select("first.doc", F.struct("first.line", "whole").alias("line"))
     wanted = written(firsts.groupBy("doc").agg(F.collect_list("line").alias("lines")), "wanted-lines")
-    found = docs.select("doc", pack("text").alias("packed")).join(wanted, "doc").dropDuplicates(["doc"])
+    found = likely_in(docs, wanted).select("doc", pack("text").alias("packed")).join(wanted, "doc").dropDuplicates(["doc"])
     texts = chosen_lines.asNondeterministic()(unpack("packed"), F.col("lines.line"))
     lines = found.select("doc", F.explode(F.arrays_zip("lines", texts.alias("words"))).alias("x"))
     lines = written(lines.select(F.struct("doc", "x.lines.line").alias("place"), "x.lines.whole", "x.words"), "close-lines")
