@@ -1,9 +1,11 @@
 import contextlib
 import io
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
+from tidemark.functions.envelope import classify
 from tidemark.jobs import analytics, loading
 from tidemark.operators import marts as MO
 from tidemark.sources.marts import Marts
@@ -53,3 +55,12 @@ def test_published_fact_prunes_days(spark, data_root):
     plan = plan_of(fact)
     assert "PartitionFilters: [isnotnull(day" in plan
     assert fact.count() > 0
+
+
+def test_payloads_are_searched_once_for_exponents(spark):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = plan_of(classify(spark.range(3).selectExpr("concat('{}', id) AS text")))
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert len(re.findall(r"Contains\([^()]*, E7\)", plan)) == 1

@@ -159,7 +159,17 @@ def classify(df: DataFrame, text_col: str = "text") -> DataFrame:
         *[F.try_variant_get(F.col(name), "$", "string").alias(f"{name}_s") for name in _STRING_FIELDS],
         F.to_json(F.col("_payload_v")).alias("_payload_json"),
     )
-    p = p.withColumn("_created", date_time(F.col("_time_v_s")))
+    # whole numbers of more than 38 digits keep them when the payload is copied from the line as text;
+    # a parsed one is written with an exponent, which is quick to rule out
+    parsed_json = F.col("_payload_json")
+    exponent = parsed_json.contains("E") & reduce(Column.__or__, [parsed_json.contains(f"E{digit}") for digit in range(1, 10)])
+    copied = parsed_json.startswith("{") & exponent & text.rlike("[0-9]{39}")
+    payload_json = F.col("_payload_text")
+    # columns of their own, since each is read several times
+    p = p.withColumns({
+        "_created": date_time(F.col("_time_v_s")),
+        "_payload_text": F.when(copied, F.coalesce(as_text(text, "payload"), parsed_json)).otherwise(parsed_json),
+    }).withColumn("_payload_nul", payload_json.contains("\\u0000"))
 
     def present(name: str) -> Column:
         return F.col(name).isNotNull() & (F.col(f"{name}_kind") != "VOID")
@@ -167,19 +177,12 @@ def classify(df: DataFrame, text_col: str = "text") -> DataFrame:
     def scalar(name: str) -> Column:
         return F.coalesce(_is_scalar(F.col(f"{name}_kind")), F.lit(True))
 
-    # whole numbers of more than 38 digits keep them when the payload is copied from the line as text;
-    # a parsed one is written with an exponent, which is quick to rule out
-    payload_json = F.col("_payload_json")
-    exponent = reduce(Column.__or__, [payload_json.contains(f"E{digit}") for digit in range(1, 10)])
-    payload_json = F.when(
-        payload_json.startswith("{") & exponent & text.rlike("[0-9]{39}"), F.coalesce(as_text(text, "payload"), payload_json)
-    ).otherwise(payload_json)
     falsy = (
         payload_json.isNull()
         | payload_json.isin("null", "false", '""', "[]", "{}")
-        | payload_json.rlike(_ZERO_NUMBER)
+        | (~payload_json.startswith("{") & payload_json.rlike(_ZERO_NUMBER))
     )
-    has_nul = payload_json.contains("\\u0000")
+    has_nul = F.col("_payload_nul")
     scrubbed = F.when(has_nul, F.regexp_replace(payload_json, _NUL_ESCAPE, "$1")).otherwise(payload_json)
     payload = F.when(falsy, F.lit("{}")).otherwise(scrubbed)
     nul_key = has_nul & F.regexp_replace(payload_json, _ESCAPE_PAIRS, "").rlike(_NUL_IN_KEY)
