@@ -63,6 +63,19 @@ def test_classes_match_all_pairs(spark, documents):
     assert len(set(want.values())) < len(want)
 
 
+def test_only_texts_that_share_a_bucket_are_moved(spark, documents, monkeypatch):
+    plans = {}
+
+    def written(table, label):
+        plans[label] = table._jdf.queryExecution().optimizedPlan().toString()
+        return write(table, label)
+
+    write = N.written
+    monkeypatch.setattr(N, "written", written)
+    N.near_duplicate_classes(documents(corpus()))
+    assert "LeftSemi, (place" in plans["texts"]
+
+
 def test_one_document_of_each_class_stays(spark, documents):
     rows = corpus(6)
     docs = documents(rows + [rows[0], (None, "a lone text"), (None, "a lone text")])

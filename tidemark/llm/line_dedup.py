@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.packing import pack, restored_texts, unpack
+from tidemark.llm.packing import likely_in, pack, restored_texts, unpack
 from tidemark.llm.tables import read_corpus, written
 from tidemark.llm.text_arrays import BASE, Words, mix, slices
 
@@ -25,8 +25,6 @@ from tidemark.llm.text_arrays import BASE, Words, mix, slices
 MIN_WORDS = 5
 # One changed word counts as a repetition from this many words on.
 NEAR_WORDS = 10
-# Documents are told apart by so many places before their texts are moved.
-PLACES = 1 << 22
 
 UNBASE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -209,12 +207,6 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return written(gone.groupBy("doc").agg(F.collect_list("line").alias("gone")), "repeated-lines")
 
 
-def likely_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents that are in ``wanted``, and a few others that share a place with one of those."""
-    place = F.pmod(F.xxhash64("doc"), F.lit(PLACES)).cast("int").alias("place")
-    return docs.select("*", place).join(F.broadcast(wanted.select(place).distinct()), "place", "left_semi").drop("place")
-
-
 def near_repeats(docs: DataFrame, wholes: DataFrame) -> DataFrame:
     """Distinct lines that come one changed word after an earlier line: ``whole, near`` (always true)."""
     halves = wholes.select("whole", F.explode("halves").alias("half"))

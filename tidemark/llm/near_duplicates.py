@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.group_links import linked_groups
+from tidemark.llm.packing import likely_in
 from tidemark.llm.tables import read_corpus, written
 from tidemark.llm.text_arrays import BASE, MIX_1, MIX_2, Words, mix, shingle_hashes, slices
 
@@ -110,7 +111,9 @@ def text_links(nodes: DataFrame, similarity: float) -> DataFrame:
     keyed = one_each.select("node", F.explode("keys").alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = written(keyed.join(shared, "bucket"), "members")
-    texts = written(nodes.join(members.select("node").distinct(), "node").dropDuplicates(["node"]), "texts")
+    # most texts share no bucket, and stay where they are
+    wanted = members.select("node").distinct()
+    texts = written(likely_in(nodes, wanted, "node").join(wanted, "node").dropDuplicates(["node"]), "texts")
     return linked_groups(members, texts, counted, similarity)
 
 

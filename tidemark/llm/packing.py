@@ -1,4 +1,4 @@
-"""Texts compressed for the way through a shuffle, where they take most of the disk."""
+"""Texts on their way through a shuffle, where they take most of the disk: only those that are wanted, and compressed."""
 
 from __future__ import annotations
 
@@ -6,9 +6,19 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Keys are told apart by so many places before their texts are moved.
+PLACES = 1 << 22
+
+
+def likely_in(rows: DataFrame, wanted: DataFrame, key: str = "doc") -> DataFrame:
+    """The rows whose key is in ``wanted``, and a few others that share a place with one of those."""
+    place = F.pmod(F.xxhash64(key), F.lit(PLACES)).cast("int").alias("place")
+    return rows.select("*", place).join(F.broadcast(wanted.select(place).distinct()), "place", "left_semi").drop("place")
+
 
 @F.arrow_udf(T.BinaryType())
 def compressed(column: pa.Array) -> pa.Array:
